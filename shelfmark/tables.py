@@ -31,14 +31,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's checkpoint directory.
 
     The folder lives in ``spark.checkpoint.dir`` (shared storage on a
-    cluster).  Each call returns a new, unique path so concurrent runs never
+    cluster), or under the SQL warehouse directory when that is unset.  Each call returns a new, unique path so concurrent runs never
     collide and nothing written earlier is overwritten.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
+        # The warehouse directory is the session's other shared location.
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_shelfmark_work")
     return os.path.join(base.rstrip("/"), f"shelfmark-{purpose}-{uuid.uuid4().hex}")
