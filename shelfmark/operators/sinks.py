@@ -49,3 +49,11 @@ def fan_out(spark: SparkSession, rows: DataFrame, sinks: list[dict], base: str)
         cached.unpersist()
     fmt, path = written[0]
     return spark.read.format(fmt).schema(rows.schema).load(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (e.g. a table replaced by a copy)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
