@@ -232,17 +232,6 @@ DOE_SCHEMA = T.StructType(
 _ABSTRACT_ID = r"[?&]abstract_id=([^&#\s]+)"
 
 
-def solr_field(kind: str, name: str) -> Column:
-    """The value of the first ``<kind name="...">`` child of a Solr doc."""
-    return F.get(F.filter(F.col(f"x.{kind}"), lambda e: e["_name"] == name), 0)["_VALUE"]
-
-
-def solr_list(name: str) -> Column:
-    """The ``str`` items of the ``<arr name="...">`` child of a Solr doc, or []."""
-    arr = F.get(F.filter(F.col("x.arr"), lambda e: e["_name"] == name), 0)["str"]
-    return F.coalesce(arr, F.array().cast("array<string>"))
-
-
 def split_xml_pages(pages: DataFrame) -> DataFrame:
     """One raw row per RSS item, Solr doc or RDF record, in document order.
 
