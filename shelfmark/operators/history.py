@@ -19,19 +19,28 @@ BUCKET_WIDTH = 1 << 20
 
 
 def with_previous(
-    df: DataFrame, keys: list[str], order: str, value: str, bucket_width: int = BUCKET_WIDTH
+    df: DataFrame,
+    keys: list[str],
+    order: str | list[str],
+    value: str,
+    bucket_width: int = BUCKET_WIDTH,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_value`` (the key's previous ``value`` in ``order``) and ``has_prev``.
 
-    ``order`` must be unique within a key.  Helper columns ``_b`` (bucket)
-    and ``_rn`` (row number within the bucket) stay on the result for
+    ``order`` (one column or several) must be unique within a key.  Buckets
+    are ``order // bucket_width`` for one numeric column, or ``bucket`` when
+    given (it must not decrease along ``order``).  Helper columns ``_b``
+    (bucket) and ``_rn`` (row number within the bucket) stay on the result for
     :func:`with_state_numbers`.
     """
-    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
-    df = df.withColumn("_b", b)
-    w = Window.partitionBy(*keys, "_b").orderBy(order)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    if bucket is None:
+        bucket = F.floor(F.col(order_cols[0]) / F.lit(bucket_width)).cast("long")
+    df = df.withColumn("_b", bucket)
+    w = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
     df = df.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(value).over(w))
-    summary = df.groupBy(*keys, "_b").agg(F.max_by(value, order).alias("_blast"))
+    summary = df.groupBy(*keys, "_b").agg(F.max_by(value, F.struct(*order_cols)).alias("_blast"))
     ws = Window.partitionBy(*keys).orderBy("_b")
     summary = summary.select(
         *keys,
@@ -53,7 +62,7 @@ def starts_state(value: str) -> Column:
     return ~F.col("has_prev") | ~F.col("prev_value").eqNullSafe(F.col(value))
 
 
-def with_state_numbers(df: DataFrame, keys: list[str], order: str, start: str = "is_start") -> DataFrame:
+def with_state_numbers(df: DataFrame, keys: list[str], order: str | list[str], start: str = "is_start") -> DataFrame:
     """Add ``state_no``: the number of state starts up to and including each row, per key.
 
     Needs the ``_b`` bucket column from :func:`with_previous`.  Bucket offsets
@@ -63,7 +72,8 @@ def with_state_numbers(df: DataFrame, keys: list[str], order: str, start: str =
     per_bucket = df.groupBy(*keys, "_b").agg(F.sum(starts).alias("_n"))
     ws = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
-    wr = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    wr = Window.partitionBy(*keys, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_within", F.sum(starts).over(wr))
     df = df.join(per_bucket, [*keys, "_b"])
     return df.withColumn("state_no", (F.col("_offset") + F.col("_within")).cast("int")).drop("_offset", "_within")

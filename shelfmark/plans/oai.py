@@ -196,3 +196,116 @@ def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
         "tags",
         "languages",
     )
+
+
+# ---------------------------------------------------------------------------
+# End-to-end harvest
+# ---------------------------------------------------------------------------
+
+ARRIVAL = ["fetched_at", "page_id", "position"]
+# Arrival buckets for per-key history: one bucket per fetch day.
+_DAY = F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(86_400_000_000)).cast("long")
+
+
+def stage_events(labelled: DataFrame) -> DataFrame:
+    """Stage events of each record: 'normalize' always, 'store' for normalized records.
+
+    Each stage emits 'created' and 'started', then 'completed', 'skipped'
+    (with the gate as reason) or 'failed' (with the rejection reason).
+    """
+    ending = (
+        F.when(F.col("outcome") == "normalized", F.lit("completed"))
+        .when(F.col("outcome") == "skipped", F.lit("skipped"))
+        .otherwise(F.lit("failed"))
+    )
+
+    def ev(event: str, status, reason=None):
+        return F.struct(
+            F.lit(event).alias("event"),
+            (status if not isinstance(status, str) else F.lit(status)).alias("status"),
+            (reason if reason is not None else F.lit(None).cast("string")).alias("reason"),
+        )
+
+    normalize_events = F.array(ev("normalize", "created"), ev("normalize", "started"), ev("normalize", ending, F.col("reason")))
+    store_events = F.array(ev("store", "created"), ev("store", "started"), ev("store", "completed"))
+    events = F.when(F.col("outcome") == "normalized", F.concat(normalize_events, store_events)).otherwise(normalize_events)
+    return labelled.select("source", "doc_id", *KEY, F.explode(events).alias("e")).select(
+        "source", "doc_id", *KEY, "e.event", "e.status", "e.reason"
+    )
+
+
+def stage_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Audit counts of stage events per source, stage and status, from the written events table."""
+    from shelfmark.operators.sinks import write_table
+    from shelfmark.tables import work_dir
+
+    events = write_table(stage_events(labelled_records(spark, root)), work_dir(spark, "events"), spark)
+    return events.groupBy("source", "event", "status").agg(F.count("*").alias("n"))
+
+
+def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """OAI pages harvested end to end into current normalized documents.
+
+    Splits pages, gates and validates records, writes rejects (records and
+    unsplittable pages), the stage events, the documents table (last arriving
+    record per key, raw and normalized), the version history of earlier
+    states and the serving table (normalized keys), then returns one row per
+    key that has a normalized record, from its last normalized one.
+    """
+    from shelfmark.operators import history
+    from shelfmark.operators.sinks import write_table
+    from shelfmark.tables import work_dir
+
+    out = out or work_dir(spark, "oai-harvest")
+    labelled = write_table(
+        labelled_records(spark, root).select(
+            *KEY, *[c for c in ("fetched_at",)], "source", "doc_id", "doc", "outcome", "reason", "title",
+            "provider_updated_at", F.col("uris.canonicalUri").alias("canonical_uri"),
+        ),
+        f"{out}/_records",
+        spark,
+    )
+    rejects = labelled.filter(F.col("outcome") == "rejected").select(
+        "page_id", F.col("source").alias("provider"), F.lit("normalize").alias("stage"), "reason"
+    )
+    write_table(rejects.unionByName(split_oai_page_rejects(spark, root)), f"{out}/rejects", spark)
+    write_table(stage_events(labelled), f"{out}/events", spark)
+    keyed = labelled.filter(F.col("doc_id").isNotNull())
+    marked = history.with_previous(keyed, ["source", "doc_id"], ARRIVAL, "doc", bucket=_DAY)
+    marked = marked.withColumn("is_start", history.starts_state("doc"))
+    write_table(
+        marked.filter("is_start").select("source", "doc_id", *ARRIVAL, "doc"), f"{out}/versions", spark
+    )
+    ok = F.col("outcome") == "normalized"
+    arrival = F.struct(*ARRIVAL)
+    docs = keyed.groupBy("source", "doc_id").agg(
+        F.max_by("doc", arrival).alias("doc"),
+        F.max_by(F.struct("title", "provider_updated_at", "canonical_uri"), F.when(ok, arrival)).alias("n"),
+    )
+    docs = write_table(docs, f"{out}/documents", spark)
+    current = docs.filter(F.col("n").isNotNull()).select(
+        "source",
+        "doc_id",
+        F.col("n.title").alias("title"),
+        F.col("n.provider_updated_at").alias("provider_updated_at"),
+        F.col("n.canonical_uri").alias("canonical_uri"),
+    )
+    return write_table(current, f"{out}/serving", spark)
+
+
+def subject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Live, approved works per source and subject tag, with the latest update.
+
+    Records pass the set and deleted gates and validation; the last arriving
+    normalized record of each key is its current state; its cleaned subject
+    tags are exploded and counted.
+    """
+    r = labelled_records(spark, root).filter(F.col("outcome") == "normalized")
+    arrival = F.struct(*ARRIVAL)
+    current = r.groupBy("source", "doc_id").agg(
+        F.max_by(F.struct("tags", "provider_updated_at"), arrival).alias("c")
+    )
+    per_tag = current.select("source", F.explode("c.tags").alias("subject"), F.col("c.provider_updated_at").alias("at"))
+    return per_tag.groupBy("source", "subject").agg(
+        F.count("*").alias("n_works"), F.max("at").alias("latest_updated_at")
+    )

@@ -1,0 +1,233 @@
+"""The three streams: delivery ingest, change feed and push-feed serving.
+
+Each ``run_*`` function starts (or restarts, given the same ``work`` folder) a
+stream over the files arriving in ``source_dir``, processes everything that
+is there (``availableNow``) and returns the resulting table.  Inside a
+micro-batch the rows of a key are ordered by arrival (``seq`` or
+``feed_id``); the key's state from earlier batches enters as one pseudo-row
+placed before them, so the batch logic is the same hot-key-safe code as the
+batch jobs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfmark.operators import history, serving, store
+from shelfmark.streaming.state import latest_before, read_latest, write_snapshot
+
+KEY = ["source", "doc_id"]
+
+DOCUMENT_STATE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("doc", T.StringType()),
+        T.StructField("n_versions", T.IntegerType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("latest_seq", T.LongType()),
+    ]
+)
+
+LAST_DOC_STATE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("doc", T.StringType()),
+        T.StructField("latest_seq", T.LongType()),
+    ]
+)
+
+
+def _previous(spark: SparkSession, base: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    path = latest_before(spark, base, batch_id)
+    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
+
+
+def _run(spark: SparkSession, source_dir: str, schema: T.StructType, handler, checkpoint: str, max_files: int) -> None:
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    q = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
+def _new_rows(batch: DataFrame, prev: DataFrame, order: str) -> DataFrame:
+    """Batch rows not yet applied: later than everything already applied for their key."""
+    seen = prev.select(*KEY, F.col("latest_seq").alias("_seen"))
+    return batch.join(seen, KEY, "left").filter(F.col("_seen").isNull() | (F.col(order) > F.col("_seen"))).drop("_seen")
+
+
+# ---------------------------------------------------------------------------
+# Delivery ingest
+# ---------------------------------------------------------------------------
+
+
+def apply_delivery_batch(spark: SparkSession, batch: DataFrame, batch_id: int, providers: DataFrame, work: str) -> None:
+    """Merge one micro-batch of deliveries into the document store snapshot."""
+    state_base = f"{work}/documents"
+    store.rejected_deliveries(batch, providers).write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}")
+    prev = _previous(spark, state_base, batch_id, DOCUMENT_STATE)
+    applied = _new_rows(store.applied_deliveries(batch, providers), prev, "seq")
+    touched = applied.select(*KEY).distinct()
+    pseudo = prev.join(touched, KEY, "left_semi").select(
+        *KEY, "doc", F.col("latest_seq").alias("seq"), F.lit(True).alias("_pseudo")
+    )
+    rows = applied.select(*KEY, "doc", "seq", F.lit(False).alias("_pseudo")).unionByName(pseudo)
+    marked = history.with_previous(rows, KEY, "seq", "doc")
+    marked = marked.withColumn("is_start", history.starts_state("doc"))
+    fresh = ~F.col("_pseudo")
+    numbered = history.with_state_numbers(marked, KEY, "seq")
+    totals = marked.groupBy(*KEY).agg(F.sum(F.col("is_start").cast("int")).alias("_n"))
+    superseded = numbered.filter("is_start").join(totals, KEY).filter(F.col("state_no") < F.col("_n"))
+    superseded.select(*KEY, "doc", F.col("seq").alias("from_seq")).write.mode("overwrite").parquet(
+        f"{work}/versions/batch={batch_id}"
+    )
+    agg = marked.groupBy(*KEY).agg(
+        F.max_by("doc", "seq").alias("b_doc"),
+        F.sum(F.when(fresh & F.col("is_start"), 1).otherwise(0)).cast("int").alias("b_new"),
+        F.min(F.when(fresh, F.col("seq"))).alias("b_first"),
+        F.max(F.when(fresh & F.col("is_start"), F.col("seq"))).alias("b_last"),
+        F.max("seq").alias("b_latest"),
+    )
+    merged = prev.join(agg, KEY, "full_outer").select(
+        *KEY,
+        F.coalesce("b_doc", "doc").alias("doc"),
+        (F.coalesce("n_versions", F.lit(0)) + F.coalesce("b_new", F.lit(0))).cast("int").alias("n_versions"),
+        F.coalesce("first_seq", "b_first").alias("first_seq"),
+        F.coalesce("b_last", "last_seq").alias("last_seq"),
+        F.greatest("latest_seq", "b_latest").alias("latest_seq"),
+    )
+    write_snapshot(merged, state_base, batch_id)
+
+
+def run_delivery_ingest(
+    spark: SparkSession, source_dir: str, schema: T.StructType, providers: DataFrame, work: str, max_files: int = 1
+) -> DataFrame:
+    """Ingest the delivery files under ``source_dir`` incrementally; returns the current store."""
+    providers = providers.cache()
+    _run(
+        spark,
+        source_dir,
+        schema,
+        lambda df, bid: apply_delivery_batch(spark, df, bid, providers, work),
+        f"{work}/_checkpoint",
+        max_files,
+    )
+    latest = read_latest(spark, f"{work}/documents")
+    return latest if latest is not None else spark.createDataFrame([], DOCUMENT_STATE)
+
+
+# ---------------------------------------------------------------------------
+# Change feed
+# ---------------------------------------------------------------------------
+
+
+def apply_change_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+    """Emit the deliveries of one micro-batch whose doc differs from their key's previous doc."""
+    state_base = f"{work}/last_doc"
+    prev = _previous(spark, state_base, batch_id, LAST_DOC_STATE)
+    d = store.distinct_deliveries(batch).filter(F.col("doc_id").isNotNull() & F.col("doc").isNotNull())
+    d = _new_rows(d, prev, "seq")
+    pseudo = prev.join(d.select(*KEY).distinct(), KEY, "left_semi").select(
+        *KEY, "doc", F.col("latest_seq").alias("seq"), F.lit(True).alias("_pseudo")
+    )
+    rows = d.select(*KEY, "doc", "seq", F.lit(False).alias("_pseudo")).unionByName(pseudo)
+    marked = history.with_previous(rows, KEY, "seq", "doc")
+    emitted = marked.filter(~F.col("_pseudo") & history.starts_state("doc")).select(
+        "seq", *KEY, F.when(F.col("has_prev"), F.lit("changed")).otherwise(F.lit("new")).alias("change"), "doc"
+    )
+    emitted.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
+    last = rows.groupBy(*KEY).agg(F.max_by("doc", "seq").alias("b_doc"), F.max("seq").alias("b_latest"))
+    merged = prev.join(last, KEY, "full_outer").select(
+        *KEY, F.coalesce("b_doc", "doc").alias("doc"), F.greatest("latest_seq", "b_latest").alias("latest_seq")
+    )
+    write_snapshot(merged, state_base, batch_id)
+
+
+def run_change_feed(spark: SparkSession, source_dir: str, schema: T.StructType, work: str, max_files: int = 1) -> DataFrame:
+    """Run the change feed over the delivery files under ``source_dir``; returns all emitted changes."""
+    _run(spark, source_dir, schema, lambda df, bid: apply_change_batch(spark, df, bid, work), f"{work}/_checkpoint", max_files)
+    return spark.read.schema(
+        T.StructType(
+            [
+                T.StructField("seq", T.LongType()),
+                T.StructField("source", T.StringType()),
+                T.StructField("doc_id", T.StringType()),
+                T.StructField("change", T.StringType()),
+                T.StructField("doc", T.StringType()),
+            ]
+        )
+    ).parquet(f"{work}/changes")
+
+
+# ---------------------------------------------------------------------------
+# Push-feed serving
+# ---------------------------------------------------------------------------
+
+_SERVING_STATE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("r", serving.PUSH_RECORD_SCHEMA),
+        T.StructField("first_indexed_at", T.TimestampType()),
+        T.StructField("feed_id", T.LongType()),
+    ]
+)
+
+
+def apply_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+    """Apply one micro-batch of pushed upserts and deletes to both serving tables."""
+    state_base = f"{work}/serving"
+    events = serving.feed_events(batch, nonempty_title=True)
+    events.filter(F.col("kind") == "rejected").select("feed_id", *KEY, F.col("reject_reason").alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(f"{work}/quarantine/batch={batch_id}")
+    prev = _previous(spark, state_base, batch_id, _SERVING_STATE)
+    live = events.filter(F.col("kind") != "rejected").select(
+        *KEY, "feed_id", "kind", "r", "updated_at", "json_data"
+    )
+    touched = live.select(*KEY).distinct()
+    # A key still served enters as an upsert dated at its first indexing, so the
+    # first date sticks and later upserts only replace the content.
+    pseudo = prev.join(touched, KEY, "left_semi").select(
+        *KEY,
+        "feed_id",
+        F.lit("upsert").alias("kind"),
+        "r",
+        F.col("first_indexed_at").alias("updated_at"),
+        F.lit(None).cast("string").alias("json_data"),
+    )
+    rows = serving.serving_rows(live.unionByName(pseudo))
+    untouched = prev.join(touched, KEY, "left_anti")
+    merged = untouched.unionByName(rows.select(*KEY, "r", "first_indexed_at", "feed_id"))
+    write_snapshot(merged, state_base, batch_id)
+    legacy = merged.select(
+        *KEY,
+        F.col("r.title").alias("title"),
+        serving.legacy_id_url(F.col("r")).alias("id_url"),
+        serving.legacy_contributors(F.col("r.contributors")).alias("contributors"),
+    )
+    write_snapshot(legacy, f"{work}/serving_legacy", batch_id)
+
+
+def run_push_feed(spark: SparkSession, source_dir: str, schema: T.StructType, work: str, max_files: int = 1) -> DataFrame:
+    """Apply the push-feed files under ``source_dir`` to serving; returns the serving table."""
+    _run(spark, source_dir, schema, lambda df, bid: apply_feed_batch(spark, df, bid, work), f"{work}/_checkpoint", max_files)
+    latest = read_latest(spark, f"{work}/serving")
+    latest = latest if latest is not None else spark.createDataFrame([], _SERVING_STATE)
+    return latest.select(
+        *KEY,
+        F.col("r.title").alias("title"),
+        F.col("r.uris.canonicalUri").alias("canonical_uri"),
+        "first_indexed_at",
+        F.size(F.coalesce(F.col("r.contributors"), F.array())).cast("int").alias("n_contributors"),
+    )

@@ -1,0 +1,43 @@
+"""Batch-numbered state snapshots for ``foreachBatch`` streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids whose snapshot under ``base`` finished writing (has a _SUCCESS marker)."""
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def latest_before(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """Path of the newest committed snapshot older than ``batch_id``, if any."""
+    older = [b for b in committed_batches(spark, base) if b < batch_id]
+    return f"{base}/batch={older[-1]}" if older else None
+
+
+def write_snapshot(df: DataFrame, base: str, batch_id: int) -> str:
+    """Write the state after ``batch_id``; a replay of the same batch replaces its own folder only."""
+    path = f"{base}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest committed snapshot, or None before the first batch."""
+    ids = committed_batches(spark, base)
+    return spark.read.parquet(f"{base}/batch={ids[-1]}") if ids else None
