@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,7 +65,7 @@ def _strip_text(text: str | None) -> str | None:
     return json.dumps(strip_record(record), sort_keys=True, ensure_ascii=False)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _strip_json_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_strip_text)
 

@@ -106,3 +106,23 @@ def changed_article_files(
     in_range = c.filter(F.col("committed_at").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
     paths = in_range.select(F.explode("files").alias("path"))
     return paths.filter(F.col("path").endswith(".xml")).distinct()
+
+
+# The same results stated in SQL (DuckDB dialect, input tables as views).
+
+CRAWL_FRONTIER_SQL = """
+WITH r AS (
+  SELECT lower(method) AS m, lower(url) AS u, ok, status_code,
+         row_number() OVER (PARTITION BY lower(method), lower(url) ORDER BY time_made DESC, response_id DESC) AS rn,
+         count(*) OVER (PARTITION BY lower(method), lower(url)) AS n
+  FROM responses
+)
+SELECT m AS method, u AS url, ok AS reusable, status_code AS last_status, n AS n_recorded FROM r WHERE rn = 1
+"""
+
+CHANGED_ARTICLE_FILES_SQL = """
+SELECT DISTINCT path FROM (
+  SELECT unnest(files) AS path FROM commit_log
+  WHERE timezone('UTC', committed_at) BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-06-30 23:59:59'
+) WHERE suffix(path, '.xml')
+"""

@@ -203,8 +203,11 @@ def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 ARRIVAL = ["fetched_at", "page_id", "position"]
-# Arrival buckets for per-key history: one bucket per fetch day.
-_DAY = F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(86_400_000_000)).cast("long")
+
+
+def _fetch_day():
+    """Arrival buckets for per-key history: one bucket per fetch day."""
+    return F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(86_400_000_000)).cast("long")
 
 
 def stage_events(labelled: DataFrame) -> DataFrame:
@@ -271,7 +274,7 @@ def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -
     write_table(rejects.unionByName(split_oai_page_rejects(spark, root)), f"{out}/rejects", spark)
     write_table(stage_events(labelled), f"{out}/events", spark)
     keyed = labelled.filter(F.col("doc_id").isNotNull())
-    marked = history.with_previous(keyed, ["source", "doc_id"], ARRIVAL, "doc", bucket=_DAY)
+    marked = history.with_previous(keyed, ["source", "doc_id"], ARRIVAL, "doc", bucket=_fetch_day())
     marked = marked.withColumn("is_start", history.starts_state("doc"))
     write_table(
         marked.filter("is_start").select("source", "doc_id", *ARRIVAL, "doc"), f"{out}/versions", spark

@@ -219,3 +219,121 @@ def filter_harvest_window(spark: SparkSession, root: str, as_of: str | None = No
     d = store.distinct_deliveries(deliveries).join(settings, "source")
     start, end = gates.harvest_window(F.lit(as_of), F.col("window_start_shift_days"), F.col("window_end_shift_days"))
     return d.filter(F.col("provider_updated_at").between(start, end)).select("seq", "source", "provider_updated_at")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, input tables as views)
+# ---------------------------------------------------------------------------
+
+_APPLIED_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (seq) seq, source, doc_id, filetype, doc, provider_updated_at
+  FROM deliveries ORDER BY seq
+), a AS (
+  SELECT * FROM d
+  WHERE doc IS NOT NULL AND doc_id IS NOT NULL AND source IS NOT NULL AND filetype IS NOT NULL
+    AND source IN (SELECT short_name FROM providers)
+), w AS (
+  SELECT *, CASE WHEN lag(doc) OVER k IS NULL OR lag(doc) OVER k <> doc THEN 1 ELSE 0 END AS is_start
+  FROM a WINDOW k AS (PARTITION BY source, doc_id ORDER BY seq)
+)
+"""
+
+CURRENT_STATE_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) * FROM deliveries ORDER BY seq)
+SELECT source, doc_id,
+       arg_max(doc, seq) FILTER (WHERE doc IS NOT NULL) AS doc,
+       arg_max(provider_updated_at, seq) AS provider_updated_at,
+       count(*) AS n_deliveries
+FROM d WHERE doc_id IS NOT NULL
+GROUP BY source, doc_id
+"""
+
+DETECT_CHANGES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (seq) seq, source, doc_id, doc FROM deliveries
+  WHERE doc_id IS NOT NULL AND doc IS NOT NULL ORDER BY seq
+), w AS (
+  SELECT *, lag(doc) OVER k AS prev, row_number() OVER k AS rn
+  FROM d WINDOW k AS (PARTITION BY source, doc_id ORDER BY seq)
+)
+SELECT seq, source, doc_id,
+       CASE WHEN rn = 1 THEN 'new' WHEN prev = doc THEN 'unchanged' ELSE 'changed' END AS label
+FROM w
+"""
+
+INGEST_DELIVERIES_SQL = _APPLIED_SQL + """
+SELECT source, doc_id, arg_max(doc, seq) AS doc, CAST(sum(is_start) AS INTEGER) AS n_versions,
+       min(seq) AS first_seq, max(CASE WHEN is_start = 1 THEN seq END) AS last_seq
+FROM w GROUP BY source, doc_id
+"""
+
+UPSERT_RAW_SQL = _APPLIED_SQL + """
+SELECT source, doc_id, arg_max(doc, seq) AS doc, CAST(sum(is_start) - 1 AS INTEGER) AS n_archived
+FROM w GROUP BY source, doc_id
+"""
+
+VERSION_HISTORY_SQL = _APPLIED_SQL + """
+, s AS (
+  SELECT source, doc_id, doc, seq,
+         row_number() OVER (PARTITION BY source, doc_id ORDER BY seq) AS n,
+         count(*) OVER (PARTITION BY source, doc_id) AS total
+  FROM w WHERE is_start = 1
+)
+SELECT source, doc_id, CAST(n AS INTEGER) AS version_no, doc, seq AS from_seq, n = total AS is_current FROM s
+"""
+
+VALIDATE_RAW_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) seq, source, doc_id, filetype, doc FROM deliveries ORDER BY seq),
+e AS (
+  SELECT seq, list_filter([
+    CASE WHEN doc IS NULL THEN 'missing doc' END,
+    CASE WHEN doc_id IS NULL THEN 'missing docID' END,
+    CASE WHEN source IS NULL THEN 'missing source' END,
+    CASE WHEN filetype IS NULL THEN 'missing filetype' END,
+    CASE WHEN source IS NOT NULL AND source NOT IN (SELECT short_name FROM providers) THEN 'unknown source' END
+  ], lambda x: x IS NOT NULL) AS errors
+  FROM d
+)
+SELECT seq, len(errors) = 0 AS valid, errors FROM e
+"""
+
+SCAN_DOCUMENTS_SQL = _APPLIED_SQL + """
+SELECT source, doc_id, arg_max(filetype, seq) AS filetype, arg_max(doc, seq) AS doc
+FROM w GROUP BY source, doc_id
+"""
+
+LOOKUP_DOCUMENTS_SQL = _APPLIED_SQL + """
+SELECT source, doc_id, arg_max(doc, seq) AS doc FROM w
+WHERE (source, doc_id) IN (SELECT (source, doc_id) FROM deliveries)
+GROUP BY source, doc_id
+"""
+
+PAGE_DOCUMENTS_SQL = _APPLIED_SQL + """
+, k AS (SELECT DISTINCT source, doc_id FROM w)
+SELECT source, doc_id, row_number() OVER (ORDER BY source, doc_id) AS rank
+FROM k ORDER BY source, doc_id LIMIT 10
+"""
+
+WRITE_ARCHIVE_SQL = """
+SELECT source, doc_id, arg_max(doc, seq) AS doc
+FROM deliveries WHERE doc_id IS NOT NULL AND doc IS NOT NULL
+GROUP BY source, doc_id
+"""
+
+FILTER_HARVEST_WINDOW_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (seq) seq, source, timezone('UTC', provider_updated_at) AS ts FROM deliveries ORDER BY seq
+), p AS (SELECT CAST(max(ts) AS DATE) + 1 AS as_of FROM d)
+SELECT d.seq, d.source, d.ts AS provider_updated_at
+FROM d JOIN providers r ON r.short_name = d.source CROSS JOIN p
+WHERE d.ts BETWEEN CAST(p.as_of - (2 + r.window_start_shift_days) AS TIMESTAMP)
+              AND CAST(p.as_of - r.window_end_shift_days AS TIMESTAMP)
+"""
+
+PROVIDER_CATALOG_SQL = """
+SELECT short_name, long_name, url FROM providers
+UNION ALL
+SELECT DISTINCT source, source, CAST(NULL AS VARCHAR) FROM deliveries
+WHERE source IS NOT NULL AND source NOT IN (SELECT short_name FROM providers)
+"""
