@@ -39,15 +39,17 @@ def iso_with_offset(text: Column) -> Column:
     Microseconds are written (six digits) only when they are not zero.
     NULL when the text is not a date or date-time.
     """
-    instant = to_instant(text)
-    off = zone_offset(text)
-    local = F.from_utc_timestamp(instant, off)
-    micros = F.unix_micros(instant) % 1_000_000
-    frac = F.when(micros != 0, F.concat(F.lit("."), F.date_format(local, "SSSSSS"))).otherwise(F.lit(""))
-    return F.when(
-        instant.isNotNull(),
-        F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), frac, off),
-    )
+
+    def render(p: Column) -> Column:
+        instant, off = p["instant"], p["off"]
+        local = F.from_utc_timestamp(instant, off)
+        micros = F.unix_micros(instant) % 1_000_000
+        frac = F.when(micros != 0, F.concat(F.lit("."), F.date_format(local, "SSSSSS"))).otherwise(F.lit(""))
+        return F.when(instant.isNotNull(), F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), frac, off))
+
+    # Parse once, then render from the bound instant and offset.
+    parsed = F.struct(to_instant(text).alias("instant"), zone_offset(text).alias("off"))
+    return F.get(F.transform(F.array(parsed), render), 0)
 
 
 def rss_instant(text: Column) -> Column:

@@ -5,10 +5,15 @@ Family'.  Honorific titles and generational or academic suffixes are
 recognised and left out of the parts (they stay in the full name).  Lower-case
 particles such as 'van der' open the family name.  A name that does not have
 at least a given and a family token cannot be split and keeps NULL parts.
+
+Intermediate values (the token list, its size) are bound once with
+:func:`let`, so each name is tokenized a single time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +26,13 @@ SUFFIXES = ["jr", "sr", "ii", "iii", "iv", "v", "phd", "md", "esq", "dds", "dvm"
 # Particles that begin a family name when written in lower case.
 PARTICLES = ["van", "von", "der", "den", "de", "del", "della", "da", "di", "du", "dos", "das", "la", "le", "ten", "ter", "bin", "ibn", "al", "el", "st"]
 
+def let(value: Column, fn: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` (a one-element ``transform``)."""
+    return F.get(F.transform(F.array(value), fn), 0)
+
 
 def _tokens(s: Column) -> Column:
-    return F.filter(F.split(strip(s), r"(?U)\s+"), lambda t: t != "")
+    return F.filter(F.split(s, r"(?U)\s+"), lambda t: t != "")
 
 
 def _is_title(t: Column) -> Column:
@@ -34,26 +43,7 @@ def _is_suffix(t: Column) -> Column:
     return F.lower(F.regexp_replace(t, r"[.,]", "")).isin(SUFFIXES)
 
 
-def _drop_titles_suffixes(toks: Column) -> Column:
-    return F.filter(toks, lambda t: ~_is_title(t) & ~_is_suffix(t))
-
-
-def _join(arr: Column) -> Column:
-    return F.array_join(arr, " ")
-
-
-def _space_form(s: Column) -> Column:
-    toks = _drop_titles_suffixes(_tokens(s))
-    n = F.size(toks)
-    flags = F.transform(
-        toks, lambda t, i: (i > 0) & (i < n - 1) & t.isin(PARTICLES)
-    )
-    p = F.array_position(flags, True)
-    fam_start = F.when(p > 0, p).otherwise(n)  # 1-based index where the family name starts
-    given = F.get(toks, 0)
-    middle = _join(F.slice(toks, F.lit(2), F.greatest(fam_start - 2, F.lit(0))))
-    family = _join(F.slice(toks, fam_start, F.greatest(n - fam_start + 1, F.lit(0))))
-    ok = n >= 2
+def _parts(given: Column, middle: Column, family: Column, ok: Column) -> Column:
     return F.struct(
         F.when(ok, given).alias("givenName"),
         F.when(ok, middle).alias("additionalName"),
@@ -61,30 +51,51 @@ def _space_form(s: Column) -> Column:
     )
 
 
+def _space_form(s: Column) -> Column:
+    def split(toks: Column) -> Column:
+        def with_size(n: Column) -> Column:
+            flags = F.transform(toks, lambda t, i: (i > 0) & (i < n - 1) & t.isin(PARTICLES))
+            p = F.array_position(flags, True)
+            fam_start = F.when(p > 0, p).otherwise(n)
+            middle = F.array_join(F.slice(toks, F.lit(2), F.greatest(fam_start - 2, F.lit(0))), " ")
+            family = F.array_join(F.slice(toks, fam_start, F.greatest(n - fam_start + 1, F.lit(0))), " ")
+            return _parts(F.get(toks, 0), middle, family, n >= 2)
+
+        return let(F.size(toks), with_size)
+
+    return let(F.filter(_tokens(s), lambda t: ~_is_title(t) & ~_is_suffix(t)), split)
+
+
 def _comma_form(s: Column) -> Column:
-    parts = F.filter(F.transform(F.split(s, ","), lambda p: strip(p)), lambda p: p != "")
-    last_is_suffix = F.forall(_tokens(F.element_at(parts, -1)), _is_suffix)
-    core = F.when((F.size(parts) >= 2) & last_is_suffix, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    family_toks = F.filter(_tokens(F.get(core, 0)), lambda t: ~_is_title(t))
-    given_toks = _drop_titles_suffixes(_tokens(F.get(core, 1)))
-    ok = (F.size(core) == 2) & (F.size(family_toks) >= 1) & (F.size(given_toks) >= 1)
-    two = F.struct(
-        F.when(ok, F.get(given_toks, 0)).alias("givenName"),
-        F.when(ok, _join(F.slice(given_toks, 2, 1_000_000))).alias("additionalName"),
-        F.when(ok, _join(family_toks)).alias("familyName"),
-    )
-    return F.when(F.size(core) == 1, _space_form(F.get(core, 0))).otherwise(two)
+    def split(parts: Column) -> Column:
+        last_is_suffix = F.forall(_tokens(F.element_at(parts, -1)), _is_suffix)
+        core = F.when((F.size(parts) >= 2) & last_is_suffix, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+
+        def two(core: Column) -> Column:
+            family = F.filter(_tokens(F.get(core, 0)), lambda t: ~_is_title(t))
+            given = F.filter(_tokens(F.get(core, 1)), lambda t: ~_is_title(t) & ~_is_suffix(t))
+            ok = (F.size(core) == 2) & (F.size(family) >= 1) & (F.size(given) >= 1)
+            both = _parts(F.get(given, 0), F.array_join(F.slice(given, 2, 1_000_000), " "), F.array_join(family, " "), ok)
+            return F.when(F.size(core) == 1, _space_form(F.get(core, 0))).otherwise(both)
+
+        return let(core, two)
+
+    return let(F.filter(F.transform(F.split(s, ","), strip), lambda p: p != ""), split)
 
 
 def parse_name(name: Column) -> Column:
     """A contributor struct: name as given and its given, middle and family parts."""
-    parts = F.when(name.contains(","), _comma_form(name)).otherwise(_space_form(name))
-    return F.struct(
-        name.alias("name"),
-        parts["givenName"].alias("givenName"),
-        parts["additionalName"].alias("additionalName"),
-        parts["familyName"].alias("familyName"),
-    )
+
+    def parse(s: Column) -> Column:
+        parts = F.when(s.contains(","), _comma_form(s)).otherwise(_space_form(s))
+        return F.struct(
+            name.alias("name"),
+            parts["givenName"].alias("givenName"),
+            parts["additionalName"].alias("additionalName"),
+            parts["familyName"].alias("familyName"),
+        )
+
+    return let(strip(F.coalesce(name, F.lit(""))), parse)
 
 
 def parse_names(names: Column) -> Column:

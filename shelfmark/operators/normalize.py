@@ -42,26 +42,29 @@ def oai_outcome(records: DataFrame) -> DataFrame:
     """Label each OAI record normalized, skipped (deleted, sets) or rejected (parse, date, uri).
 
     The mapped fields are attached to every row; they are only meaningful
-    when ``outcome`` is 'normalized'.
+    when ``outcome`` is 'normalized'.  Fields are computed in one projection
+    and the labels in the next, so each mapping expression runs once per row.
     """
     m = oai_mapping(records)
+    mapped = records.select("*", *[v.alias(k) for k, v in m.items()])
     deleted = is_deleted(F.col("status"))
     sets_ok = passes_set_rule(F.col("sets"), F.col("set_rule"), F.col("approved_sets"))
-    no_uri = m["uris"]["canonicalUri"].isNull()
+    no_date = F.col("provider_updated_at").isNull()
+    no_uri = F.col("uris.canonicalUri").isNull()
     outcome = (
         F.when(~F.col("well_formed"), F.lit("rejected"))
         .when(deleted | ~sets_ok, F.lit("skipped"))
-        .when(m["provider_updated_at"].isNull() | no_uri, F.lit("rejected"))
+        .when(no_date | no_uri, F.lit("rejected"))
         .otherwise(F.lit("normalized"))
     )
     reason = (
         F.when(~F.col("well_formed"), F.lit("parse"))
         .when(deleted, F.lit("deleted"))
         .when(~sets_ok, F.lit("sets"))
-        .when(m["provider_updated_at"].isNull(), F.lit("date"))
+        .when(no_date, F.lit("date"))
         .when(no_uri, F.lit("uri"))
     )
-    return records.select("*", *[v.alias(k) for k, v in m.items()], outcome.alias("outcome"), reason.alias("reason"))
+    return mapped.select("*", outcome.alias("outcome"), reason.alias("reason"))
 
 
 def other_properties(records: DataFrame) -> Column:
