@@ -22,9 +22,16 @@ KEY = ["source", "doc_id"]
 RAW_FIELDS = ["doc", "doc_id", "source", "filetype"]
 
 
-def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows equal in ``seq`` are copies of one delivery."""
-    return deliveries.dropDuplicates(["seq"])
+def distinct_deliveries(deliveries: DataFrame, keep_timestamps: bool = False) -> DataFrame:
+    """One row per ``seq``: rows equal in ``seq`` are copies of one delivery.
+
+    Without the lineage map, copies are removed by a hash distinct over the
+    remaining columns (combined map-side before the shuffle); a map column
+    cannot be a grouping key, so keeping it falls back to one row per ``seq``.
+    """
+    if keep_timestamps or "timestamps" not in deliveries.columns:
+        return deliveries.dropDuplicates(["seq"])
+    return deliveries.drop("timestamps").distinct()
 
 
 def registered_sources(providers: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def stamp_raw(spark: SparkSession, root: str, clock=None) -> DataFrame:
     by default it is the moment the query runs.
     """
     deliveries = read_table(spark, root, "deliveries")
-    d = store.distinct_deliveries(deliveries)
+    d = store.distinct_deliveries(deliveries, keep_timestamps=True)
     now = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
     stamps = F.create_map(
         F.lit("normalizeTaskCreated"), now, F.lit("normalizeStarted"), now, F.lit("normalizeFinished"), now
