@@ -312,3 +312,24 @@ def subject_summary(spark: SparkSession, root: str) -> DataFrame:
     return per_tag.groupBy("source", "subject").agg(
         F.count("*").alias("n_works"), F.max("at").alias("latest_updated_at")
     )
+
+
+# The same result stated in SQL (DuckDB dialect, input tables as views).
+
+SPLIT_OAI_PAGES_SQL = r"""
+WITH p AS (
+  SELECT x.page_id, x.provider, x.body FROM xml_pages x JOIN providers r ON r.short_name = x.provider
+  WHERE x.status_code = 200 AND r.file_format = 'oai_dc'
+), s AS (
+  SELECT page_id, provider,
+         nullif(trim(regexp_extract(body, '(?s)<resumptionToken\b[^>]*>(.*?)</resumptionToken>', 1)), '') AS token,
+         regexp_extract_all(body, '(?s)<(?:[A-Za-z_][\w.-]*:)?record\b[^>]*>.*?</(?:[A-Za-z_][\w.-]*:)?record>') AS recs
+  FROM p
+), r AS (
+  SELECT page_id, provider, token, unnest(recs) AS doc, unnest(range(CAST(len(recs) AS BIGINT))) AS k FROM s
+)
+SELECT page_id, CAST(k + 1 AS INTEGER) AS position, provider AS source,
+       trim(regexp_extract(doc, '(?s)<header\b[^>]*>.*?<identifier>(.*?)</identifier>', 1), ' ' || chr(10) || chr(9) || chr(13)) AS doc_id,
+       'xml' AS filetype, doc, token
+FROM r
+"""

@@ -291,3 +291,61 @@ def read_feed(spark: SparkSession, root: str, as_of: str | None = None) -> DataF
     return p.filter(F.col("fetched_at").between(start, end)).select(
         "page_id", "provider", "status_code", F.coalesce(has_next, F.lit(False)).alias("has_next")
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, input tables as views)
+# ---------------------------------------------------------------------------
+
+_WORKS_SQL = """
+WITH p AS (
+  SELECT page_id, provider, CAST(body AS JSON) AS j FROM json_pages
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body, '$.message') = 'OBJECT'
+), w AS (
+  SELECT page_id, provider, k, json_extract(j, '$.message.items[' || k || ']') AS w
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(j, '$.message.items'), 0) AS BIGINT))) AS k FROM p)
+)
+"""
+
+SPLIT_JSON_PAGES_SQL = _WORKS_SQL + """
+SELECT page_id, CAST(k + 1 AS INTEGER) AS position, provider AS source,
+       coalesce(json_extract_string(w, '$.DOI'), json_extract_string(w, '$.id')) AS doc_id,
+       CAST(w AS VARCHAR) AS doc
+FROM w
+"""
+
+ROUTE_BY_PUBLISHER_SQL = _WORKS_SQL + """
+SELECT page_id, CAST(k + 1 AS INTEGER) AS position,
+       coalesce(json_extract_string(w, '$.DOI'), json_extract_string(w, '$.id')) AS doc_id,
+       CASE WHEN lower(trim(json_extract_string(w, '$.publisher'))) = 'biomed central'
+            THEN 'biomedcentral' ELSE 'springer' END AS target
+FROM w
+"""
+
+MAP_JSON_SQL = _WORKS_SQL + """
+SELECT page_id, CAST(k + 1 AS INTEGER) AS position,
+       json_extract_string(w, '$.title[0]') AS title,
+       json_extract_string(w, '$.subtitle[0]') AS description,
+       json_extract_string(w, '$.publisher') AS publisher,
+       json_extract_string(w, '$."container-title"[0]') AS container,
+       list_transform(coalesce(CAST(json_extract(w, '$.author') AS JSON[]), []),
+         lambda a: CASE WHEN json_extract_string(a, '$.given') IS NOT NULL
+                        THEN concat_ws(' ', json_extract_string(a, '$.given'), json_extract_string(a, '$.family'))
+                        ELSE json_extract_string(a, '$.family') END) AS authors
+FROM w
+"""
+
+SPONSORSHIP_TABLE_SQL = _WORKS_SQL + """
+, f AS (
+  SELECT page_id, k, unnest(range(CAST(coalesce(json_array_length(w, '$.funder'), 0) AS BIGINT))) AS i, w FROM w
+), g AS (
+  SELECT page_id, k, i, json_extract(w, '$.funder[' || i || ']') AS f FROM f
+)
+SELECT page_id, CAST(k + 1 AS INTEGER) AS position, CAST(i + 1 AS INTEGER) AS ordinal,
+       json_extract_string(f, '$.name') AS sponsor_name,
+       CASE WHEN coalesce(json_array_length(f, '$.award'), 0) > 0
+            THEN array_to_string(CAST(json_extract(f, '$.award') AS VARCHAR[]), ', ') END AS award_name,
+       CASE WHEN coalesce(json_array_length(f, '$.award'), 0) > 0 AND json_extract_string(f, '$.DOI') IS NOT NULL
+            THEN 'http://dx.doi.org/' || json_extract_string(f, '$.DOI') END AS award_id
+FROM g
+"""
