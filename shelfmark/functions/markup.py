@@ -18,9 +18,9 @@ def _unescape(text: Column) -> Column:
 
 
 def element_inner(doc: Column, qname: str) -> Column:
-    """Raw inner XML of the first ``qname`` element of a document ('' when absent)."""
+    """Raw inner XML of the first ``qname`` element of a document ('' when absent or empty)."""
     q = qname.replace(".", r"\.")
-    return F.regexp_extract(doc, rf"(?s)<{q}(?:\s[^>]*)?>(.*?)</{q}>", 1)
+    return F.regexp_extract(doc, rf"(?s)<{q}(?:\s[^>]*?)?(?:/>|>(.*?)</{q}>)", 1)
 
 
 def text_only(inner: Column) -> Column:
