@@ -1,8 +1,8 @@
 """Structured Streaming jobs: incremental ingest, change feed and push-feed serving.
 
-Each stream reads arriving files with ``readStream``, keeps its progress in a
-checkpoint, and applies every micro-batch with ``foreachBatch`` to a state
-snapshot written under a batch-numbered folder.  A replayed batch rewrites its
-own folder, so a restart never applies a row twice nor skips one.  No
-watermark is used: late provider dates are accepted and win by arrival.
+Each stream reads arriving Parquet files with ``readStream``, keeps one small
+state row per key in Spark's state store (``applyInPandasWithState``) and
+appends its results to a file sink; the checkpoint makes it exactly-once
+across restarts.  No watermark is used: late provider dates are accepted and
+win by arrival, as in the batch jobs.
 """
