@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dates, languages, markup, names, tags, uris
-from shelfmark.operators import gates, normalize
+from shelfmark.operators import gates, normalize, variants
 from shelfmark.sources import pages
 from shelfmark.tables import read_table
 
@@ -198,6 +198,34 @@ def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def normalize_oai_variants(spark: SparkSession, root: str, overrides: DataFrame) -> DataFrame:
+    """Every OAI record mapped under its provider's override of the Dublin Core mapping.
+
+    ``overrides`` has the columns of ``variants.OVERRIDE_SCHEMA``: one row per
+    provider that departs from the plain mapping.  Records of other providers
+    are mapped plainly (``kind`` is null).  Each record carries its outcome and
+    reason; mapped fields are null unless the record was normalized.
+    """
+    r = variants.variant_outcome(_records(spark, root), overrides)
+    ok = F.col("outcome") == "normalized"
+    return r.select(
+        *KEY,
+        "source",
+        "doc_id",
+        "kind",
+        "outcome",
+        "reason",
+        F.when(ok, F.col("title")).alias("title"),
+        F.when(ok, F.col("description")).alias("description"),
+        F.when(ok, F.transform(F.col("contributors"), lambda c: c["name"])).alias("contributors"),
+        F.when(ok, F.col("uris.canonicalUri")).alias("canonical_uri"),
+        F.when(ok, F.col("uris.providerUris")).alias("provider_uris"),
+        F.when(ok, F.col("uris.objectUris")).alias("object_uris"),
+        F.when(ok, F.col("languages")).alias("languages"),
+        F.when(ok, F.col("provider_updated_at")).alias("provider_updated_at"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # End-to-end harvest
 # ---------------------------------------------------------------------------
