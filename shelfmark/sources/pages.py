@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions.text import non_empty, strip
+from shelfmark.tables import spread
 
 # ---------------------------------------------------------------------------
 # Page selection
@@ -24,7 +25,8 @@ def pages_of_format(pages: DataFrame, providers: DataFrame, formats: list[str])
     """Status-200 pages whose provider has one of ``formats``, with the provider's settings.
 
     ``providers`` is a registry of configured sources (dozens of rows), so the
-    join is planned as a broadcast hash join by size statistics.
+    join is planned as a broadcast hash join by size statistics.  Pages are
+    spread over all cores first when the scan is under-split (``spread``).
     """
     settings = providers.filter(F.col("file_format").isin(formats)).select(
         F.col("short_name").alias("provider"),
@@ -34,7 +36,8 @@ def pages_of_format(pages: DataFrame, providers: DataFrame, formats: list[str])
         "property_list",
         "use_doi",
     )
-    return pages.filter(F.col("status_code") == 200).join(F.broadcast(settings), "provider")
+    ok = spread(pages.filter(F.col("status_code") == 200), "page_id")
+    return ok.join(F.broadcast(settings), "provider")
 
 
 # ---------------------------------------------------------------------------

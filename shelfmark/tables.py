@@ -14,6 +14,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread an under-split input over all cores before CPU-heavy narrow work.
+
+    A scan of many or large files already has at least as many partitions as
+    the cluster has cores; then nothing changes and no shuffle is added.  A
+    scan of one small file (one row group of large pages) would otherwise
+    parse every page in one task, so it is hash-partitioned by ``keys``
+    (deterministic, so a lost task recomputes the same rows).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Settings every job relies on: UTC wall clock and adaptive execution.
 

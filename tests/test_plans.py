@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import store
 from shelfmark.plans import oai, sources
 from shelfmark.plans import store as store_jobs
-from shelfmark.tables import read_table
+from shelfmark.tables import read_table, spread
 
 
 def plan_text(df) -> str:
@@ -20,8 +20,20 @@ def test_mappings_run_without_python(spark, sf001):
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_oai_normalization_has_no_shuffle(spark, sf001):
-    assert "Exchange hashpartitioning" not in plan_text(oai.normalize_records(spark, sf001))
+def test_oai_normalization_shuffles_only_to_spread_pages(spark, sf001):
+    # The one-file test table is under-split, so pages are spread by page_id;
+    # normalization itself needs no shuffle on any record key.
+    text = plan_text(oai.normalize_records(spark, sf001))
+    exchanges = [line for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert all("hashpartitioning(page_id" in line for line in exchanges)
+
+
+def test_spread_leaves_a_well_split_input_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    well_split = spark.range(0, 1000, 1, cores * 2)
+    assert spread(well_split, "id") is well_split
+    under_split = spark.range(0, 1000, 1, 1)
+    assert spread(under_split, "id").rdd.getNumPartitions() == cores
 
 
 def test_source_filter_reaches_the_scan(spark, sf001):
