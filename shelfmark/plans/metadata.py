@@ -1,7 +1,7 @@
-"""Jobs over metadata-standard XML records (ISO 19139 and DIF).
+"""Jobs over metadata-standard XML records (ISO 19139, DIF and JATS articles).
 
 Both take a DataFrame of raw records with ``source``, ``doc_id``, ``format``
-(``iso19139`` or ``dif``) and ``doc``, however those records were fetched, and
+(``iso19139``, ``dif`` or ``jats``) and ``doc``, however those records were fetched, and
 return one row per record.  Each record is parsed once, by the schema of its
 own format (a ``when`` on ``format``, so the other parser never runs), and
 mapped in the same projection: one narrow stage, no shuffle.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.sources import metadata_xml as mx
 
-FORMATS = ("iso19139", "dif")
+FORMATS = ("iso19139", "dif", "jats")
 
 
 def responsible_parties(records: DataFrame) -> DataFrame:
@@ -37,12 +37,15 @@ def responsible_parties(records: DataFrame) -> DataFrame:
     )
 
 
-def normalize_other_xml_sources(records: DataFrame, iso_link_template: str = "{id}") -> DataFrame:
-    """Normalize ISO 19139 and DIF records to the record fields, with an outcome per record.
+def normalize_other_xml_sources(
+    records: DataFrame, iso_link_template: str = "{id}", jats_link_template: str = "http://dx.doi.org/{id}"
+) -> DataFrame:
+    """Normalize ISO 19139, DIF and JATS records to the record fields, with an outcome per record.
 
     ``iso_link_template`` builds an ISO record's canonical URI from its file
-    identifier ('{id}'); DIF records take theirs from their URLs.  Records of
-    other formats are rejected with reason 'format'.
+    identifier ('{id}'), ``jats_link_template`` an article's from its first
+    article id; DIF records take theirs from their URLs.  Records of other
+    formats are rejected with reason 'format'.
     """
     fmt = F.col("format")
     parsed = records.select(
@@ -51,12 +54,19 @@ def normalize_other_xml_sources(records: DataFrame, iso_link_template: str = "{i
         "format",
         F.when(fmt == "iso19139", F.from_xml(F.col("doc"), mx.ISO_SCHEMA, mx.XML_OPTIONS)).alias("x_iso"),
         F.when(fmt == "dif", F.from_xml(F.col("doc"), mx.DIF_SCHEMA, mx.XML_OPTIONS)).alias("x_dif"),
+        F.when(fmt == "jats", F.from_xml(F.col("doc"), mx.JATS_SCHEMA, mx.XML_OPTIONS)).alias("x_jats"),
+        F.when(fmt == "jats", F.col("doc")).alias("jats_doc"),
     )
     iso = mx.iso_mapping(F.col("x_iso"), F.lit(iso_link_template))
     dif = mx.dif_mapping(F.col("x_dif"))
-    fields = [F.when(fmt == "iso19139", iso[k]).otherwise(dif[k]).alias(k) for k in mx.RECORD_FIELDS]
-    x = F.when(fmt == "iso19139", F.col("x_iso._corrupt_record")).otherwise(F.col("x_dif._corrupt_record"))
-    parse_failed = F.when(fmt == "iso19139", F.col("x_iso").isNull()).otherwise(F.col("x_dif").isNull()) | x.isNotNull()
+    jats = mx.jats_mapping(F.col("x_jats"), F.col("jats_doc"), F.lit(jats_link_template))
+    fields = [
+        F.when(fmt == "iso19139", iso[k]).when(fmt == "jats", jats[k]).otherwise(dif[k]).alias(k) for k in mx.RECORD_FIELDS
+    ]
+    parsed_x = {"iso19139": "x_iso", "dif": "x_dif", "jats": "x_jats"}
+    parse_failed = F.lit(False)
+    for name, col in parsed_x.items():
+        parse_failed = F.when(fmt == name, F.col(col).isNull() | F.col(f"{col}._corrupt_record").isNotNull()).otherwise(parse_failed)
     mapped = parsed.select("source", "doc_id", "format", *fields, parse_failed.alias("_bad"))
     reason = (
         F.when(~fmt.isin(*FORMATS), F.lit("format"))

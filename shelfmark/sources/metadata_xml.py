@@ -1,4 +1,4 @@
-"""Metadata-standard XML records: geographic (ISO 19139) and interchange (DIF).
+"""Metadata-standard XML records: geographic (ISO 19139), interchange (DIF) and articles (JATS).
 
 Each record is parsed once with ``from_xml`` against a fixed schema and then
 mapped with native Column expressions, so a record never leaves the JVM and the
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.functions import contributors, dates, languages, names, uris
+from shelfmark.functions import contributors, dates, languages, markup, names, uris
 from shelfmark.functions.text import strip
 
 _STR = T.StringType()
@@ -336,7 +336,128 @@ def dif_mapping(x: Column) -> dict[str, Column]:
 
 
 # ---------------------------------------------------------------------------
-# Record fields shared by both formats
+# JATS articles
+# ---------------------------------------------------------------------------
+
+_JATS_NAME = T.StructType([_f("surname"), _f("given-names"), _f("suffix")])
+_PUB_DATE = T.StructType([_f("_publication-format"), _f("_pub-type"), _f("day"), _f("month"), _f("year")])
+JATS_SCHEMA = T.StructType(
+    [
+        _f(
+            "front",
+            T.StructType(
+                [
+                    _f("journal-meta", T.StructType([_f("publisher", T.StructType([_f("publisher-name", _arr(_STR))]))])),
+                    _f(
+                        "article-meta",
+                        T.StructType(
+                            [
+                                _f("article-id", _arr(T.StructType([_f("_VALUE"), _f("_pub-id-type")]))),
+                                _f(
+                                    "article-categories",
+                                    T.StructType([_f("subj-group", _arr(T.StructType([_f("subject", _arr(_STR))])))]),
+                                ),
+                                _f("contrib-group", _arr(T.StructType([_f("contrib", _arr(T.StructType([_f("name", _JATS_NAME)])))]))),
+                                _f("pub-date", _arr(_PUB_DATE)),
+                                _f("kwd-group", _arr(T.StructType([_f("kwd", _arr(_STR))]))),
+                                _f(
+                                    "permissions",
+                                    T.StructType([_f("license", T.StructType([_f("license-p", T.StructType([_f("ext-link", _arr(_STR))]))]))]),
+                                ),
+                            ]
+                        ),
+                    ),
+                ]
+            ),
+        ),
+        _f("_corrupt_record"),
+    ]
+)
+
+# The first paragraph of the first abstract that is not an executive summary.
+_ABSTRACT_P = r"(?s)<abstract(?![^>]*executive-summary)(?:\s[^>]*)?>.*?<p(?:\s[^>]*)?>(.*?)</p>"
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
+
+def jats_name(n: Column) -> Column:
+    """A contributor from a JATS name: a middle name only when the given names are exactly two words.
+
+    With any other number of words only the first given word is kept.
+    """
+    given = F.split(strip(F.coalesce(n["given-names"], F.lit(""))), " ")
+    family = n["surname"]
+    two = F.size(given) == 2
+    first = F.get(given, 0)
+    middle = F.when(two, F.get(given, 1)).otherwise(F.lit(""))
+    full = F.when(two, F.concat_ws(" ", first, F.get(given, 1), family)).otherwise(F.concat_ws(" ", first, family))
+    return F.struct(
+        full.alias("name"),
+        first.alias("givenName"),
+        middle.alias("additionalName"),
+        family.alias("familyName"),
+        F.lit(None).cast("array<string>").alias("sameAs"),
+        F.lit(None).cast("array<struct<name:string>>").alias("affiliation"),
+        F.lit(None).cast("string").alias("email"),
+    )
+
+
+def jats_mapping(x: Column, doc: Column, link_template: Column) -> dict[str, Column]:
+    """Record fields of a parsed JATS article.
+
+    The canonical (and object) URI is ``link_template`` with the first article
+    id; the title and the description keep all text of their mixed content;
+    the date is the electronic publication date; subjects are the category
+    subjects, keywords become the ``tags`` property (joined with ', ') and the
+    license link the ``rights`` property.
+    """
+    meta = x["front"]["article-meta"]
+    article_id = strip(F.get(meta["article-id"], 0)["_VALUE"])
+    link = F.when(article_id.isNotNull() & (article_id != ""), F.replace(link_template, F.lit("{id}"), article_id))
+    people = F.flatten(
+        F.transform(F.coalesce(meta["contrib-group"], F.array()), lambda g: F.coalesce(g["contrib"], F.array()))
+    )
+    named = F.filter(people, lambda c: c["name"]["surname"].isNotNull())
+    electronic = F.get(
+        F.filter(F.coalesce(meta["pub-date"], F.array()), lambda d: F.coalesce(d["_publication-format"], d["_pub-type"]).isin("electronic", "epub")),
+        0,
+    )
+    day = F.make_date(electronic["year"].cast("int"), electronic["month"].cast("int"), electronic["day"].cast("int"))
+    subjects = F.flatten(
+        F.transform(
+            F.coalesce(meta["article-categories"]["subj-group"], F.array()),
+            lambda g: F.coalesce(g["subject"], _empty()),
+        )
+    )
+    kwds = F.flatten(F.transform(F.coalesce(meta["kwd-group"], F.array()), lambda g: F.coalesce(g["kwd"], _empty())))
+    rights = F.get(meta["permissions"]["license"]["license-p"]["ext-link"], 0)
+    props = F.map_filter(
+        F.create_map(
+            F.lit("rights"), rights,
+            F.lit("tags"), F.when(F.size(kwds) > 0, F.array_join(kwds, ", ")),
+            F.lit("freeToRead"), F.date_format(day, "yyyy-MM-dd"),
+        ),
+        lambda k, v: v.isNotNull(),
+    )
+    return {
+        "title": markup.text_only(markup.element_inner(doc, "article-title")),
+        "description": markup.text_only(F.regexp_extract(doc, _ABSTRACT_P, 1)),
+        "contributors": F.transform(named, lambda c: jats_name(c["name"])),
+        "publisher": F.get(x["front"]["journal-meta"]["publisher"]["publisher-name"], 0),
+        "canonical_uri": link,
+        "provider_uris": _empty(),
+        "object_uris": F.when(link.isNotNull(), F.array(link)).otherwise(_empty()),
+        "provider_updated_at": day.cast("timestamp"),
+        "languages": _empty(),
+        "subjects": subjects,
+        "properties": props,
+    }
+
+
+# ---------------------------------------------------------------------------
+# Record fields shared by every format
 # ---------------------------------------------------------------------------
 
 RECORD_FIELDS = [

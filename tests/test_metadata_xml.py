@@ -1,4 +1,4 @@
-"""ISO 19139 and DIF records on small hand-written documents, odd ones included."""
+"""ISO 19139, DIF and JATS records on small hand-written documents, odd ones included."""
 
 from __future__ import annotations
 
@@ -58,6 +58,21 @@ DIF = (
 )
 
 
+JATS = (
+    "<article><front><journal-meta><publisher><publisher-name>Life Press</publisher-name></publisher></journal-meta>"
+    '<article-meta><article-id pub-id-type="publisher-id">0042</article-id>'
+    '<article-categories><subj-group><subject>Neuroscience</subject></subj-group></article-categories>'
+    "<title-group><article-title>Cells <italic>in vivo</italic> &amp; more</article-title></title-group>"
+    "<contrib-group><contrib><name><surname>Ray</surname><given-names>Ann B</given-names></name></contrib>"
+    "<contrib><name><surname>Lo</surname><given-names>Kim Su Yu</given-names><suffix>Jr</suffix></name></contrib></contrib-group>"
+    '<pub-date publication-format="electronic"><day>05</day><month>03</month><year>2024</year></pub-date>'
+    '<abstract abstract-type="executive-summary"><p>Skip me.</p></abstract>'
+    "<abstract><p>First <bold>part</bold>.</p><p>Second.</p></abstract>"
+    "<kwd-group><kwd>mice</kwd><kwd>cells</kwd></kwd-group>"
+    "</article-meta></front></article>"
+)
+
+
 def records(spark):
     rows = [
         (
@@ -77,6 +92,7 @@ def records(spark):
         ("iso", "bad", "iso19139", "<gmi:MI_Metadata><gmd:fileIdentifier>"),
         ("iso", "nodate", "iso19139", iso("N1", "", "", stamp="someday")),
         ("dif", "d", "dif", DIF),
+        ("jats", "j", "jats", JATS),
         ("other", "o", "json", "{}"),
     ]
     return spark.createDataFrame(rows, "source string, doc_id string, format string, doc string")
@@ -113,3 +129,13 @@ def test_normalize_other_xml_sources(spark):
     assert (out["bad"].outcome, out["bad"].reason) == ("rejected", "parse")
     assert (out["nodate"].outcome, out["nodate"].reason) == ("rejected", "date")
     assert (out["o"].outcome, out["o"].reason) == ("rejected", "format")
+    j = out["j"]
+    assert j.outcome == "normalized"
+    assert j.title == "Cells in vivo & more"
+    assert j.description == "First part."
+    assert j.canonical_uri == "http://dx.doi.org/0042" and j.object_uris == ["http://dx.doi.org/0042"]
+    # Two given words give a middle name; more than two keep only the first.
+    assert [(c.name, c.additionalName) for c in j.contributors] == [("Ann B Ray", "B"), ("Kim Lo", "")]
+    assert j.publisher == "Life Press" and j.subjects == ["Neuroscience"]
+    # No license in this article, so no rights property.
+    assert j.properties == {"tags": "mice, cells", "freeToRead": "2024-03-05"}
