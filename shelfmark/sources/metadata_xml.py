@@ -1,4 +1,4 @@
-"""Metadata-standard XML records: geographic (ISO 19139), interchange (DIF) and articles (JATS).
+"""Metadata-standard XML records: geographic (ISO 19139), interchange (DIF), articles (JATS) and grant rows.
 
 Each record is parsed once with ``from_xml`` against a fixed schema and then
 mapped with native Column expressions, so a record never leaves the JVM and the
@@ -456,6 +456,93 @@ def jats_mapping(x: Column, doc: Column, link_template: Column) -> dict[str, Col
     }
 
 
+# ---------------------------------------------------------------------------
+# Grant export rows
+# ---------------------------------------------------------------------------
+
+GRANT_SCHEMA = T.StructType(
+    [
+        _f("APPLICATION_ID"),
+        _f("PROJECT_TITLE"),
+        _f("PIS", T.StructType([_f("PI", _arr(T.StructType([_f("PI_NAME"), _f("PI_ID")])))])),
+        _f("ORG_NAME", _arr(_STR)),
+        _f("ORG_CITY"),
+        _f("AWARD_NOTICE_DATE"),
+        _f("PROJECT_TERMSX", T.StructType([_f("TERM", _arr(_STR))])),
+        _f("FOA_NUMBER"),
+        _f("FY"),
+        _f("PROJECT_START"),
+        _f("PROJECT_END"),
+        _f("TOTAL_COST"),
+        _f("_corrupt_record"),
+    ]
+)
+
+# Grant exports write dates as month/day/year, with or without a time.
+_GRANT_DATE_FORMATS = ["MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss", "M/d/yyyy"]
+
+
+def grant_mapping(x: Column, link_template: Column) -> dict[str, Column]:
+    """Record fields of a parsed grant row.
+
+    Investigators are parsed names with the organization as affiliation
+    (one organization applies to every investigator); the canonical URI is
+    ``link_template`` with the application id; the award notice date is the
+    date; the project terms are subjects; identifying and budget fields are
+    kept as properties.
+    """
+    app_id = strip(x["APPLICATION_ID"])
+    link = F.when(app_id.isNotNull() & (app_id != ""), F.replace(link_template, F.lit("{id}"), app_id))
+    pis = F.filter(
+        F.transform(F.coalesce(x["PIS"]["PI"], F.array()), lambda p: strip(p["PI_NAME"])),
+        lambda n: n.isNotNull() & (n != ""),
+    )
+    orgs = F.coalesce(x["ORG_NAME"], _empty())
+    paired = contributors.zip_with_organizations(pis, orgs)
+
+    def person(c: Column) -> Column:
+        parsed = names.parse_name(c["name"])
+        return F.struct(
+            c["name"].alias("name"),
+            parsed["givenName"].alias("givenName"),
+            parsed["additionalName"].alias("additionalName"),
+            parsed["familyName"].alias("familyName"),
+            F.lit(None).cast("array<string>").alias("sameAs"),
+            F.when(c["affiliation"].isNotNull(), F.array(F.struct(c["affiliation"].alias("name")))).alias("affiliation"),
+            F.lit(None).cast("string").alias("email"),
+        )
+
+    notice = x["AWARD_NOTICE_DATE"]
+    when = F.coalesce(*[F.try_to_timestamp(notice, F.lit(f)) for f in _GRANT_DATE_FORMATS], dates.to_instant(notice))
+    props = F.map_filter(
+        F.create_map(
+            F.lit("applicationID"), app_id,
+            F.lit("FOANumber"), x["FOA_NUMBER"],
+            F.lit("fiscalYear"), x["FY"],
+            F.lit("organizationName"), F.get(orgs, 0),
+            F.lit("organizationCity"), x["ORG_CITY"],
+            F.lit("projectStart"), x["PROJECT_START"],
+            F.lit("projectEnd"), x["PROJECT_END"],
+            F.lit("totalCost"), x["TOTAL_COST"],
+            F.lit("awardNoticeDate"), notice,
+        ),
+        lambda k, v: v.isNotNull(),
+    )
+    return {
+        "title": F.nullif(strip(x["PROJECT_TITLE"]), F.lit("")),
+        "description": F.lit(None).cast("string"),
+        "contributors": F.transform(paired, person),
+        "publisher": F.lit(None).cast("string"),
+        "canonical_uri": link,
+        "provider_uris": F.when(link.isNotNull(), F.array(link)).otherwise(_empty()),
+        "object_uris": _empty(),
+        "provider_updated_at": when,
+        "languages": _empty(),
+        "subjects": F.coalesce(x["PROJECT_TERMSX"]["TERM"], _empty()),
+        "properties": props,
+    }
+
+
 # ---------------------------------------------------------------------------
 # Record fields shared by every format
 # ---------------------------------------------------------------------------

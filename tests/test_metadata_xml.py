@@ -1,4 +1,4 @@
-"""ISO 19139, DIF and JATS records on small hand-written documents, odd ones included."""
+"""ISO 19139, DIF, JATS and grant-row records on small hand-written documents, odd ones included."""
 
 from __future__ import annotations
 
@@ -73,6 +73,14 @@ JATS = (
 )
 
 
+GRANT = (
+    "<row><APPLICATION_ID>7001</APPLICATION_ID><PROJECT_TITLE> Deep sea vents </PROJECT_TITLE>"
+    "<PIS><PI><PI_NAME>Smith, Jo</PI_NAME></PI><PI><PI_NAME>Al Ray</PI_NAME></PI><PI><PI_NAME> </PI_NAME></PI></PIS>"
+    "<ORG_NAME>Sea Institute</ORG_NAME><AWARD_NOTICE_DATE>07/04/2023</AWARD_NOTICE_DATE>"
+    "<PROJECT_TERMSX><TERM>vents</TERM><TERM>microbes</TERM></PROJECT_TERMSX><FY>2023</FY></row>"
+)
+
+
 def records(spark):
     rows = [
         (
@@ -93,6 +101,7 @@ def records(spark):
         ("iso", "nodate", "iso19139", iso("N1", "", "", stamp="someday")),
         ("dif", "d", "dif", DIF),
         ("jats", "j", "jats", JATS),
+        ("grants", "g", "grant", GRANT),
         ("other", "o", "json", "{}"),
     ]
     return spark.createDataFrame(rows, "source string, doc_id string, format string, doc string")
@@ -139,3 +148,14 @@ def test_normalize_other_xml_sources(spark):
     assert j.publisher == "Life Press" and j.subjects == ["Neuroscience"]
     # No license in this article, so no rights property.
     assert j.properties == {"tags": "mice, cells", "freeToRead": "2024-03-05"}
+    g = {r.doc_id: r for r in metadata.normalize_other_xml_sources(records(spark), grant_link_template="http://grants.example/{id}").collect()}["g"]
+    assert g.outcome == "normalized" and g.title == "Deep sea vents"
+    # Blank investigator names are dropped; the one organization is everyone's affiliation.
+    assert [(c.name, c.familyName, [a.name for a in c.affiliation]) for c in g.contributors] == [
+        ("Smith, Jo", "Smith", ["Sea Institute"]),
+        ("Al Ray", "Ray", ["Sea Institute"]),
+    ]
+    assert g.canonical_uri == "http://grants.example/7001"
+    assert str(g.provider_updated_at) == "2023-07-04 00:00:00"
+    assert g.subjects == ["vents", "microbes"]
+    assert g.properties["fiscalYear"] == "2023"
