@@ -1,7 +1,7 @@
-"""Jobs over metadata-standard XML records (ISO 19139, DIF, JATS articles and grant rows).
+"""Jobs over metadata-standard XML records (ISO 19139, DIF, JATS articles, grant rows and clinical trials).
 
 Both take a DataFrame of raw records with ``source``, ``doc_id``, ``format``
-(``iso19139``, ``dif``, ``jats`` or ``grant``) and ``doc``, however those records were fetched, and
+(``iso19139``, ``dif``, ``jats``, ``grant`` or ``trial``) and ``doc``, however those records were fetched, and
 return one row per record.  Each record is parsed once, by the schema of its
 own format (a ``when`` on ``format``, so the other parser never runs), and
 mapped in the same projection: one narrow stage, no shuffle.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.sources import metadata_xml as mx
 
-FORMATS = ("iso19139", "dif", "jats", "grant")
+FORMATS = ("iso19139", "dif", "jats", "grant", "trial")
 
 
 def responsible_parties(records: DataFrame) -> DataFrame:
@@ -43,12 +43,12 @@ def normalize_other_xml_sources(
     jats_link_template: str = "http://dx.doi.org/{id}",
     grant_link_template: str = "{id}",
 ) -> DataFrame:
-    """Normalize ISO 19139, DIF, JATS and grant-row records to the record fields, with an outcome per record.
+    """Normalize ISO 19139, DIF, JATS, grant-row and trial records to the record fields, with an outcome per record.
 
     ``iso_link_template`` builds an ISO record's canonical URI from its file
     identifier ('{id}'), ``jats_link_template`` an article's from its first
     article id, ``grant_link_template`` a grant's from its application id;
-    DIF records take theirs from their URLs.  Records of other
+    DIF records take theirs from their URLs and trials their own URL.  Records of other
     formats are rejected with reason 'format'.
     """
     fmt = F.col("format")
@@ -61,16 +61,23 @@ def normalize_other_xml_sources(
         F.when(fmt == "jats", F.from_xml(F.col("doc"), mx.JATS_SCHEMA, mx.XML_OPTIONS)).alias("x_jats"),
         F.when(fmt == "jats", F.col("doc")).alias("jats_doc"),
         F.when(fmt == "grant", F.from_xml(F.col("doc"), mx.GRANT_SCHEMA, mx.XML_OPTIONS)).alias("x_grant"),
+        F.when(fmt == "trial", F.from_xml(F.col("doc"), mx.TRIAL_SCHEMA, mx.XML_OPTIONS)).alias("x_trial"),
     )
     iso = mx.iso_mapping(F.col("x_iso"), F.lit(iso_link_template))
     dif = mx.dif_mapping(F.col("x_dif"))
     jats = mx.jats_mapping(F.col("x_jats"), F.col("jats_doc"), F.lit(jats_link_template))
     grant = mx.grant_mapping(F.col("x_grant"), F.lit(grant_link_template))
+    trial = mx.trial_mapping(F.col("x_trial"))
     fields = [
-        F.when(fmt == "iso19139", iso[k]).when(fmt == "jats", jats[k]).when(fmt == "grant", grant[k]).otherwise(dif[k]).alias(k)
+        F.when(fmt == "iso19139", iso[k])
+        .when(fmt == "jats", jats[k])
+        .when(fmt == "grant", grant[k])
+        .when(fmt == "trial", trial[k])
+        .otherwise(dif[k])
+        .alias(k)
         for k in mx.RECORD_FIELDS
     ]
-    parsed_x = {"iso19139": "x_iso", "dif": "x_dif", "jats": "x_jats", "grant": "x_grant"}
+    parsed_x = {"iso19139": "x_iso", "dif": "x_dif", "jats": "x_jats", "grant": "x_grant", "trial": "x_trial"}
     parse_failed = F.lit(False)
     for name, col in parsed_x.items():
         parse_failed = F.when(fmt == name, F.col(col).isNull() | F.col(f"{col}._corrupt_record").isNotNull()).otherwise(parse_failed)

@@ -1,4 +1,4 @@
-"""Metadata-standard XML records: geographic (ISO 19139), interchange (DIF), articles (JATS) and grant rows.
+"""Metadata-standard XML records: geographic (ISO 19139), interchange (DIF), articles (JATS), grant rows and trials.
 
 Each record is parsed once with ``from_xml`` against a fixed schema and then
 mapped with native Column expressions, so a record never leaves the JVM and the
@@ -543,6 +543,92 @@ def grant_mapping(x: Column, link_template: Column) -> dict[str, Column]:
     }
 
 
+# ---------------------------------------------------------------------------
+# Clinical-trial records
+# ---------------------------------------------------------------------------
+
+_AGENCY = T.StructType([_f("agency"), _f("agency_class")])
+TRIAL_SCHEMA = T.StructType(
+    [
+        _f("required_header", T.StructType([_f("url")])),
+        _f("id_info", T.StructType([_f("nct_id")])),
+        _f("brief_title"),
+        _f("official_title"),
+        _f("sponsors", T.StructType([_f("lead_sponsor", _AGENCY), _f("collaborator", _arr(_AGENCY))])),
+        _f("brief_summary", T.StructType([_f("textblock")])),
+        _f("overall_status"),
+        _f("condition", _arr(_STR)),
+        _f("enrollment", T.StructType([_f("_VALUE"), _f("_type")])),
+        _f("keyword", _arr(_STR)),
+        _f("overall_official", _arr(T.StructType([_f("last_name"), _f("role"), _f("affiliation")]))),
+        _f("verification_date"),
+        _f("lastchanged_date"),
+        _f("_corrupt_record"),
+    ]
+)
+
+# Trial registries write dates as 'Month day, year' or 'Month year'.
+_TRIAL_DATE_FORMATS = ["MMMM d, yyyy", "MMMM yyyy"]
+
+
+def trial_mapping(x: Column) -> dict[str, Column]:
+    """Record fields of a parsed clinical-trial record.
+
+    Contributors are the overall officials' names; the canonical URI is the
+    record's own URL; the title is the official title, else the brief one;
+    the description is the brief summary; keywords are lower-cased subjects;
+    the lead sponsor and the first collaborator are kept as properties with
+    the trial id, status, conditions and enrollment.
+    """
+    officials = F.filter(
+        F.transform(F.coalesce(x["overall_official"], F.array()), lambda o: strip(o["last_name"])),
+        lambda n: n.isNotNull() & (n != ""),
+    )
+
+    def person(n: Column) -> Column:
+        parsed = names.parse_name(n)
+        return F.struct(
+            n.alias("name"),
+            parsed["givenName"].alias("givenName"),
+            parsed["additionalName"].alias("additionalName"),
+            parsed["familyName"].alias("familyName"),
+            F.lit(None).cast("array<string>").alias("sameAs"),
+            F.lit(None).cast("array<struct<name:string>>").alias("affiliation"),
+            F.lit(None).cast("string").alias("email"),
+        )
+
+    changed = strip(x["lastchanged_date"])
+    when = F.coalesce(*[F.try_to_timestamp(changed, F.lit(f)) for f in _TRIAL_DATE_FORMATS], dates.to_instant(changed))
+    title = F.coalesce(F.nullif(strip(x["official_title"]), F.lit("")), F.nullif(strip(x["brief_title"]), F.lit("")))
+    url = F.nullif(strip(x["required_header"]["url"]), F.lit(""))
+    conditions = x["condition"]
+    props = F.map_filter(
+        F.create_map(
+            F.lit("serviceID"), x["id_info"]["nct_id"],
+            F.lit("leadSponsor"), x["sponsors"]["lead_sponsor"]["agency"],
+            F.lit("collaborator"), F.get(x["sponsors"]["collaborator"], 0)["agency"],
+            F.lit("status"), x["overall_status"],
+            F.lit("condition"), F.when(F.size(conditions) > 0, F.array_join(conditions, ", ")),
+            F.lit("enrollment"), x["enrollment"]["_VALUE"],
+            F.lit("lastChanged"), changed,
+        ),
+        lambda k, v: v.isNotNull(),
+    )
+    return {
+        "title": title,
+        "description": F.nullif(strip(x["brief_summary"]["textblock"]), F.lit("")),
+        "contributors": F.transform(officials, person),
+        "publisher": F.lit(None).cast("string"),
+        "canonical_uri": url,
+        "provider_uris": F.when(url.isNotNull(), F.array(url)).otherwise(_empty()),
+        "object_uris": _empty(),
+        "provider_updated_at": when,
+        "languages": _empty(),
+        "subjects": F.transform(F.coalesce(x["keyword"], _empty()), F.lower),
+        "properties": props,
+    }
+
+
 # ---------------------------------------------------------------------------
 # Record fields shared by every format
 # ---------------------------------------------------------------------------

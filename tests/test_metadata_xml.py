@@ -1,4 +1,4 @@
-"""ISO 19139, DIF, JATS and grant-row records on small hand-written documents, odd ones included."""
+"""ISO 19139, DIF, JATS, grant-row and trial records on small hand-written documents, odd ones included."""
 
 from __future__ import annotations
 
@@ -81,6 +81,18 @@ GRANT = (
 )
 
 
+TRIAL = (
+    "<clinical_study><required_header><url> https://trials.example/show/NCT1 </url></required_header>"
+    "<id_info><nct_id>NCT1</nct_id></id_info><brief_title>Short title</brief_title>"
+    "<sponsors><lead_sponsor><agency>Lead Org</agency></lead_sponsor>"
+    "<collaborator><agency>First Helper</agency></collaborator><collaborator><agency>Second</agency></collaborator></sponsors>"
+    "<brief_summary><textblock>  Summary text. </textblock></brief_summary>"
+    '<enrollment type="Actual">40</enrollment><keyword>Heart Disease</keyword><keyword>AGING</keyword>'
+    "<overall_official><last_name>Dr. Kim Lee</last_name></overall_official><overall_official><last_name> </last_name></overall_official>"
+    "<lastchanged_date>March 5, 2024</lastchanged_date></clinical_study>"
+)
+
+
 def records(spark):
     rows = [
         (
@@ -102,6 +114,7 @@ def records(spark):
         ("dif", "d", "dif", DIF),
         ("jats", "j", "jats", JATS),
         ("grants", "g", "grant", GRANT),
+        ("trials", "t", "trial", TRIAL),
         ("other", "o", "json", "{}"),
     ]
     return spark.createDataFrame(rows, "source string, doc_id string, format string, doc string")
@@ -159,3 +172,12 @@ def test_normalize_other_xml_sources(spark):
     assert str(g.provider_updated_at) == "2023-07-04 00:00:00"
     assert g.subjects == ["vents", "microbes"]
     assert g.properties["fiscalYear"] == "2023"
+    t = out["t"]
+    # No official title: the brief title stands in.
+    assert t.outcome == "normalized" and t.title == "Short title"
+    assert t.description == "Summary text."
+    assert t.canonical_uri == "https://trials.example/show/NCT1"
+    assert [c.name for c in t.contributors] == ["Dr. Kim Lee"] and t.contributors[0].familyName == "Lee"
+    assert t.subjects == ["heart disease", "aging"]
+    assert str(t.provider_updated_at) == "2024-03-05 00:00:00"
+    assert (t.properties["leadSponsor"], t.properties["collaborator"], t.properties["enrollment"]) == ("Lead Org", "First Helper", "40")
