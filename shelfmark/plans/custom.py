@@ -6,24 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import contributors, dates, languages, names, uris
+from shelfmark.functions.contributors import is_organization
 from shelfmark.operators import mapping
 from shelfmark.operators.serving import with_record
 from shelfmark.plans.oai import KEY, _with_metadata
 from shelfmark.sources import pages
 from shelfmark.tables import read_table
 
-# Words that mark an author string as an organization (compared lower-case,
-# with ';' stripped), as the data-catalog harvester lists them.
-ORGANIZATION_WORDS = [
-    "organization", "fund", "canada", "agriculture", "commitee", "international", "council", "office", "of",
-    "observation", "institute", "lwbin", "cocorahs", "usgs", "nsidc",
-]
-
-
-def is_organization(name: Column) -> Column:
-    """True when any space-separated word, stripped of ';' and lower-cased, is an organization word."""
-    words = F.split(F.coalesce(name, F.lit("")), " ")
-    return F.exists(words, lambda w: F.lower(F.regexp_replace(w, r"^;+|;+$", "")).isin(ORGANIZATION_WORDS))
 
 
 def zip_contributors(spark: SparkSession, root: str) -> DataFrame:

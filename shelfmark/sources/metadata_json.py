@@ -1,4 +1,4 @@
-"""JSON records of repository, dataset, award, registration, course and survey APIs.
+"""JSON records of repository, dataset, award, registration, course, survey, data-hub and collection APIs.
 
 Each input row carries ``source``, ``doc_id``, ``kind`` and ``doc`` (one JSON
 record).  A record is parsed once with ``from_json`` against the schema of its
@@ -24,6 +24,14 @@ Kinds and what they carry:
   a terminology code, link built from the id.
 - ``survey``: title, abstract, last-modified date, link built from the id, DOI
   link as object URI, authors parsed from their display names.
+- ``datahub``: notes as description, a dataset link built from the name, the
+  source URL and DOI extras as object URIs, authors told apart from
+  organizations (an e-mail attaches only to a sole author with a sole e-mail,
+  otherwise each e-mail becomes a nameless agent), license, lower-cased tags,
+  and the creation date as free-to-read date when the record is open.
+- ``collection``: free-text authors split on ', ' or ' and ', the collection
+  and full-dataset links as object URIs, the DOI link and paper as descriptor
+  URIs (a property), the name as title.
 """
 
 from __future__ import annotations
@@ -32,9 +40,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dates, languages, names
+from shelfmark.functions.contributors import is_organization
 from shelfmark.functions.text import strip
 
-KINDS = ("repository", "dataset", "award", "registration", "course", "survey")
+KINDS = ("repository", "dataset", "award", "registration", "course", "survey", "datahub", "collection")
 
 SCHEMAS = {
     "repository": "article_id string, title string, description string, authors array<struct<author_name:string>>, "
@@ -48,6 +57,11 @@ SCHEMAS = {
     "course": "id string, title string, update_date string, language string, owner string",
     "survey": "id string, title string, docAbstract string, lastModifiedDate string, doi string, "
     "contributors struct<authors:array<struct<text:string>>>, publisher string, publicationYear string",
+    "datahub": "id string, name string, title string, notes string, metadata_modified string, metadata_created string, "
+    "url string, extras array<struct<key:string,value:string>>, author string, author_email string, "
+    "license_title string, license_url string, license_id string, tags array<struct<name:string>>, isopen boolean",
+    "collection": "id string, name string, description string, authors string, url string, full_dataset_url string, "
+    "DOI string, paper_url string, modify_date string, owner_name string",
 }
 
 CONTRIBUTOR = (
@@ -69,7 +83,13 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def _person(name: Column, same_as: Column | None = None, given: Column | None = None, family: Column | None = None) -> Column:
+def _person(
+    name: Column,
+    same_as: Column | None = None,
+    given: Column | None = None,
+    family: Column | None = None,
+    email: Column | None = None,
+) -> Column:
     parsed = names.parse_name(name)
     return F.struct(
         name.alias("name"),
@@ -78,11 +98,11 @@ def _person(name: Column, same_as: Column | None = None, given: Column | None =
         (family if family is not None else parsed["familyName"]).alias("familyName"),
         (same_as if same_as is not None else F.lit(None).cast("array<string>")).alias("sameAs"),
         F.lit(None).cast("array<struct<name:string>>").alias("affiliation"),
-        F.lit(None).cast("string").alias("email"),
+        (email if email is not None else F.lit(None).cast("string")).alias("email"),
     )
 
 
-def _organization(name: Column) -> Column:
+def _organization(name: Column, email: Column | None = None) -> Column:
     return F.struct(
         name.alias("name"),
         F.lit(None).cast("string").alias("givenName"),
@@ -90,7 +110,7 @@ def _organization(name: Column) -> Column:
         F.lit(None).cast("string").alias("familyName"),
         F.lit(None).cast("array<string>").alias("sameAs"),
         F.lit(None).cast("array<struct<name:string>>").alias("affiliation"),
-        F.lit(None).cast("string").alias("email"),
+        (email if email is not None else F.lit(None).cast("string")).alias("email"),
     )
 
 
@@ -227,6 +247,79 @@ def survey_mapping(x: Column, template: str) -> dict[str, Column]:
     )
 
 
+def _authors_and_organizations(authors: Column) -> Column:
+    """Author pieces of a data-hub author string: comma-separated, people's pieces split on ' and ' or 'et al.'."""
+    text = F.replace(F.replace(strip(F.coalesce(authors, F.lit(""))), F.lit('<span class="author-names">'), F.lit("")), F.lit("</span>"), F.lit(""))
+    pieces = F.split(text, ",")
+    return F.flatten(
+        F.transform(
+            pieces,
+            lambda a: F.when(is_organization(a), F.array(a))
+            .when(a.contains(" and ") | a.contains(" <em>et al.</em>"), F.split(F.replace(a, F.lit(" <em>et al.</em>"), F.lit("")), " and "))
+            .otherwise(F.array(a)),
+        )
+    )
+
+
+def datahub_contributors(authors: Column, emails: Column) -> Column:
+    """People and organizations of a data-hub record, with e-mails attached or listed as nameless agents."""
+    names_ = _authors_and_organizations(authors)
+    mails = F.split(F.coalesce(emails, F.lit("")), ",")
+    attach = (F.size(names_) == 1) & (F.size(mails) == 1) & (F.get(mails, 0) != "")
+
+    def one(a: Column, i: Column) -> Column:
+        mail = F.when(attach, F.get(mails, i))
+        return F.when(is_organization(a), _organization(a, email=mail)).otherwise(_person(a, email=mail))
+
+    agents = F.when(~attach & (F.get(mails, 0) != ""), F.transform(mails, lambda m: _organization(F.lit(""), email=m))).otherwise(
+        F.array().cast(f"array<{CONTRIBUTOR}>")
+    )
+    return F.concat(F.transform(names_, one), agents)
+
+
+def datahub_mapping(x: Column, template: str) -> dict[str, Column]:
+    dois = F.transform(F.filter(F.coalesce(x["extras"], F.array()), lambda e: e["key"].isin("DOI", "DOI:")), lambda e: e["value"])
+    url = x["url"]
+    licensed = x["license_url"].isNotNull() & (x["license_url"] != "")
+    return _fields(
+        title=F.coalesce(x["title"], F.lit("")),
+        description=x["notes"],
+        contributors=datahub_contributors(x["author"], x["author_email"]),
+        canonical_uri=_link(template, x["name"]),
+        object_uris=F.concat(F.when(url.isNotNull(), F.array(url)).otherwise(_empty()), dois),
+        provider_updated_at=dates.to_instant(x["metadata_modified"]),
+        subjects=F.transform(F.coalesce(x["tags"], F.array()), lambda t: F.lower(t["name"])),
+        properties=_props(
+            license=F.when(licensed, x["license_url"]),
+            licenseDescription=F.when(licensed, F.format_string("%s (%s)", x["license_title"], x["license_id"])),
+            freeToRead=F.when(F.coalesce(x["isopen"], F.lit(False)), F.date_format(dates.to_instant(x["metadata_created"]), "yyyy-MM-dd")),
+            id=x["id"],
+            name=x["name"],
+        ),
+    )
+
+
+def collection_mapping(x: Column) -> dict[str, Column]:
+    authors = F.filter(F.split(F.coalesce(x["authors"], F.lit("")), r",\s|\sand\s"), lambda a: a != "")
+    objects = F.filter(F.array(x["url"], x["full_dataset_url"]), lambda u: u.isNotNull())
+    descriptors = F.filter(
+        F.array(F.when(x["DOI"].isNotNull(), F.concat(F.lit("http://dx.doi.org/"), x["DOI"])), x["paper_url"]),
+        lambda u: u.isNotNull(),
+    )
+    return _fields(
+        title=x["name"],
+        description=x["description"],
+        contributors=F.transform(authors, lambda a: _person(a)),
+        canonical_uri=x["url"],
+        object_uris=objects,
+        provider_updated_at=dates.to_instant(x["modify_date"]),
+        properties=_props(
+            descriptorUris=F.when(F.size(descriptors) > 0, F.array_join(descriptors, " ")),
+            owner_name=x["owner_name"],
+        ),
+    )
+
+
 def normalize_json_records(
     records: DataFrame,
     owners: DataFrame | None = None,
@@ -235,12 +328,12 @@ def normalize_json_records(
     """Normalize JSON records of the six kinds, with an outcome and reason per record.
 
     ``owners`` (``owner_id``, ``name``) names course owners; ``templates``
-    holds '{id}' link templates for 'award', 'course' and 'survey' and the
-    base URL for 'registration' paths.  Records are rejected for an unknown
+    holds '{id}' link templates for 'award', 'course', 'survey' and 'datahub'
+    (filled with the dataset name) and the base URL for 'registration' paths.  Records are rejected for an unknown
     kind, a record that does not parse, a test registration, or a missing
     title, date or canonical URI.
     """
-    t = {"award": "{id}", "course": "{id}", "survey": "{id}", "registration": ""}
+    t = {"award": "{id}", "course": "{id}", "survey": "{id}", "registration": "", "datahub": "{id}"}
     t.update(templates or {})
     kind = F.col("kind")
     parsed = records.select(
@@ -264,6 +357,8 @@ def normalize_json_records(
         "registration": registration_mapping(F.col("x_registration"), t["registration"]),
         "course": course_mapping(F.col("x_course"), F.col("_owner_name"), t["course"]),
         "survey": survey_mapping(F.col("x_survey"), t["survey"]),
+        "datahub": datahub_mapping(F.col("x_datahub"), t["datahub"]),
+        "collection": collection_mapping(F.col("x_collection")),
     }
 
     def pick(field: str) -> Column:

@@ -1,4 +1,4 @@
-"""JSON records of the six API kinds on small hand-written records, odd ones included."""
+"""JSON records of the eight API kinds on small hand-written records, odd ones included."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def rec(kind, doc_id, body):
 def run(spark, rows, owners=None):
     df = spark.createDataFrame(rows, "source string, doc_id string, kind string, doc string")
     o = spark.createDataFrame(owners, "owner_id long, name string") if owners else None
-    templates = {"award": "http://a.example/{id}", "course": "http://c.example/{id}", "survey": "http://s.example/{id}", "registration": "http://r.example"}
+    templates = {"award": "http://a.example/{id}", "course": "http://c.example/{id}", "survey": "http://s.example/{id}", "registration": "http://r.example", "datahub": "http://hub.example/{id}"}
     return {r.doc_id: r for r in metadata_json.normalize_json_records(df, o, templates).collect()}
 
 
@@ -58,3 +58,33 @@ def test_six_kinds(spark):
     assert [(c.name, c.additionalName) for c in sv.contributors] == [("Gil H. Ito", "H.")]
     assert (out["broken"].outcome, out["broken"].reason) == ("rejected", "parse")
     assert (out["pod"].outcome, out["pod"].reason) == ("rejected", "kind")
+
+
+def test_datahub_authors_emails_and_collections(spark):
+    # Names and e-mail addresses below are made up for the test.
+    out = run(
+        spark,
+        [
+            rec("datahub", "sole", {"name": "set-1", "title": "Lake", "metadata_modified": "2024-01-02T03:04:05", "author": "Ann Lee", "author_email": "ann@x.example", "isopen": True, "metadata_created": "2023-12-31T00:00:00", "license_url": "http://l.example/by", "license_title": "By", "license_id": "by", "url": "http://src.example/1", "extras": [{"key": "DOI:", "value": "10.3/z"}, {"key": "other", "value": "x"}], "tags": [{"name": "Water"}]}),
+            rec("datahub", "many", {"name": "set-2", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Bo Kim and Cy Do <em>et al.</em>,Lake Observation Council", "author_email": "b@x.example,c@x.example"}),
+            rec("datahub", "noemail", {"name": "set-3", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Dee Fox", "author_email": ""}),
+            rec("collection", "col", {"name": "Maps", "authors": "Eve Gray, Fay Hill and Gus Ives", "url": "http://c.example/1", "DOI": "10.4/m", "paper_url": "http://p.example/1", "modify_date": "2024-06-01T00:00:00"}),
+        ],
+    )
+    sole = out["sole"]
+    assert [(c.name, c.email) for c in sole.contributors] == [("Ann Lee", "ann@x.example")]
+    assert sole.canonical_uri == "http://hub.example/set-1"
+    assert sole.object_uris == ["http://src.example/1", "10.3/z"]
+    assert sole.subjects == ["water"]
+    assert sole.properties["licenseDescription"] == "By (by)" and sole.properties["freeToRead"] == "2023-12-31"
+    many = out["many"]
+    # Several authors with several e-mails: no e-mail is attached; each becomes a nameless agent.
+    assert [(c.name, c.email) for c in many.contributors] == [
+        ("Bo Kim", None), ("Cy Do", None), ("Lake Observation Council", None), ("", "b@x.example"), ("", "c@x.example"),
+    ]
+    assert many.contributors[2].familyName is None
+    assert [(c.name, c.email) for c in out["noemail"].contributors] == [("Dee Fox", None)]
+    col = out["col"]
+    assert [c.name for c in col.contributors] == ["Eve Gray", "Fay Hill", "Gus Ives"]
+    assert col.object_uris == ["http://c.example/1"]
+    assert col.properties["descriptorUris"] == "http://dx.doi.org/10.4/m http://p.example/1"
