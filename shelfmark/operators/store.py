@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import history, normalize
 from shelfmark.operators.gates import is_deleted, passes_set_rule
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.sources import pages
 
 KEY = ["source", "doc_id"]
@@ -35,8 +36,8 @@ def distinct_deliveries(deliveries: DataFrame, keep_timestamps: bool = False) ->
 
 
 def registered_sources(providers: DataFrame) -> DataFrame:
-    """The registered source names (a registry of dozens of rows, broadcast)."""
-    return F.broadcast(providers.select(F.col("short_name").alias("source")).distinct())
+    """The registered source names (a registry of dozens of rows, broadcast behind a size check)."""
+    return bounded_broadcast(providers.select(F.col("short_name").alias("source")).distinct())
 
 
 def with_raw_errors(deliveries: DataFrame, providers: DataFrame) -> DataFrame:
@@ -139,8 +140,8 @@ def detect_changes(deliveries: DataFrame) -> DataFrame:
 
 
 def provider_settings(providers: DataFrame) -> DataFrame:
-    """Per-source gate settings (broadcast: one row per registered source)."""
-    return F.broadcast(
+    """Per-source gate settings (one row per registered source, broadcast behind a size check)."""
+    return bounded_broadcast(
         providers.select(F.col("short_name").alias("source"), "set_rule", "approved_sets", "use_doi", "property_list")
     )
 

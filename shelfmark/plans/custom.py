@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import contributors, dates, languages, names, uris
 from shelfmark.functions.contributors import is_organization
 from shelfmark.operators import mapping
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.operators.serving import with_record
 from shelfmark.plans.oai import KEY, _with_metadata
 from shelfmark.sources import pages
@@ -109,5 +110,5 @@ def custom_provider(spark: SparkSession, root: str) -> DataFrame:
     providers = read_table(spark, root, "providers").select(
         F.col("short_name").alias("provider"), F.col("url").alias("provider_url")
     )
-    r = _with_metadata(spark, root).join(F.broadcast(providers), "provider")
+    r = _with_metadata(spark, root).join(bounded_broadcast(providers), "provider")
     return mapping.apply_mapping(r, spec, keep=KEY)

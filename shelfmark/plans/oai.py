@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import dates, languages, markup, names, tags, uris
 from shelfmark.operators import gates, normalize, variants
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.sources import pages
 from shelfmark.tables import read_table
 
@@ -120,7 +121,7 @@ def rewrite_uris(spark: SparkSession, root: str) -> DataFrame:
     """Identifier URLs with known bad prefixes repaired, and a record link built from the header id."""
     r = _with_metadata(spark, root)
     providers = read_table(spark, root, "providers").select(F.col("short_name").alias("provider"), F.col("url").alias("provider_url"))
-    r = r.join(F.broadcast(providers), "provider")
+    r = r.join(bounded_broadcast(providers), "provider")
     found = F.filter(F.transform(F.col("dc_identifier"), uris.first_url), lambda u: u != "")
     return r.select(
         *KEY,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import contributors, dates, uris
 from shelfmark.functions.text import strip
 from shelfmark.operators import gates, normalize
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.sources import pages
 from shelfmark.tables import read_table
 
@@ -280,7 +281,7 @@ def read_feed(spark: SparkSession, root: str, as_of: str | None = None) -> DataF
     all_pages = xml_pages.select("page_id", "provider", "fetched_at", "status_code", body).withColumn(
         "kind", F.lit("xml")
     ).unionByName(json_pages.select("page_id", "provider", "fetched_at", "status_code", body).withColumn("kind", F.lit("json")))
-    settings = F.broadcast(
+    settings = bounded_broadcast(
         providers.select(
             F.col("short_name").alias("provider"), "file_format", "window_start_shift_days", "window_end_shift_days"
         )

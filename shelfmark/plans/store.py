@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import gates, store
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.operators.sinks import write_partitioned_json, write_table
 from shelfmark.tables import read_table, work_dir
 
@@ -213,7 +214,7 @@ def filter_harvest_window(spark: SparkSession, root: str, as_of: str | None = No
     if as_of is None:
         latest = latest_provider_date(deliveries)
         as_of = spark.range(1).select(F.date_format(F.date_add(F.lit(latest).cast("date"), 1), "yyyy-MM-dd")).first()[0]
-    settings = F.broadcast(
+    settings = bounded_broadcast(
         providers.select(F.col("short_name").alias("source"), "window_start_shift_days", "window_end_shift_days")
     )
     d = store.distinct_deliveries(deliveries).join(settings, "source")

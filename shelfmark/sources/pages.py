@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions.text import non_empty, strip
+from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.tables import spread
 
 # ---------------------------------------------------------------------------
@@ -24,8 +25,8 @@ from shelfmark.tables import spread
 def pages_of_format(pages: DataFrame, providers: DataFrame, formats: list[str]) -> DataFrame:
     """Status-200 pages whose provider has one of ``formats``, with the provider's settings.
 
-    ``providers`` is a registry of configured sources (dozens of rows), so the
-    join is planned as a broadcast hash join by size statistics.  Pages are
+    ``providers`` is a registry of configured sources (dozens of rows); it is
+    broadcast after a size check, and joined by shuffle if it ever grows past it.  Pages are
     spread over all cores first when the scan is under-split (``spread``).
     """
     settings = providers.filter(F.col("file_format").isin(formats)).select(
@@ -37,7 +38,7 @@ def pages_of_format(pages: DataFrame, providers: DataFrame, formats: list[str])
         "use_doi",
     )
     ok = spread(pages.filter(F.col("status_code") == 200), "page_id")
-    return ok.join(F.broadcast(settings), "provider")
+    return ok.join(bounded_broadcast(settings), "provider")
 
 
 # ---------------------------------------------------------------------------

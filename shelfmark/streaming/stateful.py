@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfmark.operators import serving
+from shelfmark.operators.joins import bounded_broadcast
 
 # Ship this module's functions with the query so workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -132,7 +133,7 @@ def delivery_ingest(deliveries: DataFrame, providers: DataFrame) -> tuple[DataFr
     Store changes hold 'state' rows (each new state of a key, numbered) and
     one 'document' row per key and micro-batch with the key's current state.
     """
-    known = F.broadcast(providers.select(F.col("short_name").alias("source")).distinct().withColumn("_known", F.lit(True)))
+    known = bounded_broadcast(providers.select(F.col("short_name").alias("source")).distinct().withColumn("_known", F.lit(True)))
     d = deliveries.join(known, "source", "left")
     valid = (
         F.col("doc").isNotNull()
