@@ -378,9 +378,10 @@ def split_json_pages(json_pages: DataFrame) -> DataFrame:
     """One raw row per element of ``message.items`` of each parseable page.
 
     ``doc`` is the element as JSON text, ``doc_id`` its DOI (or its numeric
-    ``id`` as text when there is no DOI) and ``w`` the parsed work.
+    ``id`` as text when there is no DOI) and ``w`` the parsed work.  Pages
+    are spread over all cores first when the scan is under-split.
     """
-    pages = parsed_json_pages(json_pages).filter("parses")
+    pages = parsed_json_pages(spread(json_pages, "page_id")).filter("parses")
     carried = [c for c in json_pages.columns if c != "body"]
     exploded = pages.select(
         *carried,
