@@ -3,7 +3,7 @@
 Each input row carries ``source``, ``doc_id``, ``kind`` and ``doc`` (one JSON
 record).  A record is parsed once with ``from_json`` against the schema of its
 kind (a ``when`` on ``kind``, so no other parser runs) and mapped to the same
-record fields as the XML families, in one projection.  Course owners are
+record fields as the XML families, one branch per kind.  Course owners are
 names looked up in an owners table by a join planned by Catalyst (the owners
 table grows with the data, so it is not forced into a broadcast).
 
@@ -320,62 +320,81 @@ def collection_mapping(x: Column) -> dict[str, Column]:
     )
 
 
+def _mapping(kind: str, x: Column, t: dict[str, str]) -> dict[str, Column]:
+    if kind == "repository":
+        return repository_mapping(x)
+    if kind == "dataset":
+        return dataset_mapping(x)
+    if kind == "award":
+        return award_mapping(x, t["award"])
+    if kind == "registration":
+        return registration_mapping(x, t["registration"])
+    if kind == "course":
+        return course_mapping(x, F.col("_owner_name"), t["course"])
+    if kind == "survey":
+        return survey_mapping(x, t["survey"])
+    if kind == "datahub":
+        return datahub_mapping(x, t["datahub"])
+    return collection_mapping(x)
+
+
 def normalize_json_records(
     records: DataFrame,
     owners: DataFrame | None = None,
     templates: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Normalize JSON records of the six kinds, with an outcome and reason per record.
+    """Normalize JSON records of the eight kinds, with an outcome and reason per record.
 
     ``owners`` (``owner_id``, ``name``) names course owners; ``templates``
     holds '{id}' link templates for 'award', 'course', 'survey' and 'datahub'
-    (filled with the dataset name) and the base URL for 'registration' paths.  Records are rejected for an unknown
-    kind, a record that does not parse, a test registration, or a missing
-    title, date or canonical URI.
+    (filled with the dataset name) and the base URL for 'registration' paths.
+    Records are rejected for an unknown kind, a record that does not parse, a
+    test registration, or a missing title, date or canonical URI.
+
+    Each kind is one branch (filter on the kind, parse, map) and the branches
+    are unioned: every branch carries only its own mapping, which keeps the
+    generated code of each stage small, and the kind filter reaches the scan
+    (or prunes whole branches when the input is itself a union by kind).
     """
     t = {"award": "{id}", "course": "{id}", "survey": "{id}", "registration": "", "datahub": "{id}"}
     t.update(templates or {})
     kind = F.col("kind")
-    parsed = records.select(
+    branches = []
+    for k in KINDS:
+        part = records.filter(kind == k).select(
+            "source",
+            "doc_id",
+            "kind",
+            F.from_json(F.col("doc"), SCHEMAS[k] + ", _corrupt_record string", {"mode": "PERMISSIVE"}).alias("x"),
+        )
+        if k == "course":
+            if owners is not None:
+                named = owners.select(F.col("owner_id").cast("string").alias("_owner"), F.col("name").alias("_owner_name"))
+                part = part.join(named, F.col("x.owner") == F.col("_owner"), "left").drop("_owner")
+            else:
+                part = part.withColumn("_owner_name", F.lit(None).cast("string"))
+        x = F.col("x")
+        m = _mapping(k, x, t)
+        bad = x.isNull() | x["_corrupt_record"].isNotNull()
+        test = F.lower(strip(x["title"])).isin("test", "test project") if k == "registration" else F.lit(False)
+        branches.append(
+            part.select("source", "doc_id", "kind", *[m[f].alias(f) for f in RECORD_FIELDS], bad.alias("_bad"), test.alias("_test"))
+        )
+    unknown = records.filter(kind.isNull() | ~kind.isin(*KINDS)).select(
         "source",
         "doc_id",
         "kind",
-        *[
-            F.when(kind == k, F.from_json(F.col("doc"), SCHEMAS[k] + ", _corrupt_record string", {"mode": "PERMISSIVE"})).alias(f"x_{k}")
-            for k in KINDS
-        ],
+        *[F.lit(None).alias(f) for f in RECORD_FIELDS],
+        F.lit(False).alias("_bad"),
+        F.lit(False).alias("_test"),
     )
-    if owners is not None:
-        named = owners.select(F.col("owner_id").cast("string").alias("_owner"), F.col("name").alias("_owner_name"))
-        parsed = parsed.join(named, F.col("x_course.owner") == F.col("_owner"), "left").drop("_owner")
-    else:
-        parsed = parsed.withColumn("_owner_name", F.lit(None).cast("string"))
-    maps = {
-        "repository": repository_mapping(F.col("x_repository")),
-        "dataset": dataset_mapping(F.col("x_dataset")),
-        "award": award_mapping(F.col("x_award"), t["award"]),
-        "registration": registration_mapping(F.col("x_registration"), t["registration"]),
-        "course": course_mapping(F.col("x_course"), F.col("_owner_name"), t["course"]),
-        "survey": survey_mapping(F.col("x_survey"), t["survey"]),
-        "datahub": datahub_mapping(F.col("x_datahub"), t["datahub"]),
-        "collection": collection_mapping(F.col("x_collection")),
-    }
-
-    def pick(field: str) -> Column:
-        out = F.lit(None)
-        for k in reversed(KINDS):
-            out = F.when(kind == k, maps[k][field]).otherwise(out)
-        return out.alias(field)
-
-    not_parsed = F.lit(True)
-    for k in reversed(KINDS):
-        x = F.col(f"x_{k}")
-        not_parsed = F.when(kind == k, x.isNull() | x["_corrupt_record"].isNotNull()).otherwise(not_parsed)
-    test_title = (kind == "registration") & F.lower(strip(F.col("x_registration.title"))).isin("test", "test project")
-    mapped = parsed.select("source", "doc_id", "kind", *[pick(f) for f in RECORD_FIELDS], not_parsed.alias("_bad"), test_title.alias("_test"))
+    mapped = branches[0]
+    for b in branches[1:]:
+        mapped = mapped.unionByName(b)
+    mapped = mapped.union(unknown.select(*[F.col(c).cast(mapped.schema[c].dataType) for c in mapped.columns]))
     title = F.col("title")
     reason = (
-        F.when(~kind.isin(*KINDS), F.lit("kind"))
+        F.when(kind.isNull() | ~kind.isin(*KINDS), F.lit("kind"))
         .when(F.col("_bad"), F.lit("parse"))
         .when(F.col("_test"), F.lit("test"))
         .when(title.isNull() | (strip(title) == ""), F.lit("title"))
