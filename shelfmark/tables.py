@@ -54,3 +54,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         # The warehouse directory is the session's other shared location.
         base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_shelfmark_work")
     return os.path.join(base.rstrip("/"), f"shelfmark-{purpose}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Steps that follow start from the stored rows: a lost executor costs no
+    earlier work, and branches that reuse the rows do not compute them twice.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
