@@ -72,8 +72,9 @@ def with_next(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     stretches = max(1, documents.count() // ROWS_PER_STRETCH)
-    quantiles = documents.approxQuantile("doc_id", [i / stretches for i in range(1, stretches)], 0.2 / stretches)
-    splits = [-float("inf"), *sorted(set(quantiles)), float("inf")]
+    shares = [i / stretches for i in range(1, stretches)]
+    quantiles = documents.approxQuantile("doc_id", shares, 0.2 / stretches) if shares else []
+    splits = [-float("inf"), *(sorted(set(quantiles)) or [0.0]), float("inf")]
     number = F.col("doc_id").cast("double").alias("_number")
     cut = Bucketizer(splits=splits, inputCol="_number", outputCol="_stretch")
 

@@ -30,7 +30,7 @@ END_ID = 1
 CACHED_WORDS = 400_000
 
 #: A word and the punctuation after it are always separate tokens, so they can be encoded apart.
-LETTERS_THEN_SYMBOLS = re.compile(r"([A-Za-z]+)([^\w\s'<|>]+)", re.A)
+LETTERS_THEN_SYMBOLS = re.compile(r"([A-Za-z]+)([!-&(-/:;=?@\[-^`{}~]+)")
 
 
 class WordEncoder:
@@ -125,10 +125,8 @@ def pack_lengths(histogram: dict[int, int], length: int = SEQUENCE_LENGTH) -> li
         while left:
             filled = min((f for f, found in packs.items() if found and f + size <= length), default=None)
             if filled is None:
-                fit = 1  # a new pack holds one piece; more of this length may join it next
                 packs[size].append([left, (size,)])
-                left = 0
-                continue
+                break
             count, pattern = packs[filled].pop()
             fit = min(count, left)
             if count > fit:
