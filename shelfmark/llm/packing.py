@@ -27,10 +27,10 @@ SEQUENCE_LENGTH = 2048
 #: Id that ends each document.
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 #: A word and the punctuation after it are always separate tokens, so they can be encoded apart.
-LETTERS_THEN_SYMBOLS = re.compile(r"([A-Za-z]+)([!-&(-/:;=?@\[-^`{}~]+)")
+LETTERS_THEN_SYMBOLS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-^`{}~]*)")
 
 
 class WordEncoder:
@@ -41,9 +41,12 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The model reads bytes, written as characters of its own.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.accented = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -60,15 +63,15 @@ class WordEncoder:
         plain, rest = [], []
         for word in words:
             parts = LETTERS_THEN_SYMBOLS.fullmatch(word)
-            if parts or (word.isascii() and word.isalpha()):
-                plain.append((word, parts.groups() if parts else (word, "")))
+            if parts:
+                plain.append((word, parts.groups()))
             else:
                 rest.append(word)
-        tails = [s for s in {tail for _, (_, tail) in plain} if s not in self.known]
+        tails = [s for s in {tail for _, (_, tail) in plain} if s and s not in self.known]
         for word, ids in zip(rest + tails, self._ids(rest + tails)):
             self.known[word] = ids
         for word, (letters, tail) in plain:
-            ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
+            ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower().translate(self.accented))]
             self.known[word] = np.array(ids, dtype="<u4").tobytes() + (self.known[tail] if tail else b"")
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
