@@ -18,6 +18,7 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
+FAILED = f"n_words < {MIN_WORDS} or n_repeat_words > {MAX_REPEATED} * n_words"
 #: Labelled documents that the trees are fitted on, at most.
 MAX_LABELLED = 20_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -113,19 +114,30 @@ def apply_rules(documents: DataFrame, trees: Trees) -> DataFrame:
     1) and ``kept``.  A null or empty text has no words, so it fails.
     """
 
+
     @F.pandas_udf("double")
     def score(statistics: pd.DataFrame) -> pd.Series:
         return pd.Series(trees.probability(features(statistics)))
 
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
         documents.select("doc_id", document_statistics("text").alias("s"))
         .select("doc_id", "s.*", score("s").alias("score"))
-        .withColumn("base_failed", failed)
+        .withColumn("base_failed", F.expr(FAILED))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= 0.5))
     )
 
 
+def good_documents(documents: DataFrame, trees: Trees) -> DataFrame:
+    """The rows of ``documents`` whose texts pass, with the columns that they had."""
+
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        rows = pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS))
+        return pd.Series(~rows.eval(FAILED) & (trees.probability(features(rows)) >= 0.5), dtype=bool)
+
+    return documents.where(passes("text"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ``documents`` pass the quality rules, with the counts behind the fixed limits."""
     documents = read_table(spark, tables_dir, "documents")
