@@ -180,7 +180,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, similarity: float
     texts = documents.withColumnRenamed("doc_id", "id").join(listed, "id", "left_semi")
     sets = saved(firsts.join(texts, "id").dropDuplicates(["id"]), "listed-documents")
     sets = saved(with_alone(sets, width), "listed-documents")
-    lists = saved(lists.join(sets.select("id", "n_shingles", "alone"), "id"), "shared-numbers")
+    numbers = lists.groupBy("id").agg(F.collect_list("number").alias("numbers"))  # part of a sketch each
+    lists = sets.select("id", "n_shingles", "alone").join(numbers, "id")
+    lists = saved(lists.withColumn("number", F.explode("numbers")), "shared-numbers")
 
     links = saved(lists.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), "links")
     groups = links.toDF("id", "group")
@@ -201,8 +203,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, similarity: float
     placed = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     others = placed.toDF(*[f"{c}_b" for c in placed.columns])
     different = (F.col("number") == F.col("number_b")) & (F.col("id") < F.col("id_b")) & (F.col("group") != F.col("group_b"))
-    apart = placed.join(others, different & can_be_similar("", "_b", similarity))
-    apart = apart.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+    first_in_common = F.col("number") == F.array_min(F.array_intersect("numbers", "numbers_b"))
+    apart = placed.join(others, different & can_be_similar("", "_b", similarity) & first_in_common)
+    apart = apart.select(F.col("id").alias("a"), F.col("id_b").alias("b"))
     last = saved(confirmed(apart, sets, width, similarity, best_only=False), "links")
     if not last.isEmpty():
         groups = components(links.union(last)).toDF("id", "group")
