@@ -118,12 +118,12 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
                 if len(starts):
                     whole = hashes.at(starts, starts + strings + length - 1)
                     yield pd.DataFrame(
-                        {"doc_id": doc_id, "start": starts, "strings": strings, "trigger": triggers.view(np.int64), "phrase": whole.view(np.int64)}
+                        {"doc_id": doc_id, "start": starts, "strings": strings, "trigger": (triggers >> np.uint64(32)).astype(np.uint32).view(np.int32), "phrase": whole.view(np.int64)}
                     )
 
     parsed = saved(
         documents.select("doc_id", "text").mapInPandas(
-            joined(phrases), f"doc_id {kind}, start int, strings int, trigger long, phrase long"
+            joined(phrases), f"doc_id {kind}, start int, strings int, trigger int, phrase long"
         ),
         "phrases",
     )
@@ -134,7 +134,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     whole = parsed.join(dictionary.where("places > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
     whole = whole.select("doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("end"))
 
-    shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1")
+    # Phrases with more than one place repeat as they are; they matter here only beside others.
+    shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases"), F.min("places").alias("fewest"))
+    shared = shared.where("phrases > 1 and fewest = 1")
     unclear = dictionary.join(shared, "trigger", "left_semi").select("first.*", "places")
     # A document's own phrases are no more than its bytes, so its list stays within bounds.
     unclear = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "places")).alias("phrases"))
