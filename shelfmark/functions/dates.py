@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import strip
 
 # ISO dates and date-times: date, optional time with optional fraction, optional zone.
-_ISO = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](\d{2}:\d{2}(?::\d{2})?)(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+_ISO = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](\d{2}:\d{2}(?::\d{2})?)(\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?$"
+# Other spellings of a day, in Spark's date patterns, each with the texts it is tried on.
+_SPELLINGS = {
+    r"^\d{8}$": "yyyyMMdd",
+    r"^\d{4}/\d{1,2}/\d{1,2}$": "yyyy/M/d",
+    r"^\d{1,2} [A-Za-z]{3} \d{4}$": "d MMM yyyy",
+    r"^\d{1,2} [A-Za-z]{4,} \d{4}$": "d MMMM yyyy",
+    r"^[A-Za-z]{3} \d{1,2}, \d{4}$": "MMM d, yyyy",
+    r"^[A-Za-z]{4,} \d{1,2}, \d{4}$": "MMMM d, yyyy",
+}
 
 
 def to_instant(text: Column) -> Column:
-    """The instant a date or date-time text denotes; NULL when it is not ISO 8601.
+    """The instant a date or date-time text denotes; NULL when it is neither ISO 8601 nor a day in words or figures.
 
     A missing zone is UTC (the session zone is UTC), a date alone is midnight,
     and a year or year-month takes the first month or day.
@@ -21,15 +30,19 @@ def to_instant(text: Column) -> Column:
     padded = F.when(F.length(s) == 4, F.concat(s, F.lit("-01-01"))).when(
         F.length(s) == 7, F.concat(s, F.lit("-01"))
     ).otherwise(s)
-    return F.when(s.rlike(_ISO), padded.try_cast("timestamp"))
+    found = F.when(s.rlike(_ISO) & ~s.rlike(r"^\d{8}$"), padded.try_cast("timestamp"))
+    for spelling, pattern in _SPELLINGS.items():
+        found = found.when(s.rlike(spelling), F.try_to_timestamp(s, F.lit(pattern)))
+    return found
 
 
 def zone_offset(text: Column) -> Column:
     """The zone of an ISO text as '+HH:MM'; '+00:00' when absent or 'Z'."""
-    z = F.regexp_extract(strip(text), r"(Z|[+-]\d{2}:?\d{2})$", 1)
+    z = F.regexp_extract(strip(text), r"\d(Z|[+-]\d{2}(?::?\d{2})?)$", 1)
     has_time = strip(text).rlike(r"[T ]\d{2}:\d{2}")
     z = F.when(has_time, z).otherwise(F.lit(""))
     z = F.when((z == "") | (z == "Z"), F.lit("+00:00")).otherwise(z)
+    z = F.when(F.length(z) == 3, F.concat(z, F.lit(":00"))).otherwise(z)
     return F.when(F.length(z) == 5, F.concat(F.substring(z, 1, 3), F.lit(":"), F.substring(z, 4, 2))).otherwise(z)
 
 

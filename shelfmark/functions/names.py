@@ -26,6 +26,7 @@ SUFFIXES = ["jr", "sr", "ii", "iii", "iv", "v", "phd", "md", "esq", "dds", "dvm"
 # Particles that begin a family name when written in lower case.
 PARTICLES = ["van", "von", "der", "den", "de", "del", "della", "da", "di", "du", "dos", "das", "la", "le", "ten", "ter", "bin", "ibn", "al", "el", "st"]
 
+
 def let(value: Column, fn: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``fn`` (a one-element ``transform``)."""
     return F.get(F.transform(F.array(value), fn), 0)
@@ -51,6 +52,21 @@ def _parts(given: Column, middle: Column, family: Column, ok: Column) -> Column:
     )
 
 
+def _core_tokens(s: Column) -> Column:
+    """The words of a name without titles in front and suffixes behind, as long as two words remain."""
+
+    def cut(toks: Column) -> Column:
+        def without_titles(rest: Column) -> Column:
+            last = F.element_at(rest, -1)
+            return F.when((F.size(rest) > 2) & _is_suffix(last), F.slice(rest, F.lit(1), F.size(rest) - 1)).otherwise(rest)
+
+        titles = F.array_position(F.transform(toks, lambda t: ~_is_title(t)), True)
+        titles = F.least(F.greatest(titles - 1, F.lit(0)), F.greatest(F.size(toks) - 2, F.lit(0)))
+        return let(F.slice(toks, titles + 1, F.size(toks)), without_titles)
+
+    return let(_tokens(s), cut)
+
+
 def _space_form(s: Column) -> Column:
     def split(toks: Column) -> Column:
         def with_size(n: Column) -> Column:
@@ -63,19 +79,20 @@ def _space_form(s: Column) -> Column:
 
         return let(F.size(toks), with_size)
 
-    return let(F.filter(_tokens(s), lambda t: ~_is_title(t) & ~_is_suffix(t)), split)
+    return let(_core_tokens(s), split)
 
 
 def _comma_form(s: Column) -> Column:
     def split(parts: Column) -> Column:
         last_is_suffix = F.forall(_tokens(F.element_at(parts, -1)), _is_suffix)
-        core = F.when((F.size(parts) >= 2) & last_is_suffix, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+        # "Smith, V" has an initial where "Smith, John, V" has a suffix.
+        core = F.when((F.size(parts) >= 3) & last_is_suffix, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
 
         def two(core: Column) -> Column:
             family = F.filter(_tokens(F.get(core, 0)), lambda t: ~_is_title(t))
-            given = F.filter(_tokens(F.get(core, 1)), lambda t: ~_is_title(t) & ~_is_suffix(t))
+            given = _tokens(F.get(core, 1))
             ok = (F.size(core) == 2) & (F.size(family) >= 1) & (F.size(given) >= 1)
-            both = _parts(F.get(given, 0), F.array_join(F.slice(given, 2, 1_000_000), " "), F.array_join(family, " "), ok)
+            both = _parts(F.get(given, 0), F.array_join(F.slice(given, F.lit(2), F.size(given)), " "), F.array_join(family, " "), ok)
             return F.when(F.size(core) == 1, _space_form(F.get(core, 0))).otherwise(both)
 
         return let(core, two)

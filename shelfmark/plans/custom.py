@@ -15,18 +15,18 @@ from shelfmark.sources import pages
 from shelfmark.tables import read_table
 
 
-
 def zip_contributors(spark: SparkSession, root: str) -> DataFrame:
     """Contributors from the parallel given-name and family-name lists of citation works.
 
     The works list given names (absent for some authors) and family names
-    separately; the lists are paired position by position and cut to the
-    shorter one.
+    separately; names are paired by their position among the work's authors,
+    and an author who lacks either name is left out.
     """
     works = pages.split_json_pages(read_table(spark, root, "json_pages"))
     authors = F.coalesce(F.col("w.author"), F.array())
-    given = F.filter(F.transform(authors, lambda a: a["given"]), lambda g: g.isNotNull())
-    family = F.filter(F.transform(authors, lambda a: a["family"]), lambda f: f.isNotNull())
+    authors = F.filter(authors, lambda a: a["given"].isNotNull() & a["family"].isNotNull())
+    given = F.transform(authors, lambda a: a["given"])
+    family = F.transform(authors, lambda a: a["family"])
     z = works.select(*KEY, F.posexplode(contributors.zip_names(given, family)).alias("i", "c"))
     return z.select(
         *KEY,

@@ -212,7 +212,7 @@ def normalize_publisher_feed(spark: SparkSession, root: str) -> DataFrame:
     target = gates.publisher_target(F.col("w.publisher"))
     urls = F.filter(F.array(F.col("w.URL")), lambda u: u.isNotNull())
     doi_links = F.filter(urls, lambda u: u.contains("dx.doi.org"))
-    canonical = F.when(target == "biomedcentral", F.coalesce(F.element_at(doi_links, -1), F.get(urls, 0))).otherwise(
+    canonical = F.when(target == "biomedcentral", F.try_element_at(doi_links, F.lit(-1))).otherwise(
         F.get(urls, 0)
     )
     return w.select(*KEY, target.alias("target"), canonical.alias("canonical_uri"))

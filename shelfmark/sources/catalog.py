@@ -36,7 +36,7 @@ def catalog_rows(pages: DataFrame) -> DataFrame:
         (F.col("i") + 1).cast("int").alias("row_no"),
         label.alias("label"),
         F.when(F.lower(label) == "all", F.lit(None).cast("date")).otherwise(calendar.week_label_date(label)).alias("week_date"),
-        F.get(text, 2).cast("int").alias("fiscal_year"),
+        F.get(text, 2).try_cast("int").alias("fiscal_year"),
         F.nullif(F.regexp_extract(F.get(cells, 3), _HREF, 1), F.lit("")).alias("href"),
     )
 

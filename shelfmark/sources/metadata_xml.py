@@ -424,7 +424,7 @@ def jats_mapping(x: Column, doc: Column, link_template: Column) -> dict[str, Col
         F.filter(F.coalesce(meta["pub-date"], F.array()), lambda d: F.coalesce(d["_publication-format"], d["_pub-type"]).isin("electronic", "epub")),
         0,
     )
-    day = F.make_date(electronic["year"].cast("int"), electronic["month"].cast("int"), electronic["day"].cast("int"))
+    day = F.concat_ws("-", electronic["year"], electronic["month"], electronic["day"]).try_cast("date")
     subjects = F.flatten(
         F.transform(
             F.coalesce(meta["article-categories"]["subj-group"], F.array()),
