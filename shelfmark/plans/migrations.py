@@ -32,13 +32,12 @@ def renormalize_store(
 
     ``change`` compares the new normalized form with the stored one: 'new',
     'changed', 'unchanged', or 'kept' when the doc is now skipped or rejected
-    (the old normalized form stays).  With ``dry_run`` false the re-normalized
-    documents and the superseded normalized states are written under ``out``.
+    (the old normalized form stays).  With ``dry_run`` false the whole document
+    table, other sources included, and the superseded states are written under ``out``.
     """
     applied, _, providers = _store(spark, root)
-    if sources:
-        applied = applied.filter(F.col("source").isin(sources))
-    stored = store.normalized_documents(applied, providers)
+    everything = store.normalized_documents(applied, providers)
+    stored = everything.filter(F.col("source").isin(sources)) if sources else everything
     fresh = store.normalize_raw(stored.select(*KEY, "doc", "filetype", "provider_updated_at"), providers)
     j = fresh.join(stored.select(*KEY, F.col("norm_hash").alias("old_hash"), F.col("title").alias("old_title")), KEY)
     ok = F.col("outcome") == "normalized"
@@ -48,17 +47,19 @@ def renormalize_store(
         .when(F.col("old_hash") == F.col("norm_hash"), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    result = j.select(*KEY, "outcome", F.col("norm_title").alias("title"), change.alias("change"), "doc", "old_title")
+    renewed = {"title": "norm_title", "norm_hash": "norm_hash", "canonical_uri": "norm_uri", "norm_date": "norm_date"}
+    result = j.select(*KEY, "outcome", change.alias("change"), *[F.col(new).alias(f"new_{old}") for old, new in renewed.items()])
     if not dry_run:
         out = out or work_dir(spark, "renormalize")
-        written = write_table(result, f"{out}/changes", spark)
-        write_table(written.filter(F.col("change") == "changed").select(*KEY, "old_title"), f"{out}/versions", spark)
-        write_table(
-            written.select(*KEY, "doc", F.when(F.col("change") == "kept", F.col("old_title")).otherwise(F.col("title")).alias("title")),
-            f"{out}/documents",
-            spark,
-        )
-        result = written
+        result = write_table(result, f"{out}/changes", spark)
+        replaced = result.filter(F.col("change").isin("new", "changed")).drop("outcome")
+        write_table(everything.join(replaced.filter("change = 'changed'").select(*KEY), KEY, "left_semi"), f"{out}/versions", spark)
+        is_new = F.col("change").isNotNull()
+        values = {old: F.when(is_new, F.col(f"new_{old}")).otherwise(F.col(old)) for old in renewed}
+        values["has_normalized"] = F.col("has_normalized") | is_new
+        documents = everything.join(replaced, KEY, "left").withColumns(values).select(everything.columns)
+        write_table(documents, f"{out}/documents", spark)
+    result = result.withColumnRenamed("new_title", "title")
     return result.select(*KEY, "outcome", "title", "change")
 
 
@@ -121,7 +122,7 @@ def delete_source(
     serving tables without those sources are written under ``out``.  Without
     a list, the largest source is the one deleted.
     """
-    _, states, _ = _store(spark, root)
+    applied, states, providers = _store(spark, root)
     docs = store.documents(states)
     sources = sources or [largest_source(docs)]
     doomed = docs.filter(F.col("source").isin(sources)).select(*KEY, "n_versions")
@@ -130,7 +131,8 @@ def delete_source(
         keep = ~F.col("source").isin(sources)
         write_table(docs.filter(keep), f"{out}/documents", spark)
         write_table(store.superseded_versions(states).filter(keep), f"{out}/versions", spark)
-        serving = docs.filter(keep).select(*KEY)
+        serving = store.normalized_documents(applied.filter(keep), providers).filter("has_normalized")
+        serving = serving.select(*KEY, "title", "canonical_uri", "norm_date", "provider_updated_at")
         write_table(serving, f"{out}/serving", spark)
         write_table(serving, f"{out}/serving_legacy", spark)
     return doomed
