@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 DOI_PREFIX = "http://dx.doi.org/"
 
-# A URL: scheme, then anything up to a dot, then characters that are neither
-# white space nor brackets or braces.
-URL_PATTERN = r"(?U)(https?://\S*\.[^\s\[\]<>}{^]*)"
-# A DOI written as 'doi:10.' and the rest of the word.
-DOI_PATTERN = r"(?U)(doi:10\.\S*)"
+#: A web address ends before white space and the characters that no address may hold.
+URL_PATTERN = r"""(?U)(https?://[^\s<>"{}|\\^`\[\]]+)"""
+#: A DOI after its label.
+DOI_PATTERN = r"(?U)doi:(10\.\S+)"
 
 
 def first_url(item: Column) -> Column:
@@ -19,12 +18,6 @@ def first_url(item: Column) -> Column:
     return F.regexp_extract(item, URL_PATTERN, 1)
 
 
-def doi_as_url(doi: Column) -> Column:
-    """'doi:' and 'DOI:' removed, stripped, and prefixed with the DOI resolver."""
-    plain = F.regexp_replace(F.regexp_replace(doi, "doi:|DOI:", ""), r"(?U)^\s+|\s+$", "")
-    return F.concat(F.lit(DOI_PREFIX), plain)
-
-
 def doi_links(items: Column) -> Column:
     """List mode DOI extraction: every item containing 'doi' becomes a resolver link.
 
@@ -41,9 +34,8 @@ def doi_links(items: Column) -> Column:
 
 
 def doi_from_text(text: Column) -> Column:
-    """Text mode: the first 'doi:10.' match as a resolver link, else NULL."""
-    m = F.regexp_extract(text, DOI_PATTERN, 1)
-    return F.when(m != "", doi_as_url(m))
+    """The first labelled DOI of a text as a resolver link, else NULL."""
+    return F.concat(F.lit(DOI_PREFIX), F.nullif(F.regexp_extract(text, DOI_PATTERN, 1), F.lit("")))
 
 
 def classify_uris(items: Column, use_doi: Column) -> Column:

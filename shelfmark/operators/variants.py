@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.functions import dates, languages, names, uris
-from shelfmark.functions.text import strip
+from shelfmark.functions import agents, dates, languages, names, uris
 from shelfmark.operators.gates import is_deleted, passes_all_sets, passes_set_rule
 from shelfmark.operators.joins import bounded_broadcast
 
@@ -41,7 +40,7 @@ OVERRIDE_KINDS = {
     "second_description": "the second description, else the first",
     "all_sets": "records pass only when every set is approved",
     "unmapped_languages": "languages kept as given, not coded",
-    "people_and_organizations": "names with ', ' are people (life dates removed), the rest organizations; one empty name when there is none",
+    "people_and_organizations": "organizations keep their whole names, people lose the years of their lives",
 }
 
 OVERRIDE_SCHEMA = T.StructType(
@@ -54,9 +53,6 @@ OVERRIDE_SCHEMA = T.StructType(
     ]
 )
 
-# Life dates after a person's name, as in 'Smith, John, 1850-1921' or '1850-'.
-LIFE_DATES = r"\d+-(\d+)?"
-
 
 def _kind(name: str) -> Column:
     return F.col("kind") == F.lit(name)
@@ -126,43 +122,12 @@ def override_description() -> Column:
     )
 
 
-def people_and_organizations(all_names: Column) -> Column:
-    """People (names with ', ', life dates removed) parsed first, then organizations by name alone."""
-    people = F.transform(
-        F.filter(all_names, lambda n: n.contains(", ")),
-        lambda n: strip(F.regexp_replace(n, LIFE_DATES, "")),
-    )
-    orgs = F.transform(
-        F.filter(all_names, lambda n: ~n.contains(", ")),
-        lambda n: strip(F.replace(n, F.lit("\\t"), F.lit(""))),
-    )
-    as_org = F.transform(
-        orgs,
-        lambda n: F.struct(
-            n.alias("name"),
-            F.lit(None).cast("string").alias("givenName"),
-            F.lit(None).cast("string").alias("additionalName"),
-            F.lit(None).cast("string").alias("familyName"),
-        ),
-    )
-    both = F.concat(names.parse_names(people), as_org)
-    empty = F.array(
-        F.struct(
-            F.lit("").alias("name"),
-            F.lit(None).cast("string").alias("givenName"),
-            F.lit(None).cast("string").alias("additionalName"),
-            F.lit(None).cast("string").alias("familyName"),
-        )
-    )
-    return F.when(F.size(both) > 0, both).otherwise(empty)
-
-
 def override_contributors() -> Column:
     all_names = F.concat(
         F.coalesce(F.col("dc_creator"), F.array().cast("array<string>")),
         F.coalesce(F.col("dc_contributor"), F.array().cast("array<string>")),
     )
-    return F.when(_kind("people_and_organizations"), people_and_organizations(all_names)).otherwise(
+    return F.when(_kind("people_and_organizations"), F.transform(all_names, agents.agent)).otherwise(
         names.parse_names(all_names)
     )
 

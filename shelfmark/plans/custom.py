@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import contributors, dates, languages, names, uris
-from shelfmark.functions.contributors import is_organization
+from shelfmark.functions.agents import is_organization
 from shelfmark.operators import mapping
 from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.operators.serving import with_record
@@ -38,7 +38,7 @@ def zip_contributors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_agents(spark: SparkSession, root: str) -> DataFrame:
-    """Pushed contributor names classified as person or organization by keywords.
+    """Pushed contributor names told apart as people or organizations.
 
     People get parsed name parts; organizations keep only their name.
     """
@@ -90,7 +90,7 @@ def base_oai_mapping() -> dict:
                 "dc_identifier", "use_doi", fn=lambda i, u: uris.classify_uris(i, u)["objectUris"]
             ),
         },
-        "shareProperties": {"source": "source", "docID": "doc_id", "filetype": mapping.constant("xml")},
+        "sourceProperties": {"source": "source", "docID": "doc_id", "filetype": mapping.constant("xml")},
     }
 
 

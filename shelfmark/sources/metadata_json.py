@@ -39,8 +39,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions import dates, languages, names
-from shelfmark.functions.contributors import is_organization
+from shelfmark.functions import agents, dates, languages, names
 from shelfmark.functions.text import strip
 
 KINDS = ("repository", "dataset", "award", "registration", "course", "survey", "datahub", "collection")
@@ -247,44 +246,26 @@ def survey_mapping(x: Column, template: str) -> dict[str, Column]:
     )
 
 
-def _authors_and_organizations(authors: Column) -> Column:
-    """Author pieces of a data-hub author string: comma-separated, people's pieces split on ' and ' or 'et al.'."""
-    text = F.replace(F.replace(strip(F.coalesce(authors, F.lit(""))), F.lit('<span class="author-names">'), F.lit("")), F.lit("</span>"), F.lit(""))
-    pieces = F.split(text, ",")
-    return F.flatten(
-        F.transform(
-            pieces,
-            lambda a: F.when(is_organization(a), F.array(a))
-            .when(a.contains(" and ") | a.contains(" <em>et al.</em>"), F.split(F.replace(a, F.lit(" <em>et al.</em>"), F.lit("")), " and "))
-            .otherwise(F.array(a)),
-        )
-    )
-
+def with_emails(listed: Column, emails: Column) -> Column:
+    """Agents of an author field, each with its e-mail address if there are as many as agents."""
+    paired = F.size(listed) == F.size(emails)
 
-def datahub_contributors(authors: Column, emails: Column) -> Column:
-    """People and organizations of a data-hub record, with e-mails attached or listed as nameless agents."""
-    names_ = _authors_and_organizations(authors)
-    mails = F.split(F.coalesce(emails, F.lit("")), ",")
-    attach = (F.size(names_) == 1) & (F.size(mails) == 1) & (F.get(mails, 0) != "")
+    def one(name: Column, i: Column) -> Column:
+        email = F.when(paired, F.get(emails, i))
+        return F.when(agents.is_organization(name), _organization(name, email)).otherwise(_person(name, email=email))
 
-    def one(a: Column, i: Column) -> Column:
-        mail = F.when(attach, F.get(mails, i))
-        return F.when(is_organization(a), _organization(a, email=mail)).otherwise(_person(a, email=mail))
-
-    agents = F.when(~attach & (F.get(mails, 0) != ""), F.transform(mails, lambda m: _organization(F.lit(""), email=m))).otherwise(
-        F.array().cast(f"array<{CONTRIBUTOR}>")
-    )
-    return F.concat(F.transform(names_, one), agents)
+    return F.transform(listed, one)
 
 
 def datahub_mapping(x: Column, template: str) -> dict[str, Column]:
     dois = F.transform(F.filter(F.coalesce(x["extras"], F.array()), lambda e: e["key"].isin("DOI", "DOI:")), lambda e: e["value"])
     url = x["url"]
+    emails = F.filter(F.split(F.coalesce(x["author_email"], F.lit("")), r"[\s,;]+"), lambda e: e != "")
     licensed = x["license_url"].isNotNull() & (x["license_url"] != "")
     return _fields(
         title=F.coalesce(x["title"], F.lit("")),
         description=x["notes"],
-        contributors=datahub_contributors(x["author"], x["author_email"]),
+        contributors=with_emails(agents.listed_names(x["author"]), emails),
         canonical_uri=_link(template, x["name"]),
         object_uris=F.concat(F.when(url.isNotNull(), F.array(url)).otherwise(_empty()), dois),
         provider_updated_at=dates.to_instant(x["metadata_modified"]),
@@ -295,12 +276,12 @@ def datahub_mapping(x: Column, template: str) -> dict[str, Column]:
             freeToRead=F.when(F.coalesce(x["isopen"], F.lit(False)), F.date_format(dates.to_instant(x["metadata_created"]), "yyyy-MM-dd")),
             id=x["id"],
             name=x["name"],
+            contactEmails=F.nullif(F.array_join(emails, " "), F.lit("")),
         ),
     )
 
 
 def collection_mapping(x: Column) -> dict[str, Column]:
-    authors = F.filter(F.split(F.coalesce(x["authors"], F.lit("")), r",\s|\sand\s"), lambda a: a != "")
     objects = F.filter(F.array(x["url"], x["full_dataset_url"]), lambda u: u.isNotNull())
     descriptors = F.filter(
         F.array(F.when(x["DOI"].isNotNull(), F.concat(F.lit("http://dx.doi.org/"), x["DOI"])), x["paper_url"]),
@@ -309,7 +290,7 @@ def collection_mapping(x: Column) -> dict[str, Column]:
     return _fields(
         title=x["name"],
         description=x["description"],
-        contributors=F.transform(authors, lambda a: _person(a)),
+        contributors=F.transform(agents.listed_names(x["authors"]), lambda a: _person(a)),
         canonical_uri=x["url"],
         object_uris=objects,
         provider_updated_at=dates.to_instant(x["modify_date"]),

@@ -78,10 +78,11 @@ def test_datahub_authors_emails_and_collections(spark):
     assert sole.subjects == ["water"]
     assert sole.properties["licenseDescription"] == "By (by)" and sole.properties["freeToRead"] == "2023-12-31"
     many = out["many"]
-    # Several authors with several e-mails: no e-mail is attached; each becomes a nameless agent.
+    # Two addresses can't be told apart among three agents, so they stay with the record.
     assert [(c.name, c.email) for c in many.contributors] == [
-        ("Bo Kim", None), ("Cy Do", None), ("Lake Observation Council", None), ("", "b@x.example"), ("", "c@x.example"),
+        ("Bo Kim", None), ("Cy Do", None), ("Lake Observation Council", None),
     ]
+    assert many.properties["contactEmails"] == "b@x.example c@x.example"
     assert many.contributors[2].familyName is None
     assert [(c.name, c.email) for c in out["noemail"].contributors] == [("Dee Fox", None)]
     col = out["col"]

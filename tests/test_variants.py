@@ -88,8 +88,7 @@ def test_overrides_change_only_their_field(spark):
     assert out["rewrite"].uris.canonicalUri == "http://repo.example/h/7"
 
     people = out["people"].contributors
-    # Only the dates go; the comma before them stays.
-    assert [c.name for c in people] == ["Smith, John,", "Royal Society"]
+    assert [c.name for c in people] == ["Smith, John", "Royal Society"]
     assert people[0].familyName == "Smith" and people[1].familyName is None
 
 
@@ -118,7 +117,7 @@ def test_gates_under_overrides(spark):
     # The article gate replaces the set gate: an unapproved set does not skip it.
     assert out["article"].outcome == "normalized"
     assert (out["gone"].outcome, out["gone"].reason) == ("skipped", "deleted")
-    assert [c.name for c in out["empty"].contributors] == [""]
+    assert out["empty"].contributors == []
 
 
 def test_unparsable_and_undated_records_are_rejected(spark):
