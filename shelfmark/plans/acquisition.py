@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.tables import read_table
+from shelfmark.operators.sinks import write_table
+from shelfmark.tables import read_table, work_dir
 
 ITEM_SCHEMA = T.StructType(
     [
@@ -66,9 +67,13 @@ def fetched_items(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fetched, missed
 
 
-def join_listing_details(spark: SparkSession, root: str) -> DataFrame:
-    """Listed items expanded into id and title from their latest good response; misses dropped."""
-    fetched, _ = fetched_items(read_table(spark, root, "responses"))
+def join_listing_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Listed items expanded into id and title from their latest good response.
+
+    Items that could not be fetched go to ``unfetched`` under ``out`` (a fresh work folder by default).
+    """
+    fetched, missed = fetched_items(read_table(spark, root, "responses"))
+    write_table(missed, f"{out or work_dir(spark, 'listing')}/unfetched", spark)
     return fetched.select("url", F.col("j.id").alias("id"), F.col("j.title").alias("title"))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions import dates, languages, markup, names, tags, uris
 from shelfmark.operators import gates, normalize, variants
 from shelfmark.operators.joins import bounded_broadcast
+from shelfmark.operators.sinks import write_table
 from shelfmark.sources import pages
-from shelfmark.tables import read_table
+from shelfmark.tables import read_table, work_dir
 
 KEY = ["page_id", "position"]
 
@@ -28,8 +29,12 @@ def _with_metadata(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root).filter("has_metadata")
 
 
-def split_oai_pages(spark: SparkSession, root: str) -> DataFrame:
-    """One raw row per record of each OAI page, with the page's resumption token."""
+def split_oai_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One raw row per record of each OAI page, with the page's resumption token.
+
+    Pages that can't be split go to ``quarantine`` under ``out`` (a fresh work folder by default).
+    """
+    write_table(split_oai_page_rejects(spark, root), f"{out or work_dir(spark, 'oai-pages')}/quarantine", spark)
     xml_pages = read_table(spark, root, "xml_pages")
     oai = pages.pages_of_format(xml_pages, read_table(spark, root, "providers"), ["oai_dc"])
     return pages.split_oai_pages(oai).select(*KEY, "source", "doc_id", "filetype", "doc", "token")
@@ -170,17 +175,19 @@ def labelled_records(spark: SparkSession, root: str) -> DataFrame:
     return normalize.oai_outcome(_records(spark, root))
 
 
-def normalize_records(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome and reason of each OAI record after gates, mapping and validation."""
-    r = labelled_records(spark, root)
-    return r.select(
-        *KEY,
-        "source",
-        "doc_id",
-        "outcome",
-        "reason",
-        F.when(F.col("outcome") == "normalized", F.col("title")).alias("title"),
-    )
+def normalize_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome and reason of each OAI record after gates, mapping and validation.
+
+    Writes ``outcomes``, the rejected records (``quarantine``) and the stage events (``events``)
+    under ``out`` (a fresh work folder by default).
+    """
+    out = out or work_dir(spark, "oai-records")
+    title = F.when(F.col("outcome") == "normalized", F.col("title")).alias("title")
+    labelled = labelled_records(spark, root).select(*KEY, "source", "doc_id", "doc", "outcome", "reason", title)
+    labelled = write_table(labelled, f"{out}/outcomes", spark)
+    write_table(labelled.where("outcome = 'rejected'").drop("outcome", "title"), f"{out}/quarantine", spark)
+    write_table(stage_events(labelled), f"{out}/events", spark)
+    return labelled.drop("doc")
 
 
 def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
@@ -268,9 +275,6 @@ def stage_events(labelled: DataFrame) -> DataFrame:
 
 def stage_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Audit counts of stage events per source, stage and status, from the written events table."""
-    from shelfmark.operators.sinks import write_table
-    from shelfmark.tables import work_dir
-
     events = write_table(stage_events(labelled_records(spark, root)), work_dir(spark, "events"), spark)
     return events.groupBy("source", "event", "status").agg(F.count("*").alias("n"))
 
@@ -285,8 +289,6 @@ def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -
     key that has a normalized record, from its last normalized one.
     """
     from shelfmark.operators import history
-    from shelfmark.operators.sinks import write_table
-    from shelfmark.tables import work_dir
 
     out = out or work_dir(spark, "oai-harvest")
     labelled = write_table(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import contributors, dates, uris
 from shelfmark.functions.text import strip
-from shelfmark.operators import gates, normalize
+from shelfmark.operators import gates, history, normalize, serving
 from shelfmark.operators.joins import bounded_broadcast
+from shelfmark.operators.sinks import write_table
 from shelfmark.sources import pages
-from shelfmark.tables import read_table
+from shelfmark.tables import read_table, work_dir
 
 KEY = ["page_id", "position"]
 
@@ -29,8 +30,12 @@ def _works(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def split_xml_pages(spark: SparkSession, root: str) -> DataFrame:
-    """One raw row per RSS item, Solr doc or RDF record."""
+def split_xml_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One raw row per RSS item, Solr doc or RDF record.
+
+    Pages that can't be split go to ``quarantine`` under ``out`` (a fresh work folder by default).
+    """
+    write_table(split_xml_page_rejects(spark, root), f"{out or work_dir(spark, 'xml-pages')}/quarantine", spark)
     return _xml_rows(spark, root, ["rss", "solr", "doe"]).select(*KEY, "source", "doc_id", "doc")
 
 
@@ -148,8 +153,12 @@ def normalize_rss(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def split_json_pages(spark: SparkSession, root: str) -> DataFrame:
-    """One raw row per work of each parseable citation-API page."""
+def split_json_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One raw row per work of each parseable citation-API page.
+
+    Pages that can't be split go to ``quarantine`` under ``out`` (a fresh work folder by default).
+    """
+    write_table(split_json_page_rejects(spark, root), f"{out or work_dir(spark, 'json-pages')}/quarantine", spark)
     return _works(spark, root).select(*KEY, "source", "doc_id", "doc")
 
 
@@ -218,21 +227,48 @@ def normalize_publisher_feed(spark: SparkSession, root: str) -> DataFrame:
     return w.select(*KEY, target.alias("target"), canonical.alias("canonical_uri"))
 
 
-def ingest_citation_json(spark: SparkSession, root: str) -> DataFrame:
-    """Citation pages harvested into current documents: the last arriving valid item per key wins."""
-    r = normalize.work_outcome(_works(spark, root)).filter(F.col("outcome") == "normalized")
-    order = F.struct("fetched_at", "page_id", "position")
-    latest = r.groupBy("source", "doc_id").agg(
-        F.max_by(F.struct("title", "provider_updated_at", "n_authors", "canonical_uri"), order).alias("d")
+def ingest_citation_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Citation pages harvested into current documents: the last arriving valid item per key wins.
+
+    Writes under ``out`` (a fresh work folder by default): ``quarantine`` (unreadable pages and
+    rejected items, with reasons), ``documents`` (raw and normalized), ``versions`` (each state that
+    a document's text went through), and the serving tables ``serving`` and ``serving_legacy``.
+    """
+    out = out or work_dir(spark, "citation-harvest")
+    arrival = ["fetched_at", "page_id", "position"]
+    fields = ["title", "provider_updated_at", "n_authors", "canonical_uri", "tags", "contributors"]
+    items = normalize.work_outcome(_works(spark, root))
+    items = items.select(*arrival, "source", "doc_id", "doc", "outcome", "reason", *fields)
+    items = write_table(items, f"{out}/_items", spark)
+    rejected = items.where("outcome = 'rejected'").select(
+        "page_id", "position", F.col("source").alias("provider"), F.lit("normalize").alias("stage"), "reason"
     )
-    return latest.select(
+    unreadable = split_json_page_rejects(spark, root)
+    write_table(rejected.unionByName(unreadable, allowMissingColumns=True), f"{out}/quarantine", spark)
+
+    valid = items.where("outcome = 'normalized'")
+    day = F.unix_date(F.to_date("fetched_at"))
+    states = history.with_previous(valid, ["source", "doc_id"], arrival, "doc", bucket=day)
+    states = states.where(history.starts_state("doc")).select("source", "doc_id", *arrival, "doc")
+    write_table(states, f"{out}/versions", spark)
+    latest = valid.groupBy("source", "doc_id").agg(F.max_by(F.struct("doc", *fields), F.struct(*arrival)).alias("d"))
+    documents = write_table(latest.select("source", "doc_id", "d.*"), f"{out}/documents", spark)
+    # Citation works name no e-mail addresses.
+    people = F.transform("contributors", lambda c: c.withField("email", F.lit(None).cast("string")))
+    legacy = documents.select(
         "source",
         "doc_id",
-        F.col("d.title").alias("title"),
-        F.col("d.provider_updated_at").alias("provider_updated_at"),
-        F.col("d.n_authors").cast("int").alias("n_authors"),
-        F.col("d.canonical_uri").alias("canonical_uri"),
+        "title",
+        "tags",
+        F.col("canonical_uri").alias("id_url"),
+        F.col("provider_updated_at").alias("date_updated"),
+        serving.legacy_contributors(people).alias("contributors"),
+    )
+    write_table(legacy, f"{out}/serving_legacy", spark)
+    current = documents.select(
+        "source", "doc_id", "title", "provider_updated_at", F.col("n_authors").cast("int").alias("n_authors"), "canonical_uri"
     )
+    return write_table(current, f"{out}/serving", spark)
 
 
 # ---------------------------------------------------------------------------

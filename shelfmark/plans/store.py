@@ -27,10 +27,15 @@ def stored_documents(spark: SparkSession, root: str) -> DataFrame:
     return store.documents(_states(spark, root))
 
 
-def validate_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw validation of each distinct delivery, with reasons in a fixed order."""
+def validate_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw validation of each distinct delivery, with reasons in a fixed order.
+
+    Invalid deliveries go to ``quarantine`` under ``out`` (a fresh work folder by default).
+    """
     deliveries, providers = _inputs(spark, root)
-    return store.with_raw_errors(deliveries, providers).select("seq", "valid", "errors")
+    checked = store.with_raw_errors(deliveries, providers)
+    write_table(checked.where("not valid").drop("valid"), f"{out or work_dir(spark, 'raw-checks')}/quarantine", spark)
+    return checked.select("seq", "valid", "errors")
 
 
 def stamp_raw(spark: SparkSession, root: str, clock=None) -> DataFrame:
@@ -87,9 +92,15 @@ def version_history(spark: SparkSession, root: str) -> DataFrame:
     return store.state_rows(_states(spark, root)).select(*KEY, "version_no", "doc", "from_seq", "is_current")
 
 
-def upsert_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw halves applied in order; each change of the stored doc archives one state."""
-    docs = store.documents(_states(spark, root))
+def upsert_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw halves applied in order; each change of the stored doc archives one state.
+
+    Writes the archived states (``versions``) under ``out`` (a fresh work folder by default).
+    """
+    out = out or work_dir(spark, "raw-upserts")
+    states = write_table(_states(spark, root).drop("_rn", "prev_value", "has_prev"), f"{out}/_states", spark)
+    write_table(store.superseded_versions(states), f"{out}/versions", spark)
+    docs = store.documents(states)
     return docs.select(*KEY, "doc", (F.col("n_versions") - 1).cast("int").alias("n_archived"))
 
 

@@ -15,7 +15,7 @@ def plan_text(df) -> str:
 
 
 def test_mappings_run_without_python(spark, sf001):
-    for df in (oai.normalize_records(spark, sf001), sources.normalize_citation_json(spark, sf001), oai.contributor_table(spark, sf001)):
+    for df in (oai.labelled_records(spark, sf001), sources.normalize_citation_json(spark, sf001), oai.contributor_table(spark, sf001)):
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
 
@@ -23,7 +23,7 @@ def test_mappings_run_without_python(spark, sf001):
 def test_oai_normalization_shuffles_only_to_spread_pages(spark, sf001):
     # The one-file test table is under-split, so pages are spread by page_id;
     # normalization itself needs no shuffle on any record key.
-    text = plan_text(oai.normalize_records(spark, sf001))
+    text = plan_text(oai.labelled_records(spark, sf001))
     exchanges = [line for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line]
     assert all("hashpartitioning(page_id" in line for line in exchanges)
 
