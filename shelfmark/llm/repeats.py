@@ -3,8 +3,9 @@
 Texts are parsed into overlapping phrases, cut where a rolling hash says so.  All strings of the
 wanted length that share their lowest short-string hash, the trigger, at one place form a phrase,
 so equal strings always lie in phrases with equal triggers.  The dictionary of distinct phrases
-tells at once which whole phrases repeat.  Only distinct phrases that share a trigger are looked
-into string by string.
+tells at once which whole phrases repeat.  Distinct phrases that share a trigger are compared by
+the bytes around it, half a phrase at a time; only halves that agree there are looked into string
+by string.
 """
 
 from __future__ import annotations
@@ -61,10 +62,10 @@ class Hashes:
 
 
 def parse(hashes: Hashes, size: int, length: int, trigger: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of each phrase of a text, its number of strings, and its trigger's hash."""
+    """Start of each phrase of a text, its number of strings, and the start of its trigger."""
     strings = size - length + 1
     if strings <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64),)
+        return (np.zeros(0, dtype=np.int64),) * 3
     places = np.arange(size - trigger + 1)
     lowest = hashes.at(places, places + trigger)
     # The lowest hash in each string, leftmost first: ranges of doubled width, then two that overlap.
@@ -76,7 +77,12 @@ def parse(hashes: Hashes, size: int, length: int, trigger: int) -> tuple[np.ndar
         lowest = np.where(right, lowest[step:], lowest[: len(lowest) - step])
         width += step
     starts = np.concatenate([[0], np.flatnonzero(places[1:] != places[:-1]) + 1])
-    return starts, np.diff(np.append(starts, strings)), lowest[starts]
+    return starts, np.diff(np.append(starts, strings)), places[starts]
+
+
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The upper halves of the hashes."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def remaining(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -107,6 +113,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     or another.  Documents shorter than ``length`` bytes have no spans.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    # Early strings start at least so far before the trigger; late ones reach about as far behind it.
+    half = (length - trigger) // 2
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
@@ -114,21 +122,29 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = (text or "").encode("utf-8", "replace")
                 hashes = Hashes.of(data, powers)
-                starts, strings, triggers = parse(hashes, len(data), length, trigger)
+                starts, strings, places = parse(hashes, len(data), length, trigger)
                 if len(starts):
-                    whole = hashes.at(starts, starts + strings + length - 1)
-                    yield pd.DataFrame(
-                        {"doc_id": doc_id, "start": starts, "strings": strings, "trigger": (triggers >> np.uint64(32)).astype(np.uint32).view(np.int32), "phrase": whole.view(np.int64)}
-                    )
+                    ends = places + trigger
+                    columns = {
+                        "start": starts,
+                        "strings": strings,
+                        "early": np.clip(places - half + 1 - starts, 0, strings),
+                        "trigger": short(hashes.at(places, ends)),
+                        "before": short(hashes.at(np.maximum(places - half, 0), ends)),
+                        "behind": short(hashes.at(places, np.minimum(places + length - half, len(data)))),
+                        "phrase": hashes.at(starts, starts + strings + length - 1).view(np.int64),
+                    }
+                    yield pd.DataFrame({"doc_id": doc_id} | columns)
 
     parsed = saved(
         documents.select("doc_id", "text").mapInPandas(
-            joined(phrases), f"doc_id {kind}, start int, strings int, trigger int, phrase long"
+            joined(phrases),
+            f"doc_id {kind}, start int, strings int, early int, trigger int, before int, behind int, phrase long",
         ),
         "phrases",
     )
     dictionary = parsed.groupBy("trigger", "phrase").agg(
-        F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "start", "strings")).alias("first")
+        F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "start", "strings", "early", "before", "behind")).alias("first")
     )
     dictionary = saved(dictionary, "dictionary")
     whole = parsed.join(dictionary.where("places > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
@@ -137,7 +153,14 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     # Phrases with more than one place repeat as they are; they matter here only beside others.
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases"), F.min("places").alias("fewest"))
     shared = shared.where("phrases > 1 and fewest = 1")
-    unclear = dictionary.join(shared, "trigger", "left_semi").select("first.*", "places")
+    unclear = dictionary.join(shared, "trigger", "left_semi").select("trigger", "first.*", "places")
+    late = (F.col("start") + F.col("early"), F.col("strings") - F.col("early"), F.col("behind"))
+    halves = F.stack(F.lit(2), F.col("start"), F.col("early"), F.col("before"), *late).alias("start", "strings", "around")
+    halves = unclear.select("doc_id", "places", "trigger", halves).where("strings > 0")
+    halves = saved(halves, "halves")
+    agreeing = halves.groupBy("trigger", "around").agg(F.count(F.lit(1)).alias("halves"), F.min("places").alias("fewest"))
+    agreeing = agreeing.where("halves > 1 and fewest = 1")
+    unclear = halves.join(agreeing, ["trigger", "around"], "left_semi")
     # A document's own phrases are no more than its bytes, so its list stays within bounds.
     unclear = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "places")).alias("phrases"))
 
