@@ -63,7 +63,7 @@ def starts_state(value: str) -> Column:
 
 
 def with_state_numbers(df: DataFrame, keys: list[str], order: str | list[str], start: str = "is_start") -> DataFrame:
-    """Add ``state_no``: the number of state starts up to and including each row, per key.
+    """Add ``state_no`` (state starts up to and including each row) and ``n_states`` (all of them), per key.
 
     Needs the ``_b`` bucket column from :func:`with_previous`.  Bucket offsets
     come from a running sum over one summary row per bucket.
@@ -71,9 +71,28 @@ def with_state_numbers(df: DataFrame, keys: list[str], order: str | list[str], s
     starts = F.col(start).cast("int")
     per_bucket = df.groupBy(*keys, "_b").agg(F.sum(starts).alias("_n"))
     ws = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
+    per_bucket = per_bucket.select(
+        *keys,
+        "_b",
+        F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*keys)).cast("int").alias("n_states"),
+    )
     order_cols = [order] if isinstance(order, str) else list(order)
     wr = Window.partitionBy(*keys, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_within", F.sum(starts).over(wr))
     df = df.join(per_bucket, [*keys, "_b"])
     return df.withColumn("state_no", (F.col("_offset") + F.col("_within")).cast("int")).drop("_offset", "_within")
+
+
+def with_latest_known(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the key's latest ``value`` that is not null, up to and including each row.
+
+    Needs the ``_b`` bucket column from :func:`with_previous`.
+    """
+    known = F.when(F.col(value).isNotNull(), F.col(order))
+    per_bucket = df.groupBy(*keys, "_b").agg(F.max_by(value, known).alias("_known"))
+    ws = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*keys, "_b", F.last("_known", ignorenulls=True).over(ws).alias("_earlier"))
+    wr = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn(name, F.last(value, ignorenulls=True).over(wr)).join(per_bucket, [*keys, "_b"])
+    return df.withColumn(name, F.coalesce(name, "_earlier")).drop("_earlier")

@@ -16,9 +16,12 @@ def write_table(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 
 
 def write_partitioned_json(df: DataFrame, path: str, by: str, spark: SparkSession) -> DataFrame:
-    """Write ``df`` as JSON files in one folder per value of ``by`` and read the archive back."""
+    """Write ``df`` as JSON files in one folder per value of ``by`` and read the archive back.
+
+    Rows of one value go to few files; a value with many rows is split over several tasks.
+    """
     schema = df.schema
-    df.repartition(by).write.mode("errorifexists").partitionBy(by).json(path)
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).json(path)
     return spark.read.schema(schema).json(path)
 
 

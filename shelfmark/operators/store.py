@@ -89,15 +89,12 @@ def documents(states: DataFrame) -> DataFrame:
 def state_rows(states: DataFrame) -> DataFrame:
     """One row per state of each key, numbered from 1, the last one current."""
     numbered = history.with_state_numbers(states, KEY, "seq")
-    starts = numbered.filter("is_start")
-    totals = states.groupBy(*KEY).agg(F.sum(F.col("is_start").cast("int")).cast("int").alias("_total"))
-    out = starts.join(totals, KEY)
-    return out.select(
+    return numbered.filter("is_start").select(
         *KEY,
         F.col("state_no").alias("version_no"),
         "doc",
         F.col("seq").alias("from_seq"),
-        (F.col("state_no") == F.col("_total")).alias("is_current"),
+        (F.col("state_no") == F.col("n_states")).alias("is_current"),
         "filetype",
         "provider_updated_at",
     )
@@ -230,7 +227,11 @@ def normalized_documents(applied: DataFrame, providers: DataFrame) -> DataFrame:
     The raw half follows the last applied delivery; the normalized half follows
     the last delivery that normalized (a skipped or rejected one leaves it).
     """
-    n = normalize_raw(applied, providers)
+    return latest_halves(normalize_raw(applied, providers))
+
+
+def latest_halves(n: DataFrame) -> DataFrame:
+    """Store rows from deliveries that :func:`normalize_raw` has normalized."""
     ok = F.col("outcome") == "normalized"
     norm_order = F.when(ok, F.col("seq"))
     return n.groupBy(*KEY).agg(
@@ -245,6 +246,30 @@ def normalized_documents(applied: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
+def superseded_halves(n: DataFrame) -> DataFrame:
+    """Every earlier state of both halves, from deliveries that :func:`normalize_raw` has normalized.
+
+    The normalized form follows from a delivery's text and file type, so a state lasts until one of
+    those changes.  A state whose own delivery did not normalize keeps the form stored before it.
+    """
+    form = F.struct("norm_title", "norm_hash", "norm_uri", "norm_date")
+    n = n.withColumns({"raw": F.struct("doc", F.lower("filetype").alias("filetype")), "own": F.when(F.col("outcome") == "normalized", form)})
+    marked = history.with_previous(n, KEY, "seq", "raw")
+    marked = marked.withColumn("is_start", history.starts_state("raw"))
+    numbered = history.with_state_numbers(history.with_latest_known(marked, KEY, "seq", "own", "form"), KEY, "seq")
+    return numbered.filter("is_start and state_no < n_states").select(
+        *KEY,
+        F.col("state_no").alias("version_no"),
+        F.col("seq").alias("from_seq"),
+        "doc",
+        "filetype",
+        F.col("form.norm_title").alias("title"),
+        F.col("form.norm_hash").alias("norm_hash"),
+        F.col("form.norm_uri").alias("canonical_uri"),
+        F.col("form.norm_date").alias("norm_date"),
+    )
+
+
 def state_hash(raw_doc: Column) -> Column:
     """Digest of a raw document, used to compare states without moving whole documents."""
     return F.sha2(raw_doc, 256)

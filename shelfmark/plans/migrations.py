@@ -25,6 +25,14 @@ def _store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
     return applied, store.with_states(applied), providers
 
 
+def _write_serving(documents: DataFrame, out: str, spark: SparkSession) -> None:
+    """Write both serving tables from the normalized halves of ``documents``."""
+    rows = documents.filter("has_normalized")
+    rows = rows.select(*KEY, "title", "canonical_uri", "norm_date", "provider_updated_at")
+    rows = write_table(rows, f"{out}/serving", spark)
+    write_table(rows, f"{out}/serving_legacy", spark)
+
+
 def renormalize_store(
     spark: SparkSession, root: str, sources: list[str] | None = None, dry_run: bool = True, out: str | None = None
 ) -> DataFrame:
@@ -71,6 +79,9 @@ def rename_source(
     The copies are normalized with the target's mapping (its provider settings,
     none for a new name).  The old keys stay in the canonical store.  Without
     names, the largest source is copied to '<name>_renamed'.
+
+    Writes the copies (``documents``) and both serving tables, with the copies
+    that normalize in place of the old keys, under ``out``.
     """
     applied, states, providers = _store(spark, root)
     docs = store.documents(states)
@@ -79,13 +90,15 @@ def rename_source(
     if from_source == to_source:
         raise ValueError("source and target names must differ")
     copies = docs.filter(F.col("source") == from_source).select(
-        F.lit(to_source).alias("source"), "doc_id", "doc", "filetype", "provider_updated_at"
+        F.lit(to_source).alias("source"), "doc_id", "doc", "filetype", "provider_updated_at", F.col("latest_seq").alias("seq")
     )
     normalized = store.normalize_raw(copies, providers)
     out = out or work_dir(spark, "rename")
-    written = write_table(normalized.select(*KEY, "doc", "outcome", "norm_title"), f"{out}/documents", spark)
-    retracted = docs.filter(F.col("source") == from_source).select(*KEY)
-    write_table(retracted, f"{out}/retracted_from_serving", spark)
+    written = write_table(normalized, f"{out}/documents", spark)
+    others = store.normalized_documents(applied.filter(F.col("source") != from_source), providers)
+    # A copy replaces what the target served under the same key.
+    others = others.join(written.select(*KEY), KEY, "left_anti")
+    _write_serving(others.unionByName(store.latest_halves(written)), out, spark)
     return written.select(*KEY, "doc", F.lit(True).alias("retracted"))
 
 
@@ -131,8 +144,5 @@ def delete_source(
         keep = ~F.col("source").isin(sources)
         write_table(docs.filter(keep), f"{out}/documents", spark)
         write_table(store.superseded_versions(states).filter(keep), f"{out}/versions", spark)
-        serving = store.normalized_documents(applied.filter(keep), providers).filter("has_normalized")
-        serving = serving.select(*KEY, "title", "canonical_uri", "norm_date", "provider_updated_at")
-        write_table(serving, f"{out}/serving", spark)
-        write_table(serving, f"{out}/serving_legacy", spark)
+        _write_serving(store.normalized_documents(applied.filter(keep), providers), out, spark)
     return doomed

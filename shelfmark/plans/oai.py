@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dates, languages, markup, names, tags, uris
-from shelfmark.operators import gates, normalize, variants
+from shelfmark.operators import gates, normalize, serving, variants
 from shelfmark.operators.joins import bounded_broadcast
 from shelfmark.operators.sinks import write_table
 from shelfmark.sources import pages
@@ -285,7 +285,7 @@ def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -
     Splits pages, gates and validates records, writes rejects (records and
     unsplittable pages), the stage events, the documents table (last arriving
     record per key, raw and normalized), the version history of earlier
-    states and the serving table (normalized keys), then returns one row per
+    states and both serving tables (normalized keys), then returns one row per
     key that has a normalized record, from its last normalized one.
     """
     from shelfmark.operators import history
@@ -294,7 +294,7 @@ def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -
     labelled = write_table(
         labelled_records(spark, root).select(
             *KEY, *[c for c in ("fetched_at",)], "source", "doc_id", "doc", "outcome", "reason", "title",
-            "provider_updated_at", F.col("uris.canonicalUri").alias("canonical_uri"),
+            "provider_updated_at", F.col("uris.canonicalUri").alias("canonical_uri"), "tags", "contributor_names",
         ),
         f"{out}/_records",
         spark,
@@ -314,10 +314,25 @@ def ingest_oai_harvest(spark: SparkSession, root: str, out: str | None = None) -
     arrival = F.struct(*ARRIVAL)
     docs = keyed.groupBy("source", "doc_id").agg(
         F.max_by("doc", arrival).alias("doc"),
-        F.max_by(F.struct("title", "provider_updated_at", "canonical_uri"), F.when(ok, arrival)).alias("n"),
+        F.max_by(
+            F.struct("title", "provider_updated_at", "canonical_uri", "tags", "contributor_names"), F.when(ok, arrival)
+        ).alias("n"),
     )
     docs = write_table(docs, f"{out}/documents", spark)
-    current = docs.filter(F.col("n").isNotNull()).select(
+    served = docs.filter(F.col("n").isNotNull())
+    # Dublin Core names no e-mail addresses.
+    people = F.transform("n.contributor_names", lambda c: F.struct(c.alias("name"), F.lit(None).cast("string").alias("email")))
+    legacy = served.select(
+        "source",
+        "doc_id",
+        "n.title",
+        "n.tags",
+        F.col("n.canonical_uri").alias("id_url"),
+        F.col("n.provider_updated_at").alias("date_updated"),
+        serving.legacy_contributors(people).alias("contributors"),
+    )
+    write_table(legacy, f"{out}/serving_legacy", spark)
+    current = served.select(
         "source",
         "doc_id",
         F.col("n.title").alias("title"),

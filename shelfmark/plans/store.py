@@ -104,10 +104,21 @@ def upsert_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return docs.select(*KEY, "doc", (F.col("n_versions") - 1).cast("int").alias("n_archived"))
 
 
-def upsert_normalized(spark: SparkSession, root: str) -> DataFrame:
-    """Both halves replaced by each normalized delivery; skipped or rejected ones only touch the raw half."""
+def upsert_normalized(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both halves replaced by each normalized delivery; skipped or rejected ones only touch the raw half.
+
+    Writes the earlier states of both halves (``versions``) and the current ones (``documents``)
+    under ``out`` (a fresh work folder by default).
+    """
     deliveries, providers = _inputs(spark, root)
-    docs = store.normalized_documents(store.applied_deliveries(deliveries, providers), providers)
+    out = out or work_dir(spark, "normalized-upserts")
+    normalized = store.normalize_raw(store.applied_deliveries(deliveries, providers), providers)
+    normalized = normalized.select(
+        "seq", *KEY, "doc", "filetype", "provider_updated_at", "outcome", "norm_title", "norm_hash", "norm_uri", "norm_date"
+    )
+    normalized = write_table(normalized, f"{out}/_normalized", spark)
+    write_table(store.superseded_halves(normalized), f"{out}/versions", spark)
+    docs = write_table(store.latest_halves(normalized), f"{out}/documents", spark)
     return docs.select(*KEY, "doc", "has_normalized", "title")
 
 

@@ -29,3 +29,16 @@ def test_renormalizing_one_source_keeps_the_document_table(spark, sf0001, tmp_pa
     after = documents.filter("has_normalized").select(*KEY, "title").collect()
     assert sorted(map(str, after)) == sorted(map(str, before.select(*KEY, "title").collect()))
     assert {"doc", "canonical_uri", "norm_date"} <= set(documents.columns)
+
+
+def test_renamed_documents_replace_the_old_keys_in_serving(spark, sf0001, tmp_path):
+    listed = store.list_documents(spark, sf0001)
+    old = listed.groupBy("source").count().orderBy(F.desc("count"), "source").first()["source"]
+    copies = migrations.rename_source(spark, sf0001, old, "renamed", str(tmp_path))
+    assert {r["source"] for r in copies.select("source").distinct().collect()} == {"renamed"}
+    others = listed.filter(F.col("source") != old).select(*KEY, "title").collect()
+    for table in ("serving", "serving_legacy"):
+        served = spark.read.parquet(str(tmp_path / table)).select(*KEY, "title")
+        assert served.filter(F.col("source") == old).isEmpty()
+        assert sorted(map(str, served.filter("source != 'renamed'").collect())) == sorted(map(str, others))
+        assert not served.filter("source = 'renamed'").isEmpty()

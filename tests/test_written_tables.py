@@ -44,3 +44,34 @@ def test_institutions_are_written_with_skipped_lines(spark, sf0001, tmp_path):
     rows = institutions.load_institutions(spark, sf0001, str(tmp_path)).count()
     assert spark.read.parquet(f"{tmp_path}/institutions").count() == rows
     assert spark.read.parquet(f"{tmp_path}/skipped").first().n_skipped > 0
+
+
+def test_normalized_upserts_archive_both_halves(spark, sf0001, tmp_path):
+    docs = store.upsert_normalized(spark, sf0001, str(tmp_path))
+    versions = spark.read.parquet(f"{tmp_path}/versions")
+    # Earlier states are those that the raw history holds, each with the form known by then.
+    raw = store.version_history(spark, sf0001).where("not is_current")
+    columns = ["source", "doc_id", "doc", "from_seq"]
+    assert sorted(map(str, versions.select(columns).collect())) == sorted(map(str, raw.select(columns).collect()))
+    assert not versions.where("norm_hash is not null").isEmpty()
+    never = docs.where("not has_normalized").select("source", "doc_id")
+    assert versions.join(never, ["source", "doc_id"]).where("norm_hash is not null").isEmpty()
+
+
+def test_retracted_documents_leave_both_serving_tables(spark, sf0001, tmp_path):
+    before = serving.serving_table(spark, sf0001).select("source", "doc_id", "title")
+    gone = before.orderBy("source", "doc_id").limit(3)
+    left = serving.retract_documents(spark, sf0001, gone, str(tmp_path))
+    expected = sorted(map(str, before.exceptAll(gone).collect()))
+    assert sorted(map(str, left.collect())) == expected
+    for table in ("serving", "serving_legacy"):
+        rows = spark.read.parquet(f"{tmp_path}/{table}").select("source", "doc_id", "title")
+        assert sorted(map(str, rows.collect())) == expected
+
+
+def test_oai_harvest_publishes_both_serving_tables(spark, sf0001, tmp_path):
+    current = oai.ingest_oai_harvest(spark, sf0001, str(tmp_path))
+    legacy = spark.read.parquet(f"{tmp_path}/serving_legacy")
+    columns = ["source", "doc_id", "title"]
+    assert sorted(map(str, legacy.select(columns).collect())) == sorted(map(str, current.select(columns).collect()))
+    assert not legacy.where("size(contributors) > 0").isEmpty()
