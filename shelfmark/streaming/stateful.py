@@ -5,12 +5,15 @@ counters, never the documents themselves) across micro-batches and restarts;
 the checkpoint makes the whole query exactly-once.  Within a micro-batch a
 key's rows arrive as Arrow batches and are walked in arrival order.  Copies of
 a delivery (same ``seq``) and rows already applied before a restart are
-recognised by ``seq`` against the key's state, so no row counts twice.
+recognised by ``seq`` against the key's state, so no row counts twice.  Rows
+that arrive after later ones of their key can't be applied in order; they are
+emitted as late, for a quarantine.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfmark.operators import serving
 from shelfmark.operators.joins import bounded_broadcast
+from shelfmark.operators.sinks import write_table
 
 # Ship this module's functions with the query so workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,17 +48,22 @@ CHANGE_OUTPUT = T.StructType(
 CHANGE_STATE = T.StructType([T.StructField("digest", T.StringType()), T.StructField("latest_seq", T.LongType())])
 
 
-def _batch_rows(pdfs: Iterator[pd.DataFrame], latest: int | None) -> pd.DataFrame:
+def _batch_rows(
+    pdfs: Iterator[pd.DataFrame], latest: int | None, order: str = "seq"
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A key's new rows in order, and its late ones: those before ``latest``, which itself is a copy."""
     rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.drop_duplicates("seq").sort_values("seq")
-    if latest is not None:
-        rows = rows[rows["seq"] > latest]
-    return rows
+    rows = rows.drop_duplicates(order).sort_values(order)
+    if latest is None:
+        return rows, rows.iloc[:0]
+    return rows[rows[order] > latest], rows[rows[order] < latest]
 
 
 def _changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     digest, latest = state.get if state.exists else (None, None)
-    rows = _batch_rows(pdfs, latest)
+    rows, late = _batch_rows(pdfs, latest)
+    if not late.empty:
+        yield late.assign(change="late")[["seq", "source", "doc_id", "change", "doc"]]
     if rows.empty:
         return
     prev = rows["digest"].shift(1)
@@ -66,7 +75,7 @@ def _changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
 
 
 def change_feed(deliveries: DataFrame) -> DataFrame:
-    """Streaming change rows: a delivery whose doc differs from its key's previous doc."""
+    """Streaming change rows: a delivery whose doc differs from its key's previous doc, or that is late."""
     d = deliveries.filter(F.col("doc_id").isNotNull() & F.col("doc").isNotNull()).select(
         "seq", "source", "doc_id", "doc", F.sha2("doc", 256).alias("digest")
     )
@@ -106,10 +115,16 @@ INGEST_STATE = T.StructType(
 
 def _ingest(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     digest, n, first, last, latest = state.get if state.exists else (None, 0, None, None, None)
-    rows = _batch_rows(pdfs, latest)
+    rows, late = _batch_rows(pdfs, latest)
+    source, doc_id = key
+    columns = [f.name for f in INGEST_OUTPUT.fields]
+    if not late.empty:
+        yield pd.DataFrame(
+            [("late", source, doc_id, doc, None, int(seq), None, None, None, None) for seq, doc in zip(late["seq"], late["doc"])],
+            columns=columns,
+        )
     if rows.empty:
         return
-    source, doc_id = key
     out = []
     current_doc = None
     for seq, doc, dg in zip(rows["seq"], rows["doc"], rows["digest"]):
@@ -124,14 +139,15 @@ def _ingest(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
         latest = seq
     out.append(("document", source, doc_id, current_doc, None, None, n, first, last, latest))
     state.update((digest, n, first, last, latest))
-    yield pd.DataFrame(out, columns=[f.name for f in INGEST_OUTPUT.fields])
+    yield pd.DataFrame(out, columns=columns)
 
 
 def delivery_ingest(deliveries: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(store changes, rejects) as streams.
 
-    Store changes hold 'state' rows (each new state of a key, numbered) and
-    one 'document' row per key and micro-batch with the key's current state.
+    Store changes hold 'state' rows (each new state of a key, numbered), one
+    'document' row per key and micro-batch with the key's current state, and
+    'late' rows, which were not applied.
     """
     known = bounded_broadcast(providers.select(F.col("short_name").alias("source")).distinct().withColumn("_known", F.lit(True)))
     d = deliveries.join(known, "source", "left")
@@ -175,10 +191,10 @@ SERVING_OUTPUT = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("doc_id", T.StringType()),
         T.StructField("present", T.BooleanType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("canonical_uri", T.StringType()),
+        T.StructField("late", T.BooleanType()),
+        T.StructField("json_data", T.StringType()),
         T.StructField("first_indexed_at", T.TimestampType()),
-        T.StructField("n_contributors", T.IntegerType()),
+        T.StructField("updated_at", T.TimestampType()),
         T.StructField("feed_id", T.LongType()),
     ]
 )
@@ -193,27 +209,27 @@ SERVING_STATE = T.StructType(
 
 def _serve(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     present, first, last_feed = state.get if state.exists else (False, None, None)
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("feed_id")
-    if last_feed is not None:
-        rows = rows[rows["feed_id"] > last_feed]
+    rows, late = _batch_rows(pdfs, last_feed, "feed_id")
+    source, doc_id = key
+    columns = [f.name for f in SERVING_OUTPUT.fields]
+    if not late.empty:
+        yield pd.DataFrame(
+            [(source, doc_id, None, True, record, None, None, int(i)) for record, i in zip(late["json_data"], late["feed_id"])],
+            columns=columns,
+        )
     if rows.empty:
         return
-    title = uri = n = None
-    for kind, t, u, c, at, fid in zip(
-        rows["kind"], rows["title"], rows["canonical_uri"], rows["n_contributors"], rows["updated_at"], rows["feed_id"]
-    ):
+    record = updated = None
+    for kind, data, at, fid in zip(rows["kind"], rows["json_data"], rows["updated_at"], rows["feed_id"]):
         if kind == "delete":
             present, first = False, None
         else:
             if not present:
                 first = at
-            present, title, uri, n = True, t, u, int(c)
+            present, record, updated = True, data, at
         last_feed = int(fid)
     state.update((present, first, last_feed))
-    source, doc_id = key
-    yield pd.DataFrame(
-        [(source, doc_id, present, title, uri, first, n, last_feed)], columns=[f.name for f in SERVING_OUTPUT.fields]
-    )
+    yield pd.DataFrame([(source, doc_id, present, False, record, first, updated, last_feed)], columns=columns)
 
 
 def push_feed_serving(push_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,16 +237,15 @@ def push_feed_serving(push_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A serving change row per key and micro-batch tells whether the key is
     served after the batch and, if so, with which content.  Keys still
-    served keep their first indexing date; a delete resets it.
+    served keep their first indexing date; a delete resets it.  Late feed rows
+    are marked and change nothing.
     """
     events = serving.feed_events(push_feed, nonempty_title=True)
     live = events.filter(F.col("kind") != "rejected").select(
         *KEY,
         "feed_id",
         "kind",
-        F.col("r.title").alias("title"),
-        F.col("r.uris.canonicalUri").alias("canonical_uri"),
-        F.size(F.coalesce(F.col("r.contributors"), F.array())).cast("int").alias("n_contributors"),
+        "json_data",
         "updated_at",
     )
     changes = live.groupBy(*KEY).applyInPandasWithState(
@@ -241,9 +256,9 @@ def push_feed_serving(push_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def serving_from_changes(changes: DataFrame) -> DataFrame:
-    """The serving table: keys whose latest change leaves them present."""
-    latest = changes.groupBy(*KEY).agg(F.max_by(F.struct("*"), "feed_id").alias("c")).select("c.*")
-    return latest.filter("present").select(*KEY, "title", "canonical_uri", "first_indexed_at", "n_contributors")
+    """The served records: those of keys whose latest change leaves them present, parsed as ``r``."""
+    latest = changes.filter("not late").groupBy(*KEY).agg(F.max_by(F.struct("*"), "feed_id").alias("c")).select("c.*")
+    return serving.with_record(latest.filter("present")).drop("v")
 
 
 # ---------------------------------------------------------------------------
@@ -271,23 +286,44 @@ def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
 
+def _new_snapshot(work: str) -> str:
+    return f"{work}/snapshot-{uuid.uuid4().hex}"
+
+
 def run_ingest(spark: SparkSession, source_dir: str, schema: T.StructType, providers: DataFrame, work: str) -> DataFrame:
-    """Run (or resume) the delivery ingest; returns the current store read from its output."""
+    """Run (or resume) the delivery ingest; returns the current store.
+
+    Each run writes ``documents``, ``versions`` and the ``late`` rows as a new snapshot under ``work``.
+    """
     changes, rejects = delivery_ingest(read_stream(spark, source_dir, schema), providers)
     run_to_files(changes, f"{work}/changes", f"{work}/_checkpoint/changes")
     run_to_files(rejects, f"{work}/rejects", f"{work}/_checkpoint/rejects")
-    return store_from_changes(spark.read.schema(INGEST_OUTPUT).parquet(f"{work}/changes"))
+    changes, snapshot = spark.read.schema(INGEST_OUTPUT).parquet(f"{work}/changes"), _new_snapshot(work)
+    write_table(versions_from_changes(changes), f"{snapshot}/versions", spark)
+    late = changes.filter("kind = 'late'").select(*KEY, F.col("from_seq").alias("seq"), "doc")
+    write_table(late, f"{snapshot}/late", spark)
+    return write_table(store_from_changes(changes), f"{snapshot}/documents", spark)
 
 
 def run_changes(spark: SparkSession, source_dir: str, schema: T.StructType, work: str) -> DataFrame:
-    """Run (or resume) the change feed; returns every change emitted so far."""
+    """Run (or resume) the change feed; returns every change emitted so far.
+
+    Late deliveries stay in the files under ``changes``, marked as such, and are not returned.
+    """
     run_to_files(change_feed(read_stream(spark, source_dir, schema)), f"{work}/changes", f"{work}/_checkpoint")
-    return spark.read.schema(CHANGE_OUTPUT).parquet(f"{work}/changes")
+    return spark.read.schema(CHANGE_OUTPUT).parquet(f"{work}/changes").filter("change != 'late'")
 
 
 def run_serving(spark: SparkSession, source_dir: str, schema: T.StructType, work: str) -> DataFrame:
-    """Run (or resume) the push-feed stream; returns the serving table."""
+    """Run (or resume) the push-feed stream; returns the serving table.
+
+    Each run writes ``serving``, ``serving_legacy`` and the ``late`` rows as a new snapshot under ``work``.
+    """
     changes, rejects = push_feed_serving(read_stream(spark, source_dir, schema))
     run_to_files(changes, f"{work}/serving_changes", f"{work}/_checkpoint/serving")
     run_to_files(rejects, f"{work}/quarantine", f"{work}/_checkpoint/quarantine")
-    return serving_from_changes(spark.read.schema(SERVING_OUTPUT).parquet(f"{work}/serving_changes"))
+    changes, snapshot = spark.read.schema(SERVING_OUTPUT).parquet(f"{work}/serving_changes"), _new_snapshot(work)
+    write_table(changes.filter("late").select(*KEY, "feed_id", "json_data"), f"{snapshot}/late", spark)
+    served = serving_from_changes(changes)
+    write_table(serving.legacy_table(served, "updated_at"), f"{snapshot}/serving_legacy", spark)
+    return write_table(serving.current_table(served), f"{snapshot}/serving", spark)

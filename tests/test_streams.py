@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -39,3 +40,16 @@ def test_ingest_and_changes_equal_batch_after_restart(spark):
     batch = store.documents(store.with_states(store.applied_deliveries(spark.createDataFrame(first + second, SCHEMA), providers)))
     cols = ["source", "doc_id", "doc", "n_versions", "first_seq", "last_seq"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_late_rows_are_kept_apart(spark):
+    incoming = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    work = incoming + "-state"
+    providers = spark.createDataFrame([("a",)], "short_name string")
+    for i, seqs in enumerate([[1, 5], [3, 5, 6]]):
+        arrived = spark.createDataFrame(rows(seqs, lambda s: "k", str), SCHEMA)
+        arrived.coalesce(1).write.parquet(os.path.join(incoming, f"arrival={i}"))
+        stored = stateful.run_ingest(spark, incoming, arrived.schema, providers, work)
+    assert [(r.doc, r.n_versions) for r in stored.collect()] == [("6", 3)]
+    late = spark.read.parquet(*glob.glob(f"{work}/snapshot-*/late"))
+    assert [(r.seq, r.doc) for r in late.collect()] == [(3, "3")]
