@@ -21,8 +21,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality_rules.good_documents(docs, trees)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows without an id, and of those with the same ``doc_id`` the lowest in the order of their columns."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = saved(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    lowest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(docs.columns)).alias("lowest"))
+    others = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return saved(others.union(lowest.select("lowest.*")), "single-documents")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word shingles, 80% in common."""
+    """One document of each group of near duplicates: five-word shingles, 80% in common.
+
+    Rows with one ``doc_id`` are one document; rows without an id are documents of their own.
+    """
+    docs = one_row_per_id(docs)
     others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -35,8 +50,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as many times as it takes them."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    # Ids can be missing, so the rows are numbered; they are stored to keep their numbers.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    taken = mixing.mix_sources(rows, keep=("_row",)).where("copies > 0").select("_row", "copies")
+    repeated = rows.join(taken, "_row").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

@@ -62,25 +62,28 @@ def mix_sources(
     share: float = SHARE,
     repeats: int = REPEATS,
     seed: int = SEED,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words the mix takes of each document.
 
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored.  Returns one row per
-    input row: ``doc_id``, ``size`` (words in the text; 0 for a null or empty one),
+    input row: ``doc_id``, the columns named in ``keep``, ``size`` (words in the text; 0 for a null or empty one),
     ``source_size``, ``target``, ``copies`` (0 to ``repeats``) and ``taken`` (``size * copies``).
-    Documents are shuffled by a hash of their id, so a rerun takes the same ones.  A document
+    Documents are shuffled by a hash of their id, or of their text if they have none, so a rerun
+    takes the same ones.  A document
     without words has no copies.  An empty table gives an empty result.
     """
-    shuffled = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    by_text = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed)))
+    shuffled = F.shiftrightunsigned(F.coalesce(by_text, F.xxhash64("doc_id", F.lit(seed))), 1)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = saved(documents.select("doc_id", "source", size.alias("size"), shuffled.alias("place")), "mix-sizes")
+    sizes = saved(documents.select("doc_id", *keep, "source", size.alias("size"), shuffled.alias("place")), "mix-sizes")
     buckets = bucket_count(sizes.count())
 
     targets = source_targets(sizes, weights, share, repeats).withColumn(
         "flow", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     )
     queued = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    queued = queued.select("doc_id", "size", "place", "flow", "source_size", "target")
+    queued = queued.select("doc_id", *keep, "size", "place", "flow", "source_size", "target")
     # A document's place is uniform below 2^63, so equal parts of that range hold equally many.
     bucket = F.floor(F.col("place") / F.lit(2.0**63) * buckets)
     order = [F.col("place"), F.col("doc_id"), F.col("size")]
@@ -97,7 +100,7 @@ def mix_sources(
 
     in_time = [F.when(f <= F.lit(last), 1).otherwise(0) for f in finish]
     copies = F.when(F.expr("size > 0 and target > 0"), reduce(lambda a, b: a + b, in_time)).otherwise(0)
-    return queued.select("doc_id", "size", "source_size", "target", copies.alias("copies")).withColumn(
+    return queued.select("doc_id", *keep, "size", "source_size", "target", copies.alias("copies")).withColumn(
         "taken", F.col("size") * F.col("copies")
     )
 
