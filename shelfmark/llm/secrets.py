@@ -32,8 +32,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Base64 on one line or wrapped over several, and hexadecimal long enough for a key.
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: A line end with the indentation of the next line; in quoted strings it is escaped, perhaps repeatedly.
+LINE_END = r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+LINE_ENDS = re.compile(LINE_END)
+#: Where a key in base64 can start: with M or b, at the start of a word or after an escaped character.
+KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39}")
+#: Base64 on one line or wrapped over several, the last of which can be short.
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/]+(?:{LINE_END}[A-Za-z0-9+/]+)*")
+PADDING = re.compile(rf"(?:(?:{LINE_END})?={{1,2}})?")
 HEX_RUN = re.compile(r"(?:[0-9A-Fa-f]{2}){40,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
@@ -107,16 +113,31 @@ def key_length(data: bytes) -> int:
     return _der_key_length(data) or _openssh_key_length(data)
 
 
+def _may_start_key(head: bytes) -> bool:
+    """Whether a first few bytes can start a private key, which spares decoding all of other data."""
+    size = head[1] & 0x7F if head[1] >= 0x80 else 0
+    return head.startswith(OPENSSH) or (head[0] == SEQUENCE and size <= 4 and head[2 + size] in (INTEGER, SEQUENCE))
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
-    for found in BASE64_RUN.finditer(text):
-        places = [i for i, c in enumerate(found.group()) if c not in "\r\n="]
-        digits = re.sub(r"[\r\n=]", "", found.group())
+    at = 0
+    while found := KEY_START.search(text, at):
+        start, at = found.span()
+        if not _may_start_key(base64.b64decode(found.group())):
+            continue
+        run = BASE64_RUN.match(text, start).group()
+        digits = LINE_ENDS.sub("", run)
         digits = digits[: len(digits) - (len(digits) % 4 == 1)]
         length = key_length(base64.b64decode(digits + "=" * (-len(digits) % 4)))
         if length:
-            last = places[-(-length * 4 // 3) - 1] + 1
-            padding = len(re.match("={0,2}", found.group()[last:]).group())
-            yield found.start(), found.start() + last + padding
+            left, last = -(-length * 4 // 3), start
+            for line_end in LINE_ENDS.finditer(run):
+                on_line = start + line_end.start() - last
+                if left <= on_line:
+                    break
+                left, last = left - on_line, start + line_end.end()
+            at = PADDING.match(text, last + left).end()
+            yield start, at
     for found in HEX_RUN.finditer(text):
         length = key_length(bytes.fromhex(found.group()))
         if length:

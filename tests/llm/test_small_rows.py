@@ -63,6 +63,21 @@ def test_secrets_have_their_spans():
     assert secrets.find_secrets(None) == secrets.find_secrets("") == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", "\\n", "\\r\\n", "\\\\n"])
+@pytest.mark.parametrize("size", [48, 239, 240, 241, 242])
+def test_wrapped_keys_are_found_whole(line_end, size):
+    # Made up: the DER form of a private key around zero bytes, wrapped like real ones.
+    head = bytes.fromhex("020100300506032b6570")
+    inner = size - len(head) - (4 if size < 128 else 6)
+    octets = bytes([4, inner]) if size < 128 else bytes([4, 0x81, inner])
+    body = head + octets + bytes(inner)
+    key = base64.b64encode(bytes([0x30, len(body)] if size < 128 else [0x30, 0x81, len(body)]) + body).decode()
+    wrapped = line_end.join(key[i : i + 64] for i in range(0, len(key), 64))
+    for before, after in [("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("M" * 64, "more words")]:
+        text = before + line_end + wrapped + line_end + after
+        assert [text[a:b] for kind, a, b in secrets.find_secrets(text) if kind == "private_key"] == [wrapped]
+
+
 def test_masked_text_keeps_the_rest(spark):
     rows = spark.createDataFrame([("a secret=12345678 b",), (None,)], "text string")
     assert [r[0] for r in rows.select(secrets.without_secrets("text")).collect()] == ["a [secret] b", None]
