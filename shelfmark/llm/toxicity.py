@@ -3,15 +3,17 @@
 A disguised word is seen as a message through a noisy channel: letters were replaced by digits
 and symbols, set apart by spaces, or repeated.  Each such word becomes a lattice of the letters
 that may stand behind it, and the path that a character model of all documents finds likeliest is
-the word restored.  Scores come from the restored words and their stems.
+the word restored.  Where letters are set apart by spaces, words can end between any two of them, and
+known words are likelier than others.  Scores come from the restored words and their stems.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,8 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-#: Letters set apart by spaces.
-SPACED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
+#: Letters and their stand-ins set apart by spaces, perhaps in quotes or before a punctuation mark.
+SPACED = re.compile(r"""(?<![^\s"'(\[])[\w@$!|+*](?:\s+[\w@$!|+*]){2,}(?![^\s.,;:?!"')\]])""")
 #: What a disguised word holds: a letter tripled, a stand-in or mark between letters, or a stand-in first.
 SUSPECT = re.compile(r"([^\W\d_])\1\1|[^\W\d_][0-9@$!|+*._-]+[^\W\d_]|^[0-9@$!|+*][^\W\d_]{2}")
 MARKS = str.maketrans("", "", "._-")
@@ -96,8 +98,64 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((score + model[a, b, OTHER], text) for (a, b), (score, text) in paths.items())[1]
 
 
-def plain_words(piece: str, characters: np.ndarray) -> list[str]:
-    """The words in a piece of text without spaces, and what it says if it is a disguised word."""
+def known_words(counts: dict[str, int]) -> dict[str, float]:
+    """Log probability of each word by its count; beginnings of words that are none have minus infinity."""
+    total = sum(counts.values())
+    found = {word[:n]: -math.inf for word in counts for n in range(1, len(word))}
+    return found | {word: math.log(n / total) for word, n in counts.items()}
+
+
+def split_letters(letters: str, model: np.ndarray, vocabulary: dict[str, float]) -> list[str]:
+    """The likeliest words behind letters that were set apart, by Viterbi search over letters and word ends.
+
+    A path adds a letter, ends a word, or takes a whole word of ``vocabulary`` (see ``known_words``).
+    A run of one character stands for one or two of its letters.
+    """
+    slots: list[list[str]] = []
+    for run in re.finditer(r"(.)\1*", letters, re.S):
+        slots.append(list(STANDS_FOR.get(run[1], run[1])))
+        if len(run[0]) > 1:
+            slots.append([*slots[-1], ""])
+    # Paths to each place by their last two characters and whether a word ended there.
+    places: list[dict[tuple[int, int, bool], tuple[float, str]]] = [{} for _ in range(len(slots) + 1)]
+
+    def reach(place: int, state: tuple[int, int, bool], score: float, text: str) -> None:
+        if state not in places[place] or score > places[place][state][0]:
+            places[place][state] = (score, text)
+
+    reach(0, (OTHER, OTHER, True), 0.0, "")
+    for place, paths in enumerate(places):
+        for (a, b, ended), (score, text) in list(paths.items()):
+            if not ended:
+                reach(place, (b, OTHER, True), score + model[a, b, OTHER], text + " ")
+        if place == len(slots):
+            break
+        for (a, b, ended), (score, text) in paths.items():
+            for c in slots[place]:
+                code = CODES.get(c, OTHER)
+                reach(place + 1, (b, code, False) if c else (a, b, ended), score + (model[a, b, code] if c else 0), text + c)
+        score, text = max(path for (_, _, ended), path in paths.items() if ended)
+        begun, end = {""}, place
+        while begun and end < len(slots):
+            begun = {word + c for word in begun for c in slots[end] if word + c in vocabulary or not word + c}
+            end += 1
+            for word in begun:
+                if vocabulary.get(word, -math.inf) > -math.inf:
+                    reach(end, (CODES.get(word[-1], OTHER), OTHER, True), score + vocabulary[word], text + word + " ")
+    return max(path for (_, _, ended), path in places[-1].items() if ended)[1].split()
+
+
+def spaced_words(run: str, model: np.ndarray, vocabulary: dict[str, float]) -> list[str]:
+    """The words in a run of letters set apart; gaps wider than its narrowest one always end a word."""
+    gap = min(map(len, re.findall(r"\s+", run)))
+    parts = re.split(rf"\s{{{gap + 1},}}", run)
+    return [word for part in parts for word in split_letters("".join(part.split()), model, vocabulary) if WORDS.fullmatch(word)]
+
+
+def plain_words(piece: str, characters: np.ndarray, vocabulary: dict[str, float] | None = None) -> list[str]:
+    """The words in a piece of text, and what it says if it is a disguised word or letters set apart."""
+    if len(piece.split()) > 1:
+        return spaced_words(piece, characters, vocabulary or {})
     words = WORDS.findall(piece)
     disguised = piece.strip(".,;:?!*\"'()[]")
     if SUSPECT.search(disguised) and len(disguised) <= LONGEST:
@@ -106,11 +164,16 @@ def plain_words(piece: str, characters: np.ndarray) -> list[str]:
 
 
 def pieces_of(text: str | None) -> set[str]:
-    """The distinct pieces of a text in lower case; letters set apart by spaces make one piece more."""
+    """The distinct pieces of a text in lower case.
+
+    Letters set apart by spaces make two pieces more: with their spaces, to be split into words,
+    and without them, in case they are one word that is not known.
+    """
     text = (text or "").lower()
     pieces = set(text.split())
-    if sum(len(p) == 1 for p in pieces) > 2:
-        pieces.update(m[0].replace(" ", "")[:LONGEST] for m in SPACED.finditer(text))
+    if any(len(p) == 1 for p in pieces):
+        runs = [m[0] for m in SPACED.finditer(text) if any(map(str.isalpha, m[0]))]
+        pieces.update(runs, ("".join(run.split()) for run in runs))
     return pieces
 
 
@@ -121,12 +184,13 @@ def features_of(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the weights of telling features, and how they make a score."""
+    """The character model, the weights of telling features, how they make a score, and known words."""
 
     characters: np.ndarray
     weights: dict[str, float]
     slope: float
     offset: float
+    vocabulary: dict[str, float] = field(default_factory=dict)
 
     def evidence(self, texts: pd.Series, known: dict[str, list]) -> np.ndarray:
         """For each text, the sum over its distinct words of the weight of their most telling feature.
@@ -139,7 +203,7 @@ class ToxicityModel:
             for piece in pieces.difference(known):
                 weighed = [
                     (word, max(self.weights.get(f, 0.0) for f in features_of(word)))
-                    for word in plain_words(piece, self.characters)
+                    for word in plain_words(piece, self.characters, self.vocabulary)
                 ]
                 known[piece] = [pair for pair in weighed if pair[1] > 0]
             found[i] = sum(dict(pair for piece in pieces for pair in known[piece]).values())
@@ -181,32 +245,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
 
     counted = labelled.mapInPandas(count, "feature string, clean long, toxic long").groupBy("feature")
     counts = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    sizes = counts.where("feature = ''").first()
-    clean, toxic = (sizes["clean"], sizes["toxic"]) if sizes else (0, 0)
+    # The sample is bounded, and so are the features that several of its documents hold.
+    often = counts.where(f"feature = '' or toxic >= {LEAST} or (clean + toxic >= {LEAST} and feature like '%.')").toPandas()
+    sizes = often[often["feature"] == ""]
+    clean, toxic = int(sizes["clean"].sum()), int(sizes["toxic"].sum())
     if not clean or not toxic:
         return ToxicityModel(characters, {}, 0.0, 30.0 if toxic else -30.0)
-    weight = F.log(((F.col("toxic") + 0.1) / toxic) / ((F.col("clean") + 0.5) / clean))
-    telling = counts.where((F.col("toxic") >= LEAST) & (F.col("feature") != "")).select("feature", weight.alias("weight"))
-    weights = {row["feature"]: row["weight"] for row in telling.where("weight >= 3").collect()}
+    often = often[often["feature"] != ""]
+    weight = np.log(((often["toxic"] + 0.1) / toxic) / ((often["clean"] + 0.5) / clean))
+    telling = (often["toxic"] >= LEAST) & (weight >= 3)
+    weights = dict(zip(often["feature"][telling], weight[telling].tolist()))
+    whole = often[often["feature"].str.endswith(".")]
+    vocabulary = known_words({f[:-1]: n for f, n in zip(whole["feature"], (whole["clean"] + whole["toxic"]).tolist())})
 
-    model = ToxicityModel(characters, weights, 1.0, 0.0)
+    model = ToxicityModel(characters, weights, 1.0, 0.0, vocabulary)
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series(model.evidence(texts, {}))
 
     rows = labelled.select("label", evidence("text").alias("evidence")).toPandas()
-    return ToxicityModel(characters, weights, *_logistic(rows["evidence"].to_numpy(), rows["label"].to_numpy(float)))
+    return replace(model, **_logistic(rows["evidence"].to_numpy(), rows["label"].to_numpy(float)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through labels ``y`` over one feature, by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
+    """``slope`` and ``offset`` of a logistic curve through labels ``y`` over one feature, by Newton's method."""
     inputs, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         weights += np.linalg.solve(curve, inputs.T @ (y - p) - 1e-3 * weights)
-    return float(weights[0]), float(weights[1])
+    return {"slope": float(weights[0]), "offset": float(weights[1])}
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -153,6 +153,18 @@ def test_disguised_words_are_restored(spark):
     assert "idiot" in toxicity.plain_words("1d10t", model) and "idiot" in toxicity.pieces_of("an i d i o t said")
 
 
+def test_letters_set_apart_are_split_into_words(spark):
+    # Made up: insults as people spell them out to get past a filter.
+    model = toxicity.character_model(spark.createDataFrame([("you are an idiot and a moron",)], "text string"))
+    vocabulary = toxicity.known_words({"you": 9, "are": 9, "and": 9, "idiot": 2, "moron": 2})
+    for text, word in [
+        ("you are a m o r o n", "moron"), ("y o u i d i o t", "idiot"), ("i d ! o t.", "idiot"), ("such p o o p", "poop"),
+        ("y o u a r e " * 9 + "a n d m o r o n", "moron"), ("y  o  u   i  d  1  o  t", "idiot"),
+    ]:
+        words = {w for piece in toxicity.pieces_of(text) for w in toxicity.plain_words(piece, model, vocabulary)}
+        assert word in words, text
+
+
 @pytest.mark.parametrize("fit, score, label", [
     (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic"),
     (quality_model.fit_quality, quality_model.score_quality, "quality"),
