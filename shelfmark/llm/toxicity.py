@@ -33,7 +33,8 @@ SPACED = re.compile(r"""(?<![^\s"'(\[])[\w@$!|+*](?:\s+[\w@$!|+*]){2,}(?![^\s.,;
 SUSPECT = re.compile(r"([^\W\d_])\1\1|[^\W\d_][0-9@$!|+*._-]+[^\W\d_]|^[0-9@$!|+*][^\W\d_]{2}")
 MARKS = str.maketrans("", "", "._-")
 WORDS = re.compile(r"[^\W\d_]{3,}")
-#: Longest word that is restored; longer strings are keys and links, not disguised words.
+REPEATS = re.compile(r"(.)\1+", re.S)
+#: Longest word that is restored, its repeated characters counted once; longer strings are keys and links, not disguised words.
 LONGEST = 24
 #: Characters of the model; all others count as one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzäöüßàâçéèêëîïôûùáíóúñ"
@@ -158,8 +159,10 @@ def plain_words(piece: str, characters: np.ndarray, vocabulary: dict[str, float]
         return spaced_words(piece, characters, vocabulary or {})
     words = WORDS.findall(piece)
     disguised = piece.strip(".,;:?!*\"'()[]")
-    if SUSPECT.search(disguised) and len(disguised) <= LONGEST:
-        words.append(restore(disguised.translate(MARKS), characters))
+    if SUSPECT.search(disguised):
+        disguised = disguised.translate(MARKS)
+        if len(REPEATS.sub(r"\1", disguised)) <= LONGEST:
+            words.append(restore(disguised, characters))
     return words
 
 

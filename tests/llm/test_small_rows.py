@@ -153,6 +153,13 @@ def test_disguised_words_are_restored(spark):
     assert "idiot" in toxicity.plain_words("1d10t", model) and "idiot" in toxicity.pieces_of("an i d i o t said")
 
 
+def test_long_disguises_are_restored(spark):
+    # Made up: an insult drawn out by repeats or marks.
+    model = toxicity.character_model(spark.createDataFrame([("the moron and the moron",)], "text string"))
+    for word in ("m" + "o" * 40 + "ron", "m" + "-" * 30 + "0ron", "m.o.r.0" + "." * 20 + "n"):
+        assert "moron" in toxicity.plain_words(word, model), word
+
+
 def test_letters_set_apart_are_split_into_words(spark):
     # Made up: insults as people spell them out to get past a filter.
     model = toxicity.character_model(spark.createDataFrame([("you are an idiot and a moron",)], "text string"))
