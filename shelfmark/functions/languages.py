@@ -2,68 +2,39 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 639 languages with a two-letter code: that code, the three-letter terminology code and the
-# English names.
-LANGUAGES = """
-aa aar Afar; ab abk Abkhazian; ae ave Avestan; af afr Afrikaans; ak aka Akan; am amh Amharic; an arg Aragonese
-ar ara Arabic; as asm Assamese; av ava Avaric; ay aym Aymara; az aze Azerbaijani; ba bak Bashkir
-be bel Belarusian; bg bul Bulgarian; bi bis Bislama; bm bam Bambara; bn ben Bengali; bo bod Tibetan
-br bre Breton; bs bos Bosnian; ca cat Catalan,Valencian; ce che Chechen; ch cha Chamorro; co cos Corsican
-cr cre Cree; cs ces Czech; cu chu Church Slavic; cv chv Chuvash; cy cym Welsh; da dan Danish; de deu German
-dv div Divehi,Dhivehi,Maldivian; dz dzo Dzongkha; ee ewe Ewe; el ell Greek,Modern Greek; en eng English
-eo epo Esperanto; es spa Spanish,Castilian; et est Estonian; eu eus Basque; fa fas Persian; ff ful Fulah
-fi fin Finnish; fj fij Fijian; fo fao Faroese; fr fra French; fy fry Western Frisian; ga gle Irish
-gd gla Gaelic,Scottish Gaelic; gl glg Galician; gn grn Guarani; gu guj Gujarati; gv glv Manx; ha hau Hausa
-he heb Hebrew; hi hin Hindi; ho hmo Hiri Motu; hr hrv Croatian; ht hat Haitian,Haitian Creole; hu hun Hungarian
-hy hye Armenian; hz her Herero; ia ina Interlingua; id ind Indonesian; ie ile Interlingue; ig ibo Igbo
-ii iii Sichuan Yi; ik ipk Inupiaq; io ido Ido; is isl Icelandic; it ita Italian; iu iku Inuktitut
-ja jpn Japanese; jv jav Javanese; ka kat Georgian; kg kon Kongo; ki kik Kikuyu; kj kua Kuanyama; kk kaz Kazakh
-kl kal Kalaallisut,Greenlandic; km khm Khmer,Central Khmer; kn kan Kannada; ko kor Korean; kr kau Kanuri
-ks kas Kashmiri; ku kur Kurdish; kv kom Komi; kw cor Cornish; ky kir Kirghiz,Kyrgyz; la lat Latin
-lb ltz Luxembourgish; lg lug Ganda; li lim Limburgan; ln lin Lingala; lo lao Lao; lt lit Lithuanian
-lu lub Luba-Katanga; lv lav Latvian; mg mlg Malagasy; mh mah Marshallese; mi mri Maori; mk mkd Macedonian
-ml mal Malayalam; mn mon Mongolian; mr mar Marathi; ms msa Malay; mt mlt Maltese; my mya Burmese; na nau Nauru
-nb nob Norwegian Bokmål; nd nde North Ndebele; ne nep Nepali; ng ndo Ndonga; nl nld Dutch,Flemish
-nn nno Norwegian Nynorsk; no nor Norwegian; nr nbl South Ndebele; nv nav Navajo; ny nya Chichewa,Nyanja
-oc oci Occitan; oj oji Ojibwa; om orm Oromo; or ori Oriya; os oss Ossetian; pa pan Punjabi,Panjabi; pi pli Pali
-pl pol Polish; ps pus Pashto,Pushto; pt por Portuguese; qu que Quechua; rm roh Romansh; rn run Rundi
-ro ron Romanian,Moldavian; ru rus Russian; rw kin Kinyarwanda; sa san Sanskrit; sc srd Sardinian; sd snd Sindhi
-se sme Northern Sami; sg sag Sango; si sin Sinhala,Sinhalese; sk slk Slovak; sl slv Slovenian; sm smo Samoan
-sn sna Shona; so som Somali; sq sqi Albanian; sr srp Serbian; ss ssw Swati; st sot Southern Sotho
-su sun Sundanese; sv swe Swedish; sw swa Swahili; ta tam Tamil; te tel Telugu; tg tgk Tajik; th tha Thai
-ti tir Tigrinya; tk tuk Turkmen; tl tgl Tagalog; tn tsn Tswana; to ton Tonga; tr tur Turkish; ts tso Tsonga
-tt tat Tatar; tw twi Twi; ty tah Tahitian; ug uig Uighur,Uyghur; uk ukr Ukrainian; ur urd Urdu; uz uzb Uzbek
-ve ven Venda; vi vie Vietnamese; vo vol Volapük; wa wln Walloon; wo wol Wolof; xh xho Xhosa; yi yid Yiddish
-yo yor Yoruba; za zha Zhuang; zh zho Chinese; zu zul Zulu
-"""
-# Bibliographic codes where they differ from the terminology codes.
-BIBLIOGRAPHIC = {
-    "bod": "tib", "ces": "cze", "cym": "wel", "deu": "ger", "ell": "gre", "eus": "baq", "fas": "per", "fra": "fre",
-    "hye": "arm", "isl": "ice", "kat": "geo", "mkd": "mac", "mri": "mao", "msa": "may", "mya": "bur", "nld": "dut",
-    "ron": "rum", "slk": "slo", "sqi": "alb", "zho": "chi",
-}
-# Languages that have a three-letter code only and are common in records.
-OTHERS = {"Ancient Greek": "grc", "Filipino": "fil", "Hawaiian": "haw", "Low German": "nds", "Scots": "sco", "Sicilian": "scn", "Syriac": "syr"}
-
-_ENTRIES = [entry.split(maxsplit=2) for entry in LANGUAGES.replace("\n", ";").split(";") if entry.strip()]
-TERMINOLOGY_CODES = {short: code for short, code, _ in _ENTRIES}
-BIBLIOGRAPHIC_CODES = OTHERS | {
-    name: BIBLIOGRAPHIC.get(code, code) for _, code, names in _ENTRIES for name in names.strip().split(",")
-}
-
-
-def _literal_map(pairs) -> Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)])
+from shelfmark.functions.language_names import LANGUAGES
+
+# Names in common use that the standard spells otherwise or gives to several languages.
+OTHER_NAMES = {"Greek": "gre", "Khmer": "khm", "Tonga": "ton"}
+
+
+def spellings(names: str) -> list[str]:
+    """The names of an entry such as ``Greek, Modern (1453-)``: as they stand, without notes, and in natural order."""
+    found = [names, *names.split("; ")]
+    found += [name.replace("(Other)", "languages") for name in found]
+    found += [re.sub(r" \(.*?\)", "", name) for name in found]
+    return found + [" ".join(reversed(name.split(", "))) for name in found if name.count(", ") == 1 and ";" not in name]
+
+
+_ENTRIES = [entry.split(" ", 3) for entry in LANGUAGES.strip().splitlines()]
+TERMINOLOGY_CODES = {short: code for _, code, short, _ in _ENTRIES if short != "-"}
+BIBLIOGRAPHIC_CODES = {name.lower(): code for code, _, _, names in _ENTRIES for name in spellings(names)}
+BIBLIOGRAPHIC_CODES |= {name.lower(): code for name, code in OTHER_NAMES.items()}
+
+
+def _literal_map(codes: dict[str, str]) -> Column:
+    """A constant map, made from one text because a literal for each entry slows planning."""
+    return F.str_to_map(F.lit("\n".join(f"{name}={code}" for name, code in codes.items())), F.lit("\n"), F.lit("="))
 
 
 def language_code(name: Column) -> Column:
     """The bibliographic code of an English language name (case ignored), else NULL."""
-    return F.try_element_at(_literal_map((k.lower(), v) for k, v in BIBLIOGRAPHIC_CODES.items()), F.lower(name))
+    return F.try_element_at(_literal_map(BIBLIOGRAPHIC_CODES), F.lower(name))
 
 
 def language_codes(names: Column) -> Column:
@@ -73,4 +44,4 @@ def language_codes(names: Column) -> Column:
 
 def terminology_code(code: Column) -> Column:
     """A two-letter code as a three-letter terminology code, else NULL."""
-    return F.try_element_at(_literal_map(TERMINOLOGY_CODES.items()), F.lower(code))
+    return F.try_element_at(_literal_map(TERMINOLOGY_CODES), F.lower(code))

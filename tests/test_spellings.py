@@ -41,3 +41,12 @@ def test_languages_have_codes(spark, name, code):
 
 def test_two_letter_codes(spark):
     assert apply(spark, languages.terminology_code, ["uk", "DE", "xx"]) == ["ukr", "deu", None]
+
+
+def test_every_language_of_the_standard_has_its_code(spark):
+    codes = {
+        "Cebuano": "ceb", "Cherokee": "chr", "Coptic": "cop", "Akkadian": "akk", "Yakut": "sah", "Sumerian": "sux",
+        "Old English": "ang", "Greek, Modern (1453-)": "gre", "Spanish; Castilian": "spa", "Bantu languages": "bnt", "Tonga": "ton",
+    }
+    assert apply(spark, languages.language_code, list(codes)) == list(codes.values())
+    assert len(set(languages.BIBLIOGRAPHIC_CODES.values())) == 486
