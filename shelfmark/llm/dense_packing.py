@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -21,40 +21,29 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 #: Id that ends each document.
 END_ID = 0
-#: Words whose ids a Python worker remembers.
-CACHED_WORDS = 800_000
-#: A token never goes on at a space before a word, so texts can be taken apart there.
-BEFORE_WORD = re.compile(r" (?=\S)")
+#: How the tokenizer splits texts before it joins bytes.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 class ByteEncoder:
-    """Ids of texts, encoded word by word, so that a worker encodes a word once as long as it remembers it."""
+    """Ids of texts by a tokenizer file with byte-level pairs, read by the faster of two libraries."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}  # ids of a word with a space before it
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        # The file writes printable bytes as themselves and the others as the characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in printable]
+        byte_of = {chr(c): c for c in printable} | {chr(256 + n): c for n, c in enumerate(others)}
+        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in settings["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for a null or empty one."""
-        first, *words = (text or "").split(" ")
-        missing = {word for word in words if word not in self.known}
-        if any(not word or word[0].isspace() for word in missing):
-            # Several spaces in a row belong together.
-            first, *words = BEFORE_WORD.split(text)
-            missing = {word for word in words if word not in self.known}
-        if missing:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                missing = set(words)
-            self.known |= zip(missing, self._ids([" " + word for word in missing]))
-        ids = [*self._ids([first]), *map(self.known.__getitem__, words)]
-        return np.frombuffer(b"".join(ids), dtype="<u4")
-
-    def _ids(self, words: list[str]) -> Iterator[bytes]:
-        for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoded.ids, dtype="<u4").tobytes()
+        return self.encoding.encode_to_numpy(text or "", allowed_special="all")
 
 
 _encoders: dict[str, ByteEncoder] = {}
@@ -63,7 +52,6 @@ _encoders: dict[str, ByteEncoder] = {}
 def encoder(path: str) -> ByteEncoder:
     """This worker's encoder for a tokenizer file."""
     if path not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         _encoders[path] = ByteEncoder(path)
     return _encoders[path]
 
