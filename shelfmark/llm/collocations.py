@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,6 +132,16 @@ def candidate_table(candidates: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
+def shared_table(documents: DataFrame, table: np.ndarray) -> Broadcast:
+    """The table for all tasks; compressed, it takes no more room than its candidates need."""
+    return documents.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
+
+def received(shared: Broadcast) -> np.ndarray:
+    """The table as a task reads it."""
+    return np.frombuffer(zlib.decompress(shared.value), dtype=np.uint8)
+
+
 def over_texts(documents: DataFrame, look: Callable[[Iterator[Words]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """Apply ``look`` to the words of all documents, some at a time; texts without ``lang`` are ``und``."""
 
@@ -147,12 +157,11 @@ def over_texts(documents: DataFrame, look: Callable[[Iterator[Words]], Iterator[
     return documents.select("lang", "text").mapInPandas(read, schema)
 
 
-def shard_candidates(documents: DataFrame, size: int, support: int, known: np.ndarray) -> DataFrame:
+def shard_candidates(documents: DataFrame, size: int, support: int, known: Broadcast) -> DataFrame:
     """Hashes of the phrases of ``size`` words that are frequent in a shard, for each such shard.
 
-    ``known`` is the table of the frequent phrases that are shorter.
+    ``known`` is the shared table of the frequent phrases that are shorter.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def counted(phrases: list[np.ndarray]) -> pd.DataFrame:
         found, counts = np.unique(np.concatenate(phrases), return_counts=True)
@@ -161,10 +170,11 @@ def shard_candidates(documents: DataFrame, size: int, support: int, known: np.nd
 
     def mine(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
         waiting: list[np.ndarray] = []
+        table = received(known)
         for words in groups:
             phrases, whole = words.phrases(size)
             if size > 1 and len(phrases):
-                shorter = in_table(shared.value, words.phrases(size - 1)[0])
+                shorter = in_table(table, words.phrases(size - 1)[0])
                 whole &= shorter[:-1] & shorter[1:]
             waiting.append(phrases[whole])
             if sum(map(len, waiting)) > PHRASES_AT_ONCE:
@@ -186,18 +196,20 @@ def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = L
     """
     table = np.zeros(2**TABLE_BITS // 8, dtype=np.uint8)
     for size in range(1, longest + 1):
-        table |= candidate_table(shard_candidates(documents, size, support, table))
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+        known = shared_table(documents, table)
+        table |= candidate_table(shard_candidates(documents, size, support, known))
+        known.destroy()
+    shared = shared_table(documents, table)
 
     def count(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
-        seen = PhraseTotals()
+        table, seen = received(shared), PhraseTotals()
         for words in groups:
             totals = np.bincount(words.document, minlength=len(words.langs))
             yield pd.DataFrame({"lang": words.langs, "phrase": "", "count": totals}).groupby(["lang", "phrase"], as_index=False).sum()
             for size in range(1, longest + 1):
                 phrases, whole = words.phrases(size)
                 at = np.flatnonzero(whole)
-                seen.add(words, size, phrases, at[in_table(shared.value, phrases[at])])
+                seen.add(words, size, phrases, at[in_table(table, phrases[at])])
             if len(seen.names) > PHRASES_AT_ONCE // 8:
                 yield seen.rows()
                 seen = PhraseTotals()
