@@ -35,9 +35,11 @@ RANKED_APART = 64
 #: candidates than it can hold, more phrases pass and are counted; the result stays the same.
 TABLE_BITS = 28
 BLOCK_BITS = 22
-#: Characters of text read together, and phrases whose counts are put together.
-TEXT_AT_ONCE = 4_000_000
+#: Characters of text read together, hashes whose counts are put together, and phrases written out before a
+#: task hands its counts on.
+TEXT_AT_ONCE = 2_000_000
 PHRASES_AT_ONCE = 8_000_000
+NAMES_AT_ONCE = 200_000
 
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 BREAK = b"\xff"
@@ -210,7 +212,7 @@ def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = L
                 phrases, whole = words.phrases(size)
                 at = np.flatnonzero(whole)
                 seen.add(words, size, phrases, at[in_table(table, phrases[at])])
-            if len(seen.names) > PHRASES_AT_ONCE // 8:
+            if len(seen.names) > NAMES_AT_ONCE:
                 yield seen.rows()
                 seen = PhraseTotals()
         yield seen.rows()
