@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.running import bucket_count, running_total
@@ -56,6 +56,12 @@ def source_targets(
     )
 
 
+def place(seed: int = SEED) -> Column:
+    """A document's place in the shuffled order of its source, from its id, or from its text if it has none."""
+    by_text = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed)))
+    return F.shiftrightunsigned(F.coalesce(by_text, F.xxhash64("doc_id", F.lit(seed))), 1)
+
+
 def mix_sources(
     documents: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -73,10 +79,8 @@ def mix_sources(
     takes the same ones.  A document
     without words has no copies.  An empty table gives an empty result.
     """
-    by_text = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed)))
-    shuffled = F.shiftrightunsigned(F.coalesce(by_text, F.xxhash64("doc_id", F.lit(seed))), 1)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = saved(documents.select("doc_id", *keep, "source", size.alias("size"), shuffled.alias("place")), "mix-sizes")
+    sizes = saved(documents.select("doc_id", *keep, "source", size.alias("size"), place(seed).alias("place")), "mix-sizes")
     buckets = bucket_count(sizes.count())
 
     targets = source_targets(sizes, weights, share, repeats).withColumn(
@@ -105,6 +109,25 @@ def mix_sources(
     )
 
 
+def mixed_documents(documents: DataFrame, repeats: int = REPEATS) -> DataFrame:
+    """The documents themselves, each as often as the mix takes it, with all their columns.
+
+    Each turn of a source ends at one place in its order.  So only these last places are looked up
+    while the documents are read once more, and no text has to move.  Equal rows without an id share
+    a place and are taken together.
+    """
+    at = F.struct("_place", "doc_id")
+    rows = documents.select("doc_id", "text", "source", place().alias("_place"), F.col("source").alias("_from"))
+    mix = mix_sources(rows, repeats=repeats, keep=("_place", "_from")).where("copies > 0")
+    turns = [F.max(F.when(F.col("copies") > turn, at)).alias(f"_last{turn}") for turn in range(repeats)]
+    lasts = saved(mix.groupBy("_from").agg(*turns), "mix-turns")
+    placed = documents.withColumn("_place", place()).where(F.col("text").rlike(WORD))
+    placed = placed.join(lasts, F.col("source").eqNullSafe(F.col("_from")))
+    taken = [F.when(at <= F.col(f"_last{turn}"), 1).otherwise(0) for turn in range(repeats)]
+    copies = F.array_repeat(F.lit(0), reduce(lambda a, b: a + b, taken))
+    return placed.withColumn("_copy", F.explode(copies)).select(documents.columns)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that the training mix takes of each document in ``documents``."""
     return mix_sources(read_table(spark, tables_dir, "documents")).select(

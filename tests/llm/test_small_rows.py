@@ -213,3 +213,13 @@ def test_packed_pieces_hold_every_token(documents, texts):
 def test_digest_of_nothing_removed(spark):
     found = repeats.without_repeats(spark.createDataFrame([(1, "short")], "doc_id long, text string"))
     assert hashlib.sha256(found.first()["kept"]).hexdigest() == hashlib.sha256(b"short").hexdigest()
+
+
+def test_documents_are_repeated_as_the_mix_says(spark):
+    rows = [(i, "w " * (i % 9), ["hot", None, f"s{i % 5}"][i % 3], 7) for i in range(2000)] + [(None, "one two", "hot", 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int").repartition(4)
+    expected = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(documents).collect() if r["copies"]}
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == documents.columns
+    assert Counter(r["doc_id"] for r in mixed.collect()) == expected
+    assert mixing.mixed_documents(documents.limit(0)).count() == 0
