@@ -50,11 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as many times as it takes them."""
-    # Ids can be missing, so the rows are numbered; they are stored to keep their numbers.
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    taken = mixing.mix_sources(rows, keep=("_row",)).where("copies > 0").select("_row", "copies")
-    repeated = rows.join(taken, "_row").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
