@@ -190,11 +190,15 @@ def normalize_records(spark: SparkSession, root: str, out: str | None = None) ->
     return labelled.drop("doc")
 
 
+def gated_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records with Dublin Core metadata that pass the set and deleted gates, with all mapped fields."""
+    r = normalize.oai_outcome(_with_metadata(spark, root))
+    return r.filter(~F.col("reason").isin("deleted", "sets") | F.col("reason").isNull())
+
+
 def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
     """Dublin Core records that pass the set and deleted gates, mapped to record fields."""
-    r = normalize.oai_outcome(_with_metadata(spark, root))
-    kept = r.filter(~F.col("reason").isin("deleted", "sets") | F.col("reason").isNull())
-    return kept.select(
+    return gated_records(spark, root).select(
         *KEY,
         "source",
         "doc_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import contributors, dates, uris
@@ -49,11 +49,12 @@ def split_xml_page_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_content(spark: SparkSession, root: str) -> DataFrame:
     """Solr docs that describe metadata (format type 'metadata', case and padding ignored)."""
-    r = _solr(_xml_rows(spark, root, ["solr"]))
+    r = with_solr_fields(_xml_rows(spark, root, ["solr"]))
     return r.filter(gates.solr_metadata_gate(F.col("s_format"))).select(*KEY, "doc_id")
 
 
-def _solr(r: DataFrame) -> DataFrame:
+def with_solr_fields(r: DataFrame) -> DataFrame:
+    """Add the named fields of parsed Solr documents, each as a column of its own."""
     x = F.col("x_solr")
 
     def field(kind: str, name: str):
@@ -79,7 +80,7 @@ def _solr(r: DataFrame) -> DataFrame:
 
 def merge_contributor_roles(spark: SparkSession, root: str) -> DataFrame:
     """Solr contributors: distinct union of author, origins and investigators, plus the author's email."""
-    r = _solr(_xml_rows(spark, root, ["solr"]))
+    r = with_solr_fields(_xml_rows(spark, root, ["solr"]))
     return r.select(
         *KEY,
         contributors.merged_roles(F.col("s_author"), F.col("s_origins"), F.col("s_investigators")).alias("contributors"),
@@ -87,17 +88,21 @@ def merge_contributor_roles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def solr_uri() -> Column:
+    """The canonical URI of a Solr document: its DOI as a link, else its identifier."""
+    ident = strip(F.col("s_identifier"))
+    return F.when(ident.startswith("doi:"), F.concat(F.lit(uris.DOI_PREFIX), F.substring(ident, 5, 1 << 30))).otherwise(ident)
+
+
 def normalize_solr(spark: SparkSession, root: str) -> DataFrame:
     """Solr data-catalog records that pass the metadata gate, with DOIs preferred as canonical URIs."""
-    r = _solr(_xml_rows(spark, root, ["solr"])).filter(gates.solr_metadata_gate(F.col("s_format")))
-    ident = strip(F.col("s_identifier"))
-    canonical = F.when(ident.startswith("doi:"), F.concat(F.lit(uris.DOI_PREFIX), F.substring(ident, 5, 1 << 30))).otherwise(ident)
+    r = with_solr_fields(_xml_rows(spark, root, ["solr"])).filter(gates.solr_metadata_gate(F.col("s_format")))
     return r.select(
         *KEY,
         "doc_id",
         F.col("s_title").alias("title"),
         dates.to_instant(F.col("s_modified")).alias("provider_updated_at"),
-        canonical.alias("canonical_uri"),
+        solr_uri().alias("canonical_uri"),
         (F.lower(strip(F.col("s_public"))) == "true").alias("free_to_read"),
     )
 
@@ -117,20 +122,25 @@ def annotated_contributors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def normalize_doe(spark: SparkSession, root: str) -> DataFrame:
-    """Energy-report RDF records mapped to record fields."""
-    r = _xml_rows(spark, root, ["doe"])
+def doe_uri() -> Column:
+    """The canonical URI of an energy report: its DOI as a link, else its citation link."""
     x = F.col("x_doe")
     doi = strip(x.getField("dc:doi"))
-    canonical = F.when(F.coalesce(doi, F.lit("")) != "", F.concat(F.lit(uris.DOI_PREFIX), doi)).otherwise(
+    return F.when(F.coalesce(doi, F.lit("")) != "", F.concat(F.lit(uris.DOI_PREFIX), doi)).otherwise(
         strip(x.getField("dcq:identifier-citation"))
     )
+
+
+def normalize_doe(spark: SparkSession, root: str) -> DataFrame:
+    """Energy-report RDF records mapped to record fields."""
+    r = _xml_rows(spark, root, ["doe"])
+    x = F.col("x_doe")
     return r.select(
         *KEY,
         "doc_id",
         normalize.text_trimmed(x.getField("dc:title")).alias("title"),
         dates.to_instant(x.getField("dc:dateEntry")).alias("provider_updated_at"),
-        canonical.alias("canonical_uri"),
+        doe_uri().alias("canonical_uri"),
         normalize.text_trimmed(x.getField("dcq:publisherSponsor")).alias("sponsor"),
     )
 
