@@ -30,16 +30,16 @@ from shelfmark.operators.joins import bounded_broadcast
 
 # The override kinds a provider can be given, and what each changes.
 OVERRIDE_KINDS = {
-    "header_and_identifiers": "URIs from the header identifier, then the identifiers; the first found is canonical",
-    "identifiers_only": "URIs from the identifiers alone, without the DOI preference",
-    "identifiers_then_relations": "URIs from the identifiers, then the relations",
-    "relations_then_identifiers": "URIs from the relations, then the identifiers; an article-type gate replaces the set and deleted gates",
-    "doi_identifiers": "the last description; DOI links of the identifiers as object URIs, the first one canonical",
+    "header_and_identifier_uris": "URIs from the header identifier, then the identifiers; the first found is canonical",
+    "identifier_uris_only": "URIs from the identifiers alone, without the DOI preference",
+    "relation_uris_last": "URIs from the identifiers, then the relations",
+    "relation_uris_first": "URIs from the relations, then the identifiers; an article-type gate replaces the set and deleted gates",
+    "last_description": "the last description; DOI links of the identifiers as object URIs, the first one canonical",
     "header_canonical": "canonical URI built from the template and the last ':'-part of the header identifier",
     "template_canonical": "canonical URI built from the template and the last part (after '/', ':' or '=') of the first identifier; identifiers containing '10.' become DOI links",
     "second_description": "the second description, else the first",
     "all_sets": "records pass only when every set is approved",
-    "unmapped_languages": "languages kept as given, not coded",
+    "languages_as_given": "languages kept as given, not coded",
     "people_and_organizations": "organizations keep their whole names, people lose the years of their lives",
 }
 
@@ -102,11 +102,11 @@ def override_uris() -> Column:
         F.transform(ten_dot, lambda s: F.concat(F.lit(uris.DOI_PREFIX), s)).alias("objectUris"),
     )
     return (
-        F.when(_kind("header_and_identifiers"), by_header)
-        .when(_kind("identifiers_only"), only_ids)
-        .when(_kind("identifiers_then_relations"), ids_rel)
-        .when(_kind("relations_then_identifiers"), rel_ids)
-        .when(_kind("doi_identifiers"), doi_struct)
+        F.when(_kind("header_and_identifier_uris"), by_header)
+        .when(_kind("identifier_uris_only"), only_ids)
+        .when(_kind("relation_uris_last"), ids_rel)
+        .when(_kind("relation_uris_first"), rel_ids)
+        .when(_kind("last_description"), doi_struct)
         .when(_kind("header_canonical"), header_built)
         .when(_kind("template_canonical"), template_built)
         .otherwise(base)
@@ -116,7 +116,7 @@ def override_uris() -> Column:
 def override_description() -> Column:
     d = F.col("dc_description")
     return (
-        F.when(_kind("doi_identifiers"), F.try_element_at(d, F.lit(-1)))
+        F.when(_kind("last_description"), F.try_element_at(d, F.lit(-1)))
         .when(_kind("second_description"), F.coalesce(F.get(d, 1), F.get(d, 0)))
         .otherwise(F.get(d, 0))
     )
@@ -134,7 +134,7 @@ def override_contributors() -> Column:
 
 def override_languages() -> Column:
     given = F.coalesce(F.col("dc_language"), F.array().cast("array<string>"))
-    return F.when(_kind("unmapped_languages"), given).otherwise(languages.language_codes(F.col("dc_language")))
+    return F.when(_kind("languages_as_given"), given).otherwise(languages.language_codes(F.col("dc_language")))
 
 
 def override_gate() -> tuple[Column, Column]:
@@ -144,7 +144,7 @@ def override_gate() -> tuple[Column, Column]:
     sets_ok = F.when(_kind("all_sets"), passes_all_sets(F.col("sets"), F.col("approved_sets"))).otherwise(
         passes_set_rule(F.col("sets"), F.col("set_rule"), F.col("approved_sets"))
     )
-    content = _kind("relations_then_identifiers")
+    content = _kind("relation_uris_first")
     reason = (
         F.when(content & deleted, F.lit("deleted"))
         .when(content & ~article, F.lit("type"))

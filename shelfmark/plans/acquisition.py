@@ -96,8 +96,9 @@ def owner_contributors(items: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def enrich_owners(spark: SparkSession, root: str, owners: DataFrame) -> DataFrame:
-    """Fetched items with owner names from ``owners`` (owner_id, first_name, last_name)."""
+def enrich_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched items with the names of their owners from the ``owners`` table."""
+    owners = read_table(spark, root, "owners")
     fetched, _ = fetched_items(read_table(spark, root, "responses"))
     items = fetched.select("url", F.col("j.owner").alias("owner"))
     return owner_contributors(items, owners).select("url", "owner", "given_name", "family_name")

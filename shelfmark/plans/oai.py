@@ -210,14 +210,17 @@ def normalize_oai_dc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def normalize_oai_variants(spark: SparkSession, root: str, overrides: DataFrame) -> DataFrame:
+def normalize_oai_variants(spark: SparkSession, root: str) -> DataFrame:
     """Every OAI record mapped under its provider's override of the Dublin Core mapping.
 
-    ``overrides`` has the columns of ``variants.OVERRIDE_SCHEMA``: one row per
-    provider that departs from the plain mapping.  Records of other providers
-    are mapped plainly (``kind`` is null).  Each record carries its outcome and
+    ``provider_overrides`` has one row per provider that departs from the plain mapping.  Records of
+    other providers are mapped plainly (``kind`` is null).  Each record carries its outcome and
     reason; mapped fields are null unless the record was normalized.
     """
+    overrides = read_table(spark, root, "provider_overrides").select(
+        F.col("short_name").alias("source"), "kind", "rewrite_from", "rewrite_to",
+        F.replace("uri_template", F.lit("{}"), F.lit("{id}")).alias("template"),
+    )
     r = variants.variant_outcome(_records(spark, root), overrides)
     ok = F.col("outcome") == "normalized"
     return r.select(

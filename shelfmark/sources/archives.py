@@ -16,6 +16,7 @@ import io
 import sys
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -54,7 +55,7 @@ def _rows_of_archive(path: str, content: bytes, row_tag: str, key_tag: str):
                         break
                 yield (position, key, ET.tostring(elem, encoding="unicode"), None)
                 elem.clear()
-    except (zipfile.BadZipFile, ET.ParseError, EOFError, OSError) as exc:
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError) as exc:
         yield (None, None, None, f"{type(exc).__name__}: {exc}")
 
 

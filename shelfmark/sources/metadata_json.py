@@ -24,7 +24,7 @@ Kinds and what they carry:
   a terminology code, link built from the id.
 - ``survey``: title, abstract, last-modified date, link built from the id, DOI
   link as object URI, authors parsed from their display names.
-- ``datahub``: notes as description, a dataset link built from the name, the
+- ``data_hub``: notes as description, a dataset link built from the name, the
   source URL and DOI extras as object URIs, authors told apart from
   organizations (an e-mail attaches only to a sole author with a sole e-mail,
   otherwise each e-mail becomes a nameless agent), license, lower-cased tags,
@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import agents, dates, languages, names
 from shelfmark.functions.text import strip
 
-KINDS = ("repository", "dataset", "award", "registration", "course", "survey", "datahub", "collection")
+KINDS = ("repository", "dataset", "award", "registration", "course", "survey", "data_hub", "collection")
 
 SCHEMAS = {
     "repository": "article_id string, title string, description string, authors array<struct<author_name:string>>, "
@@ -56,7 +56,7 @@ SCHEMAS = {
     "course": "id string, title string, update_date string, language string, owner string",
     "survey": "id string, title string, docAbstract string, lastModifiedDate string, doi string, "
     "contributors struct<authors:array<struct<text:string>>>, publisher string, publicationYear string",
-    "datahub": "id string, name string, title string, notes string, metadata_modified string, metadata_created string, "
+    "data_hub": "id string, name string, title string, notes string, metadata_modified string, metadata_created string, "
     "url string, extras array<struct<key:string,value:string>>, author string, author_email string, "
     "license_title string, license_url string, license_id string, tags array<struct<name:string>>, isopen boolean",
     "collection": "id string, name string, description string, authors string, url string, full_dataset_url string, "
@@ -257,7 +257,7 @@ def with_emails(listed: Column, emails: Column) -> Column:
     return F.transform(listed, one)
 
 
-def datahub_mapping(x: Column, template: str) -> dict[str, Column]:
+def data_hub_mapping(x: Column, template: str) -> dict[str, Column]:
     dois = F.transform(F.filter(F.coalesce(x["extras"], F.array()), lambda e: e["key"].isin("DOI", "DOI:")), lambda e: e["value"])
     url = x["url"]
     emails = F.filter(F.split(F.coalesce(x["author_email"], F.lit("")), r"[\s,;]+"), lambda e: e != "")
@@ -314,8 +314,8 @@ def _mapping(kind: str, x: Column, t: dict[str, str]) -> dict[str, Column]:
         return course_mapping(x, F.col("_owner_name"), t["course"])
     if kind == "survey":
         return survey_mapping(x, t["survey"])
-    if kind == "datahub":
-        return datahub_mapping(x, t["datahub"])
+    if kind == "data_hub":
+        return data_hub_mapping(x, t["data_hub"])
     return collection_mapping(x)
 
 
@@ -327,7 +327,7 @@ def normalize_json_records(
     """Normalize JSON records of the eight kinds, with an outcome and reason per record.
 
     ``owners`` (``owner_id``, ``name``) names course owners; ``templates``
-    holds '{id}' link templates for 'award', 'course', 'survey' and 'datahub'
+    holds '{id}' link templates for 'award', 'course', 'survey' and 'data_hub'
     (filled with the dataset name) and the base URL for 'registration' paths.
     Records are rejected for an unknown kind, a record that does not parse, a
     test registration, or a missing title, date or canonical URI.
@@ -337,7 +337,7 @@ def normalize_json_records(
     generated code of each stage small, and the kind filter reaches the scan
     (or prunes whole branches when the input is itself a union by kind).
     """
-    t = {"award": "{id}", "course": "{id}", "survey": "{id}", "registration": "", "datahub": "{id}"}
+    t = {"award": "{id}", "course": "{id}", "survey": "{id}", "registration": "", "data_hub": "{id}"}
     t.update(templates or {})
     kind = F.col("kind")
     branches = []

@@ -14,7 +14,7 @@ def rec(kind, doc_id, body):
 def run(spark, rows, owners=None):
     df = spark.createDataFrame(rows, "source string, doc_id string, kind string, doc string")
     o = spark.createDataFrame(owners, "owner_id long, name string") if owners else None
-    templates = {"award": "http://a.example/{id}", "course": "http://c.example/{id}", "survey": "http://s.example/{id}", "registration": "http://r.example", "datahub": "http://hub.example/{id}"}
+    templates = {"award": "http://a.example/{id}", "course": "http://c.example/{id}", "survey": "http://s.example/{id}", "registration": "http://r.example", "data_hub": "http://hub.example/{id}"}
     return {r.doc_id: r for r in metadata_json.normalize_json_records(df, o, templates).collect()}
 
 
@@ -60,14 +60,14 @@ def test_six_kinds(spark):
     assert (out["pod"].outcome, out["pod"].reason) == ("rejected", "kind")
 
 
-def test_datahub_authors_emails_and_collections(spark):
+def test_data_hub_authors_emails_and_collections(spark):
     # Names and e-mail addresses below are made up for the test.
     out = run(
         spark,
         [
-            rec("datahub", "sole", {"name": "set-1", "title": "Lake", "metadata_modified": "2024-01-02T03:04:05", "author": "Ann Lee", "author_email": "ann@x.example", "isopen": True, "metadata_created": "2023-12-31T00:00:00", "license_url": "http://l.example/by", "license_title": "By", "license_id": "by", "url": "http://src.example/1", "extras": [{"key": "DOI:", "value": "10.3/z"}, {"key": "other", "value": "x"}], "tags": [{"name": "Water"}]}),
-            rec("datahub", "many", {"name": "set-2", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Bo Kim and Cy Do <em>et al.</em>,Lake Observation Council", "author_email": "b@x.example,c@x.example"}),
-            rec("datahub", "noemail", {"name": "set-3", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Dee Fox", "author_email": ""}),
+            rec("data_hub", "sole", {"name": "set-1", "title": "Lake", "metadata_modified": "2024-01-02T03:04:05", "author": "Ann Lee", "author_email": "ann@x.example", "isopen": True, "metadata_created": "2023-12-31T00:00:00", "license_url": "http://l.example/by", "license_title": "By", "license_id": "by", "url": "http://src.example/1", "extras": [{"key": "DOI:", "value": "10.3/z"}, {"key": "other", "value": "x"}], "tags": [{"name": "Water"}]}),
+            rec("data_hub", "many", {"name": "set-2", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Bo Kim and Cy Do <em>et al.</em>,Lake Observation Council", "author_email": "b@x.example,c@x.example"}),
+            rec("data_hub", "noemail", {"name": "set-3", "title": "Lake", "metadata_modified": "2024-01-02", "author": "Dee Fox", "author_email": ""}),
             rec("collection", "col", {"name": "Maps", "authors": "Eve Gray, Fay Hill and Gus Ives", "url": "http://c.example/1", "DOI": "10.4/m", "paper_url": "http://p.example/1", "modify_date": "2024-06-01T00:00:00"}),
         ],
     )

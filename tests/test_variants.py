@@ -60,13 +60,13 @@ def test_overrides_change_only_their_field(spark):
         ],
         [
             ("hdr", "header_canonical", None, None, "http://pmc.example/PMC{id}"),
-            ("rel", "relations_then_identifiers", None, None, None),
-            ("doi", "doi_identifiers", None, None, None),
+            ("rel", "relation_uris_first", None, None, None),
+            ("doi", "last_description", None, None, None),
             ("tpl", "template_canonical", None, None, "http://s.example/studies/{id}"),
             ("second", "second_description", None, None, None),
-            ("langs", "unmapped_languages", None, None, None),
+            ("langs", "languages_as_given", None, None, None),
             ("people", "people_and_organizations", None, None, None),
-            ("rewrite", "header_and_identifiers", "http://hdl.example/", "http://repo.example/", None),
+            ("rewrite", "header_and_identifier_uris", "http://hdl.example/", "http://repo.example/", None),
         ],
     )
     plain = out["plain"]
@@ -105,9 +105,9 @@ def test_gates_under_overrides(spark):
         ],
         [
             ("all", "all_sets", None, None, None),
-            ("notarticle", "relations_then_identifiers", None, None, None),
-            ("article", "relations_then_identifiers", None, None, None),
-            ("gone", "relations_then_identifiers", None, None, None),
+            ("notarticle", "relation_uris_first", None, None, None),
+            ("article", "relation_uris_first", None, None, None),
+            ("gone", "relation_uris_first", None, None, None),
             ("empty", "people_and_organizations", None, None, None),
         ],
     )
@@ -124,7 +124,7 @@ def test_unparsable_and_undated_records_are_rejected(spark):
     out = run(
         spark,
         [rec("bad", well_formed=False), rec("nodate", datestamp="Yesterday"), rec("nouri", dc_identifier=["none"])],
-        [("nouri", "identifiers_only", None, None, None)],
+        [("nouri", "identifier_uris_only", None, None, None)],
     )
     assert (out["bad"].outcome, out["bad"].reason) == ("rejected", "parse")
     assert (out["nodate"].outcome, out["nodate"].reason) == ("rejected", "date")
