@@ -9,6 +9,7 @@ shorter ones in them are already known to be frequent.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ SUPPORT = 30
 LONGEST = 4
 #: Parts of the corpus that are mined on their own.  Their number is fixed, so that the support within each
 #: stays well above one occurrence however large the corpus grows; many tasks share a shard.
-SHARDS = 10
+SHARDS = 5
 #: A phrase is left out if a longer one around it has so many hundredths of its occurrences.
 COVERED = 80
 #: Phrases returned for each language, and parts of a language that are ranked on their own first.
@@ -39,7 +40,7 @@ BLOCK_BITS = 22
 #: task hands its counts on.
 TEXT_AT_ONCE = 2_000_000
 PHRASES_AT_ONCE = 8_000_000
-NAMES_AT_ONCE = 200_000
+NAMES_AT_ONCE = 400_000
 
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 BREAK = b"\xff"
@@ -94,6 +95,7 @@ class PhraseTotals:
     def __init__(self) -> None:
         self.names: dict[int, tuple[str, str]] = {}
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
+        self.totals: Counter[str] = Counter()
 
     def add(self, words: Words, size: int, phrases: np.ndarray, places: np.ndarray) -> None:
         """Count the phrases of ``size`` words at ``places``."""
@@ -103,12 +105,23 @@ class PhraseTotals:
             if phrase not in self.names:
                 self.names[phrase] = words.langs[words.document[place]], words.phrase(place, size)
 
+    def add_totals(self, words: Words) -> None:
+        """Count all words for their languages."""
+        for lang, count in zip(words.langs, np.bincount(words.document, minlength=len(words.langs)).tolist()):
+            self.totals[lang] += count
+
     def rows(self) -> pd.DataFrame:
-        """``lang``, ``phrase`` and ``count``."""
-        hashes, counts = (np.concatenate(columns) for columns in zip(*self.found)) if self.found else ([], [])
-        totals = pd.Series(counts, dtype="int64").groupby(np.asarray(hashes, dtype=np.uint64)).sum()
-        langs, phrases = zip(*map(self.names.__getitem__, totals.index)) if len(totals) else ((), ())
-        return pd.DataFrame({"lang": langs, "phrase": phrases, "count": totals.to_numpy()})
+        """``lang``, ``phrase`` and ``count``; the empty phrase has the number of all words."""
+        langs, phrases, counts = list(self.totals), [""] * len(self.totals), [*self.totals.values()]
+        if self.found:
+            hashes, found = (np.concatenate(columns) for columns in zip(*self.found))
+            hashes, at = np.unique(hashes, return_inverse=True)
+            for lang, phrase in map(self.names.__getitem__, hashes.tolist()):
+                langs.append(lang)
+                phrases.append(phrase)
+            counts = np.concatenate([np.array(counts, dtype=np.int64), np.bincount(at, found).astype(np.int64)])
+        # Plain objects, as long columns of texts may otherwise come in several pieces that Spark can't take.
+        return pd.DataFrame({"lang": pd.Series(langs, dtype=object), "phrase": pd.Series(phrases, dtype=object), "count": counts})
 
 
 def in_table(table: np.ndarray, phrases: np.ndarray) -> np.ndarray:
@@ -206,8 +219,7 @@ def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = L
     def count(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
         table, seen = received(shared), PhraseTotals()
         for words in groups:
-            totals = np.bincount(words.document, minlength=len(words.langs))
-            yield pd.DataFrame({"lang": words.langs, "phrase": "", "count": totals}).groupby(["lang", "phrase"], as_index=False).sum()
+            seen.add_totals(words)
             for size in range(1, longest + 1):
                 phrases, whole = words.phrases(size)
                 at = np.flatnonzero(whole)
