@@ -9,14 +9,15 @@ from shelfmark.functions.text import strip
 
 # ISO dates and date-times: date, optional time with optional fraction, optional zone.
 _ISO = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](\d{2}:\d{2}(?::\d{2})?)(\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?$"
-# Other spellings of a day, in Spark's date patterns, each with the texts it is tried on.
+# Other spellings of a day, in Spark's date patterns, each with the texts it is tried on.  A time may follow.
+_TIME = r"(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
 _SPELLINGS = {
-    r"^\d{8}$": "yyyyMMdd",
-    r"^\d{4}/\d{1,2}/\d{1,2}$": "yyyy/M/d",
-    r"^\d{1,2} [A-Za-z]{3} \d{4}$": "d MMM yyyy",
-    r"^\d{1,2} [A-Za-z]{4,} \d{4}$": "d MMMM yyyy",
-    r"^[A-Za-z]{3} \d{1,2}, \d{4}$": "MMM d, yyyy",
-    r"^[A-Za-z]{4,} \d{1,2}, \d{4}$": "MMMM d, yyyy",
+    r"^\d{8}": "yyyyMMdd",
+    r"^\d{4}/\d{1,2}/\d{1,2}": "yyyy/M/d",
+    r"^\d{1,2} [A-Za-z]{3} \d{4}": "d MMM yyyy",
+    r"^\d{1,2} [A-Za-z]{4,} \d{4}": "d MMMM yyyy",
+    r"^[A-Za-z]{3} \d{1,2}, \d{4}": "MMM d, yyyy",
+    r"^[A-Za-z]{4,} \d{1,2}, \d{4}": "MMMM d, yyyy",
 }
 
 
@@ -26,13 +27,15 @@ def to_instant(text: Column) -> Column:
     A missing zone is UTC (the session zone is UTC), a date alone is midnight,
     and a year or year-month takes the first month or day.
     """
-    s = strip(text)
+    s = F.regexp_replace(strip(text), r"(\d) ?(?:UTC|GMT)$", "$1Z")
+    # Spark reads a zone only after seconds.
     padded = F.when(F.length(s) == 4, F.concat(s, F.lit("-01-01"))).when(
         F.length(s) == 7, F.concat(s, F.lit("-01"))
-    ).otherwise(s)
+    ).otherwise(F.regexp_replace(s, r"([T ]\d{2}:\d{2})(Z|[+-].*)$", "$1:00$2"))
     found = F.when(s.rlike(_ISO) & ~s.rlike(r"^\d{8}$"), padded.try_cast("timestamp"))
+    local = F.regexp_replace(s, r"Z$", "")
     for spelling, pattern in _SPELLINGS.items():
-        found = found.when(s.rlike(spelling), F.try_to_timestamp(s, F.lit(pattern)))
+        found = found.when(local.rlike(spelling + _TIME), F.try_to_timestamp(local, F.lit(pattern + "[ H:mm[:ss]]")))
     return found
 
 

@@ -89,7 +89,10 @@ def _comma_form(s: Column) -> Column:
         core = F.when((F.size(parts) >= 3) & last_is_suffix, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
 
         def two(core: Column) -> Column:
-            family = F.filter(_tokens(F.get(core, 0)), lambda t: ~_is_title(t))
+            surname = F.filter(_tokens(F.get(core, 0)), lambda t: ~_is_title(t))
+            # "Smith Jr., John" has the suffix with the family name.
+            with_suffix = (F.size(surname) > 1) & _is_suffix(F.try_element_at(surname, F.lit(-1)))
+            family = F.when(with_suffix, F.slice(surname, F.lit(1), F.size(surname) - 1)).otherwise(surname)
             given = _tokens(F.get(core, 1))
             ok = (F.size(core) == 2) & (F.size(family) >= 1) & (F.size(given) >= 1)
             both = _parts(F.get(given, 0), F.array_join(F.slice(given, F.lit(2), F.size(given)), " "), F.array_join(family, " "), ok)

@@ -145,17 +145,26 @@ def normalize_doe(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def normalize_rss(spark: SparkSession, root: str) -> DataFrame:
-    """RSS feed items: trimmed title and link, and the publication date read with its zone."""
+def normalize_rss(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """RSS feed items: trimmed title and link, and the publication date read with its zone.
+
+    Items without a zoned date stay here with no date, and also go to ``quarantine`` under ``out``
+    (a fresh work folder by default), since they can't be stored or published.
+    """
     r = _xml_rows(spark, root, ["rss"])
     x = F.col("x_rss")
-    return r.select(
+    items = r.select(
         *KEY,
+        "source",
         "doc_id",
+        "doc",
         normalize.text_trimmed(x["title"]).alias("title"),
         normalize.text_trimmed(x["link"]).alias("canonical_uri"),
         dates.rss_instant(x["pubDate"]).alias("provider_updated_at"),
     )
+    undated = items.where("provider_updated_at is null").select(*KEY, "source", "doc_id", "doc", F.lit("date").alias("reason"))
+    write_table(undated, f"{out or work_dir(spark, 'rss-items')}/quarantine", spark)
+    return items.drop("source", "doc")
 
 
 # ---------------------------------------------------------------------------

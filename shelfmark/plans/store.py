@@ -132,30 +132,64 @@ def list_documents(spark: SparkSession, root: str, source: str | None = None) ->
     return docs.select(*KEY, "title", "provider_updated_at")
 
 
-def lookup_documents(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+def store_documents(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Write the store's current rows in the order of their keys and return the table's folder.
+
+    Each file holds a range of keys, so reads with a filter on ``source`` and ``doc_id`` skip the
+    other files and most parts of the right ones.
+    """
+    out = out or work_dir(spark, "document-table")
+    docs = stored_documents(spark, root).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    write_table(docs, out, spark)
+    return out
+
+
+def _stored(spark: SparkSession, root: str, stored: str | None) -> DataFrame:
+    """A table written by :func:`store_documents`; without one, it is written from the delivery log first."""
+    return spark.read.parquet(stored or store_documents(spark, root))
+
+
+def lookup_documents(
+    spark: SparkSession, root: str, requests: DataFrame | None = None, stored: str | None = None
+) -> DataFrame:
     """Stored documents for a table of requested (source, doc_id) keys, raw-only ones included.
 
     By default the requests are every key that was ever delivered, so keys
     whose deliveries were all rejected are asked for and give no row.
+    ``stored`` names a table written by :func:`store_documents`; only its files
+    within the range of the requested keys are read.
     """
-    deliveries, _ = _inputs(spark, root)
     if requests is None:
-        requests = deliveries.select(*KEY)
+        requests = read_table(spark, root, "deliveries")
     wanted = requests.select(*KEY).dropDuplicates()
-    docs = stored_documents(spark, root)
+    docs = _stored(spark, root, stored)
+    for name, low, high in ((k, *wanted.agg(F.min(k), F.max(k)).first()) for k in KEY):
+        docs = docs.where(F.col(name).between(low, high))
     return docs.join(wanted, KEY, "left_semi").select(*KEY, "doc")
 
 
-def page_documents(spark: SparkSession, root: str, page: int = 1, size: int = 10) -> DataFrame:
-    """One page of stored documents in (source, doc_id) order; ranks are positions in the full order."""
+def page_documents(spark: SparkSession, root: str, page: int = 1, size: int = 10, stored: str | None = None) -> DataFrame:
+    """One page of stored documents in (source, doc_id) order; ranks are positions in the full order.
+
+    The row counts of the files say where the page starts, so however deep it lies, only the files
+    from there on are read.
+    """
     if page < 1:
         raise ValueError("page numbers start at 1")
-    docs = stored_documents(spark, root).select(*KEY)
+    docs = _stored(spark, root, stored)
     start = (page - 1) * size
-    top = docs.orderBy(*KEY).offset(start).limit(size)
+    files = docs.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY)).alias("low"))
+    # One row per file.
+    earlier = F.sum("n").over(Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select("low", "n", F.coalesce(earlier, F.lit(0)).alias("before"))
+    first = files.where((F.col("before") <= start) & (F.col("before") + F.col("n") > start)).first()
+    if first is None:
+        return docs.select(*KEY, F.lit(0).cast("long").alias("rank")).limit(0)
+    low = first["low"]
+    rest = docs.where(F.col("source") >= low["source"]).where((F.col("source") > low["source"]) | (F.col("doc_id") >= low["doc_id"]))
+    top = rest.select(*KEY).orderBy(*KEY).offset(start - first["before"]).limit(size)
     # The page holds at most ``size`` rows, so numbering it in one task is bounded.
-    w = Window.orderBy(*KEY)
-    return top.select(*KEY, (F.row_number().over(w) + F.lit(start)).cast("long").alias("rank"))
+    return top.select(*KEY, (F.row_number().over(Window.orderBy(*KEY)) + F.lit(start)).cast("long").alias("rank"))
 
 
 def largest_source(docs: DataFrame) -> str | None:
@@ -165,21 +199,28 @@ def largest_source(docs: DataFrame) -> str | None:
 
 
 def page_after_key(
-    spark: SparkSession, root: str, source: str | None = None, after_doc_id: str = "", n: int = 100
+    spark: SparkSession,
+    root: str,
+    source: str | None = None,
+    after_doc_id: str = "",
+    n: int = 100,
+    stored: str | None = None,
 ) -> DataFrame:
     """The next ``n`` stored keys of one source after ``after_doc_id``, by doc_id.
 
     Without a source, the scan runs over the source holding the most documents.
     """
-    docs = stored_documents(spark, root).select(*KEY)
+    docs = _stored(spark, root, stored).select(*KEY)
     source = source or largest_source(docs)
     kept = docs.filter((F.col("source") == source) & (F.col("doc_id") > F.lit(after_doc_id)))
     return kept.orderBy("doc_id").limit(n)
 
 
-def scan_documents(spark: SparkSession, root: str, sources: list[str] | None = None) -> DataFrame:
+def scan_documents(
+    spark: SparkSession, root: str, sources: list[str] | None = None, stored: str | None = None
+) -> DataFrame:
     """Stored documents of the given sources (all when empty), malformed raw rows skipped."""
-    docs = stored_documents(spark, root)
+    docs = _stored(spark, root, stored)
     if sources:
         docs = docs.filter(F.col("source").isin(sources))
     return docs.select(*KEY, "filetype", "doc")
