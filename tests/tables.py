@@ -11,6 +11,7 @@ SCHEMAS = {
     "providers": """short_name string, long_name string, url string, base_url string, file_format string, set_rule string,
         approved_sets array<string>, property_list array<string>, timezone_granularity boolean, use_doi boolean,
         window_start_shift_days int, window_end_shift_days int""",
+    "triples": "s string, p string, o string, o_is_uri boolean",
     "push_feed": "feed_id long, received_at timestamp, source string, doc_id string, status string, json_data string",
     "catalog_pages": "page_id long, url string, fetched_at timestamp, status_code int, body string",
     "grant_archives": "archive_id long, url string, fetched_at timestamp, content binary",
