@@ -1,9 +1,11 @@
 """Per-key streaming state with ``applyInPandasWithState``.
 
-Spark's state store keeps one small state row per key (a document digest and
+Spark's state store keeps a small state of each key (a document digest and
 counters, never the documents themselves) across micro-batches and restarts;
-the checkpoint makes the whole query exactly-once.  Within a micro-batch a
-key's rows arrive as Arrow batches and are walked in arrival order.  Copies of
+the checkpoint makes the whole query exactly-once.  Keys are spread over a fixed
+number of buckets, and one call handles all rows that a micro-batch has for a
+bucket, each key's in arrival order: a call per key costs far more than the
+work on its few rows.  Copies of
 a delivery (same ``seq``) and rows already applied before a restart are
 recognised by ``seq`` against the key's state, so no row counts twice.  Rows
 that arrive after later ones of their key can't be applied in order; they are
@@ -15,10 +17,11 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,6 +35,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = ["source", "doc_id"]
 
+#: Buckets of keys that share one state.  A checkpoint only fits the number that it was made with.
+BUCKETS = 256
+
+
+def _in_buckets(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS))).groupBy("bucket")
+
+
+def _state_type(**columns: T.DataType) -> T.StructType:
+    """The state of a bucket: one array per column, with one entry per key."""
+    keys = {name: T.StringType() for name in KEY}
+    return T.StructType([T.StructField(name, T.ArrayType(kind)) for name, kind in (keys | columns).items()])
+
+
+def _known(state: GroupState) -> dict[tuple, tuple]:
+    """The state of each key of a bucket."""
+    return {(source, doc_id): values for source, doc_id, *values in zip(*state.get)} if state.exists else {}
+
+
+def _keep(state: GroupState, known: dict[tuple, tuple]) -> None:
+    state.update(tuple(map(list, zip(*((*key, *values) for key, values in known.items())))))
+
+
+def _in_order(pdfs: Iterator[pd.DataFrame], order: str, *columns: str) -> Iterator[tuple]:
+    """A bucket's rows in the order of their arrival: key, ``order`` and the other columns."""
+    rows = [row for p in pdfs for row in zip(zip(*(p[c] for c in KEY)), p[order].tolist(), *(p[c] for c in columns))]
+    yield from sorted(rows, key=itemgetter(1))
+
+
 # ---------------------------------------------------------------------------
 # Change feed
 # ---------------------------------------------------------------------------
@@ -45,33 +77,22 @@ CHANGE_OUTPUT = T.StructType(
         T.StructField("doc", T.StringType()),
     ]
 )
-CHANGE_STATE = T.StructType([T.StructField("digest", T.StringType()), T.StructField("latest_seq", T.LongType())])
+CHANGE_STATE = _state_type(digest=T.StringType(), latest_seq=T.LongType())
 
 
-def _batch_rows(
-    pdfs: Iterator[pd.DataFrame], latest: int | None, order: str = "seq"
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """A key's new rows in order, and its late ones: those before ``latest``, which itself is a copy."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.drop_duplicates(order).sort_values(order)
-    if latest is None:
-        return rows, rows.iloc[:0]
-    return rows[rows[order] > latest], rows[rows[order] < latest]
-
-
-def _changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    digest, latest = state.get if state.exists else (None, None)
-    rows, late = _batch_rows(pdfs, latest)
-    if not late.empty:
-        yield late.assign(change="late")[["seq", "source", "doc_id", "change", "doc"]]
-    if rows.empty:
-        return
-    prev = rows["digest"].shift(1)
-    prev.iloc[0] = digest
-    emit = rows[prev.isna() | (prev != rows["digest"])].copy()
-    emit["change"] = ["new" if p is None or pd.isna(p) else "changed" for p in prev[emit.index]]
-    state.update((rows["digest"].iloc[-1], int(rows["seq"].iloc[-1])))
-    yield emit[["seq", "source", "doc_id", "change", "doc"]]
+def _changes(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known, late, out = _known(state), {}, []
+    for key, seq, doc, digest in _in_order(pdfs, "seq", "doc", "digest"):
+        before, latest = known.get(key, (None, None))
+        if latest is not None and seq <= latest:
+            if seq < latest:
+                late[key, seq] = (seq, *key, "late", doc)
+            continue
+        if digest != before:
+            out.append((seq, *key, "new" if before is None else "changed", doc))
+        known[key] = digest, seq
+    _keep(state, known)
+    yield pd.DataFrame([*late.values(), *out], columns=CHANGE_OUTPUT.names)
 
 
 def change_feed(deliveries: DataFrame) -> DataFrame:
@@ -79,7 +100,7 @@ def change_feed(deliveries: DataFrame) -> DataFrame:
     d = deliveries.filter(F.col("doc_id").isNotNull() & F.col("doc").isNotNull()).select(
         "seq", "source", "doc_id", "doc", F.sha2("doc", 256).alias("digest")
     )
-    return d.groupBy(*KEY).applyInPandasWithState(
+    return _in_buckets(d).applyInPandasWithState(
         _changes, CHANGE_OUTPUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -102,6 +123,17 @@ INGEST_OUTPUT = T.StructType(
         T.StructField("latest_seq", T.LongType()),
     ]
 )
+def _batch_rows(
+    pdfs: Iterator[pd.DataFrame], latest: int | None, order: str = "seq"
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A key's new rows in order, and its late ones: those before ``latest``, which itself is a copy."""
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    rows = rows.drop_duplicates(order).sort_values(order)
+    if latest is None:
+        return rows, rows.iloc[:0]
+    return rows[rows[order] > latest], rows[rows[order] < latest]
+
+
 INGEST_STATE = T.StructType(
     [
         T.StructField("digest", T.StringType()),
@@ -198,38 +230,27 @@ SERVING_OUTPUT = T.StructType(
         T.StructField("feed_id", T.LongType()),
     ]
 )
-SERVING_STATE = T.StructType(
-    [
-        T.StructField("present", T.BooleanType()),
-        T.StructField("first_indexed_at", T.TimestampType()),
-        T.StructField("feed_id", T.LongType()),
-    ]
-)
+SERVING_STATE = _state_type(present=T.BooleanType(), first_indexed_at=T.TimestampType(), feed_id=T.LongType())
 
 
-def _serve(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    present, first, last_feed = state.get if state.exists else (False, None, None)
-    rows, late = _batch_rows(pdfs, last_feed, "feed_id")
-    source, doc_id = key
-    columns = [f.name for f in SERVING_OUTPUT.fields]
-    if not late.empty:
-        yield pd.DataFrame(
-            [(source, doc_id, None, True, record, None, None, int(i)) for record, i in zip(late["json_data"], late["feed_id"])],
-            columns=columns,
-        )
-    if rows.empty:
-        return
-    record = updated = None
-    for kind, data, at, fid in zip(rows["kind"], rows["json_data"], rows["updated_at"], rows["feed_id"]):
+def _serve(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known, late, current = _known(state), {}, {}
+    for key, feed_id, kind, data, at in _in_order(pdfs, "feed_id", "kind", "json_data", "updated_at"):
+        present, first, latest = known.get(key, (False, None, None))
+        if latest is not None and feed_id <= latest:
+            if feed_id < latest:
+                late[key, feed_id] = (*key, None, True, data, None, None, feed_id)
+            continue
         if kind == "delete":
-            present, first = False, None
+            known[key] = False, None, feed_id
+            current.setdefault(key, (None, None))
         else:
-            if not present:
-                first = at
-            present, record, updated = True, data, at
-        last_feed = int(fid)
-    state.update((present, first, last_feed))
-    yield pd.DataFrame([(source, doc_id, present, False, record, first, updated, last_feed)], columns=columns)
+            at = None if pd.isna(at) else at.to_pydatetime()
+            known[key] = True, first if present else at, feed_id
+            current[key] = data, at
+    served = [(*key, known[key][0], False, data, known[key][1], at, known[key][2]) for key, (data, at) in current.items()]
+    _keep(state, known)
+    yield pd.DataFrame([*late.values(), *served], columns=SERVING_OUTPUT.names, dtype=object)
 
 
 def push_feed_serving(push_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -248,7 +269,7 @@ def push_feed_serving(push_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "json_data",
         "updated_at",
     )
-    changes = live.groupBy(*KEY).applyInPandasWithState(
+    changes = _in_buckets(live).applyInPandasWithState(
         _serve, SERVING_OUTPUT, SERVING_STATE, "append", GroupStateTimeout.NoTimeout
     )
     rejects = events.filter(F.col("kind") == "rejected").select("feed_id", *KEY, F.col("reject_reason").alias("reason"))
@@ -281,23 +302,36 @@ def run_to_files(stream: DataFrame, out: str, checkpoint: str) -> None:
         raise q.exception()
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """The files arriving under ``source_dir`` as a stream, a bounded number per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None = 1) -> DataFrame:
+    """The files arriving under ``source_dir`` as a stream, a bounded number per micro-batch.
+
+    Files of one micro-batch need no order among them.  With None, it takes all that have arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(source_dir)
 
 
 def _new_snapshot(work: str) -> str:
     return f"{work}/snapshot-{uuid.uuid4().hex}"
 
 
-def run_ingest(spark: SparkSession, source_dir: str, schema: T.StructType, providers: DataFrame, work: str) -> DataFrame:
+def ingest_arrivals(
+    spark: SparkSession, source_dir: str, schema: T.StructType, providers: DataFrame, work: str, max_files: int | None = 1
+) -> None:
+    """Apply the deliveries that have arrived, adding to the ``changes`` and ``rejects`` under ``work``."""
+    changes, rejects = delivery_ingest(read_stream(spark, source_dir, schema, max_files), providers)
+    run_to_files(changes, f"{work}/changes", f"{work}/_checkpoint/changes")
+    run_to_files(rejects, f"{work}/rejects", f"{work}/_checkpoint/rejects")
+
+
+def run_ingest(
+    spark: SparkSession, source_dir: str, schema: T.StructType, providers: DataFrame, work: str, max_files: int | None = 1
+) -> DataFrame:
     """Run (or resume) the delivery ingest; returns the current store.
 
     Each run writes ``documents``, ``versions`` and the ``late`` rows as a new snapshot under ``work``.
     """
-    changes, rejects = delivery_ingest(read_stream(spark, source_dir, schema), providers)
-    run_to_files(changes, f"{work}/changes", f"{work}/_checkpoint/changes")
-    run_to_files(rejects, f"{work}/rejects", f"{work}/_checkpoint/rejects")
+    ingest_arrivals(spark, source_dir, schema, providers, work, max_files)
     changes, snapshot = spark.read.schema(INGEST_OUTPUT).parquet(f"{work}/changes"), _new_snapshot(work)
     write_table(versions_from_changes(changes), f"{snapshot}/versions", spark)
     late = changes.filter("kind = 'late'").select(*KEY, F.col("from_seq").alias("seq"), "doc")
@@ -305,23 +339,32 @@ def run_ingest(spark: SparkSession, source_dir: str, schema: T.StructType, provi
     return write_table(store_from_changes(changes), f"{snapshot}/documents", spark)
 
 
-def run_changes(spark: SparkSession, source_dir: str, schema: T.StructType, work: str) -> DataFrame:
+def run_changes(
+    spark: SparkSession, source_dir: str, schema: T.StructType, work: str, max_files: int | None = 1
+) -> DataFrame:
     """Run (or resume) the change feed; returns every change emitted so far.
 
     Late deliveries stay in the files under ``changes``, marked as such, and are not returned.
     """
-    run_to_files(change_feed(read_stream(spark, source_dir, schema)), f"{work}/changes", f"{work}/_checkpoint")
+    run_to_files(change_feed(read_stream(spark, source_dir, schema, max_files)), f"{work}/changes", f"{work}/_checkpoint")
     return spark.read.schema(CHANGE_OUTPUT).parquet(f"{work}/changes").filter("change != 'late'")
 
 
-def run_serving(spark: SparkSession, source_dir: str, schema: T.StructType, work: str) -> DataFrame:
+def serve_arrivals(spark: SparkSession, source_dir: str, schema: T.StructType, work: str, max_files: int | None = 1) -> None:
+    """Apply the feed rows that have arrived, adding to ``serving_changes`` and ``quarantine`` under ``work``."""
+    changes, rejects = push_feed_serving(read_stream(spark, source_dir, schema, max_files))
+    run_to_files(changes, f"{work}/serving_changes", f"{work}/_checkpoint/serving")
+    run_to_files(rejects, f"{work}/quarantine", f"{work}/_checkpoint/quarantine")
+
+
+def run_serving(
+    spark: SparkSession, source_dir: str, schema: T.StructType, work: str, max_files: int | None = 1
+) -> DataFrame:
     """Run (or resume) the push-feed stream; returns the serving table.
 
     Each run writes ``serving``, ``serving_legacy`` and the ``late`` rows as a new snapshot under ``work``.
     """
-    changes, rejects = push_feed_serving(read_stream(spark, source_dir, schema))
-    run_to_files(changes, f"{work}/serving_changes", f"{work}/_checkpoint/serving")
-    run_to_files(rejects, f"{work}/quarantine", f"{work}/_checkpoint/quarantine")
+    serve_arrivals(spark, source_dir, schema, work, max_files)
     changes, snapshot = spark.read.schema(SERVING_OUTPUT).parquet(f"{work}/serving_changes"), _new_snapshot(work)
     write_table(changes.filter("late").select(*KEY, "feed_id", "json_data"), f"{snapshot}/late", spark)
     served = serving_from_changes(changes)

@@ -53,3 +53,24 @@ def test_late_rows_are_kept_apart(spark):
     assert [(r.doc, r.n_versions) for r in stored.collect()] == [("6", 3)]
     late = spark.read.parquet(*glob.glob(f"{work}/snapshot-*/late"))
     assert [(r.seq, r.doc) for r in late.collect()] == [(3, "3")]
+
+
+def test_keys_of_a_bucket_share_one_call(spark):
+    """Keys that come once or twice make up most of a delivery log; a call for each would take most of the time."""
+    incoming = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    calls = spark.sparkContext.accumulator(0)
+    changes = stateful._changes
+
+    def counted(*args):
+        calls.add(1)
+        yield from changes(*args)
+
+    arrived = spark.createDataFrame(rows(range(3000), lambda s: f"k{s % 2000}", lambda s: str(s % 1000)), SCHEMA)
+    arrived.repartition(3).write.parquet(os.path.join(incoming, "arrival=0"))
+    stateful._changes = counted
+    try:
+        found = stateful.run_changes(spark, incoming, arrived.schema, incoming + "-state", max_files=None)
+    finally:
+        stateful._changes = changes
+    assert found.groupBy("change").count().collect() == [("new", 2000)]
+    assert 0 < calls.value <= stateful.BUCKETS
