@@ -123,55 +123,32 @@ INGEST_OUTPUT = T.StructType(
         T.StructField("latest_seq", T.LongType()),
     ]
 )
-def _batch_rows(
-    pdfs: Iterator[pd.DataFrame], latest: int | None, order: str = "seq"
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """A key's new rows in order, and its late ones: those before ``latest``, which itself is a copy."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.drop_duplicates(order).sort_values(order)
-    if latest is None:
-        return rows, rows.iloc[:0]
-    return rows[rows[order] > latest], rows[rows[order] < latest]
-
-
-INGEST_STATE = T.StructType(
-    [
-        T.StructField("digest", T.StringType()),
-        T.StructField("n_versions", T.IntegerType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("latest_seq", T.LongType()),
-    ]
+INGEST_STATE = _state_type(
+    digest=T.StringType(),
+    n_versions=T.IntegerType(),
+    first_seq=T.LongType(),
+    last_seq=T.LongType(),
+    latest_seq=T.LongType(),
 )
 
 
-def _ingest(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    digest, n, first, last, latest = state.get if state.exists else (None, 0, None, None, None)
-    rows, late = _batch_rows(pdfs, latest)
-    source, doc_id = key
-    columns = [f.name for f in INGEST_OUTPUT.fields]
-    if not late.empty:
-        yield pd.DataFrame(
-            [("late", source, doc_id, doc, None, int(seq), None, None, None, None) for seq, doc in zip(late["seq"], late["doc"])],
-            columns=columns,
-        )
-    if rows.empty:
-        return
-    out = []
-    current_doc = None
-    for seq, doc, dg in zip(rows["seq"], rows["doc"], rows["digest"]):
-        seq = int(seq)
-        first = seq if first is None else first
-        if dg != digest:
-            n += 1
-            last = seq
-            digest = dg
-            out.append(("state", source, doc_id, doc, n, seq, None, None, None, None))
-        current_doc = doc
-        latest = seq
-    out.append(("document", source, doc_id, current_doc, None, None, n, first, last, latest))
-    state.update((digest, n, first, last, latest))
-    yield pd.DataFrame(out, columns=columns)
+def _ingest(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known, late, out, current = _known(state), {}, [], {}
+    for key, seq, doc, digest in _in_order(pdfs, "seq", "doc", "digest"):
+        before, n, first, last, latest = known.get(key, (None, 0, seq, None, None))
+        if latest is not None and seq <= latest:
+            if seq < latest:
+                late[key, seq] = ("late", *key, doc, None, seq, None, None, None, None)
+            continue
+        if digest != before:
+            n, last = n + 1, seq
+            out.append(("state", *key, doc, n, seq, None, None, None, None))
+        known[key] = digest, n, first, last, seq
+        current[key] = doc
+    out += [("document", *key, doc, None, None, *known[key][1:]) for key, doc in current.items()]
+    _keep(state, known)
+    # Plain objects, as numbers beside nulls would become floats.
+    yield pd.DataFrame([*late.values(), *out], columns=INGEST_OUTPUT.names, dtype=object)
 
 
 def delivery_ingest(deliveries: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,7 +167,7 @@ def delivery_ingest(deliveries: DataFrame, providers: DataFrame) -> tuple[DataFr
         & F.col("_known").isNotNull()
     )
     applied = d.filter(valid).select("seq", "source", "doc_id", "doc", F.sha2("doc", 256).alias("digest"))
-    changes = applied.groupBy(*KEY).applyInPandasWithState(
+    changes = _in_buckets(applied).applyInPandasWithState(
         _ingest, INGEST_OUTPUT, INGEST_STATE, "append", GroupStateTimeout.NoTimeout
     )
     rejects = d.filter(~valid).select("seq", "source", "doc_id", F.lit("invalid raw row").alias("reason"))

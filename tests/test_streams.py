@@ -55,22 +55,37 @@ def test_late_rows_are_kept_apart(spark):
     assert [(r.seq, r.doc) for r in late.collect()] == [(3, "3")]
 
 
-def test_keys_of_a_bucket_share_one_call(spark):
-    """Keys that come once or twice make up most of a delivery log; a call for each would take most of the time."""
+def calls_for_arrivals(spark, monkeypatch, name, run):
+    """What ``run`` returns for 3,000 deliveries of 2,000 keys, and how often it calls the function ``name``."""
     incoming = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     calls = spark.sparkContext.accumulator(0)
-    changes = stateful._changes
+    function = getattr(stateful, name)
 
     def counted(*args):
         calls.add(1)
-        yield from changes(*args)
+        yield from function(*args)
 
     arrived = spark.createDataFrame(rows(range(3000), lambda s: f"k{s % 2000}", lambda s: str(s % 1000)), SCHEMA)
     arrived.repartition(3).write.parquet(os.path.join(incoming, "arrival=0"))
-    stateful._changes = counted
-    try:
-        found = stateful.run_changes(spark, incoming, arrived.schema, incoming + "-state", max_files=None)
-    finally:
-        stateful._changes = changes
+    monkeypatch.setattr(stateful, name, counted)
+    return run(incoming, arrived.schema, incoming + "-state"), calls.value
+
+
+def test_changes_of_many_keys_share_calls(spark, monkeypatch):
+    def run(incoming, schema, work):
+        return stateful.run_changes(spark, incoming, schema, work, max_files=None)
+
+    found, calls = calls_for_arrivals(spark, monkeypatch, "_changes", run)
     assert found.groupBy("change").count().collect() == [("new", 2000)]
-    assert 0 < calls.value <= stateful.BUCKETS
+    assert 0 < calls <= stateful.BUCKETS
+
+
+def test_ingest_of_many_keys_shares_calls(spark, monkeypatch):
+    providers = spark.createDataFrame([("a",)], "short_name string")
+
+    def run(incoming, schema, work):
+        return stateful.run_ingest(spark, incoming, schema, providers, work, max_files=None)
+
+    found, calls = calls_for_arrivals(spark, monkeypatch, "_ingest", run)
+    assert found.groupBy("n_versions").count().collect() == [(1, 2000)]
+    assert 0 < calls <= stateful.BUCKETS
