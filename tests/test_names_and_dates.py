@@ -27,3 +27,11 @@ def test_dates_with_times_and_named_zones(spark):
     }
     rows = spark.createDataFrame([(text,) for text in expected], "t string").select("t", dates.to_instant(F.col("t")).alias("at"))
     assert {r["t"]: r["at"] for r in rows.collect()} == expected
+
+
+def test_names_are_split_once(spark):
+    """Each part of a name comes from the same split; splitting again for each one takes most of a mapping's time."""
+    parsed = spark.range(1).select(names.parse_name(F.concat(F.lit("Doe, Jane "), "id")).alias("name"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert plan.count(", ,, -1)") == 1
+    assert parsed.first().name[1:] == ("Jane", "0", "Doe")
