@@ -24,6 +24,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 #: Numbers in a sketch.
 SKETCH = 40
+#: Documents in the longest list whose members are all compared with each other.
+COMPARED = 20
 #: Words whose hashes a task remembers.
 CACHED_WORDS = 1_000_000
 
@@ -153,6 +155,74 @@ def confirmed(pairs: DataFrame, sets: DataFrame, width: int, similarity: float,
     )
 
 
+def with_differences(members: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """Add ``difference``, the shingles that only one of ``id`` and ``center`` holds, and the size of the center's set."""
+
+    @F.pandas_udf("array<long>")
+    def difference(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known: dict[bytes, int] = {}
+        for ones, others in batches:
+            hashes = ([shingle_hashes(text, width, known) for text in texts] for texts in (ones, others))
+            yield pd.Series([np.setxor1d(x, y, assume_unique=True) for x, y in zip(*hashes)], dtype=object)
+
+    centers = sets.select(F.col("id").alias("center"), F.col("n_shingles").alias("n_center"), F.col("text").alias("text_center"))
+    return (
+        members.join(sets.select("id", "text"), "id")
+        .join(centers, "center")
+        .withColumn("difference", difference("text", "text_center"))
+        .drop("text", "text_center")
+    )
+
+
+def pairs_around_centers(members: DataFrame, sets: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that may be similar, among ``members`` (``id``, ``group``, ``n_shingles``) of one ``center``.
+
+    Two sets differ where just one of them differs from the center.  So similar documents that are
+    not both similar to the center must have much of their differences from it in common, which
+    copies that were changed independently don't.  With each difference sorted from rare to
+    frequent shingles, the first common one must come early enough to leave room for the others.
+    Members that are similar to the center are paired with it alone.
+    """
+    allowed = (1 - similarity) / (1 + similarity) + 1e-9  # share of both sizes by which similar sets may differ
+    found = with_differences(members, sets, width).withColumn("size", F.size("difference"))
+    found = saved(found.withColumn("near", F.col("size") <= allowed * (F.col("n_shingles") + F.col("n_center"))), "differences")
+    held = found.withColumn("shingle", F.explode("difference")).drop("difference", "n_center")
+    holders = held.groupBy("center", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rarest_first = Window.partitionBy("center", "id").orderBy("holders", "shingle")
+    held = held.join(holders, ["center", "shingle"]).withColumn("left", F.col("size") - F.row_number().over(rarest_first) + 1)
+    held = saved(held.where("holders > 1").drop("holders"), "differences")
+
+    # What a pair has in common exceeds this share of the difference of either one, if the other is not near.
+    early = held.where(F.col("left") >= (1 - allowed) / 2 * F.col("size") - 1e-6)
+    early = early.toDF(*[c if c in ("center", "shingle") else f"{c}_b" for c in early.columns])
+    common = (F.col("size") + F.col("size_b") - allowed * (F.col("n_shingles") + F.col("n_shingles_b"))) / 2
+    enough = (F.col("group") != F.col("group_b")) & (common <= F.least("left", "left_b") + 1e-6)
+    same = [held[c] == early[c] for c in ("center", "shingle")]
+    pairs = held.where("not near").join(early, same[0] & same[1] & enough)
+    pairs = pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+    return pairs.union(found.where("near and id != center").select("id", "center")).distinct()
+
+
+def pairs_apart(lists: DataFrame, sets: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a list, may be similar and are not known to be in one ``group``.
+
+    The members of short lists are paired with each other, those of long ones around a central document.
+    """
+    central = F.struct(F.floor(50 * F.col("alone") / F.col("n_shingles")), F.xxhash64("id"))
+    sizes = lists.groupBy("number").agg(
+        F.count(F.lit(1)).alias("members"), F.min_by("id", central).alias("center"), (F.min("group") != F.max("group")).alias("mixed")
+    )
+    lists = saved(lists.join(sizes.where("mixed").drop("mixed"), "number"), "mixed-lists")
+    short = lists.where(F.col("members") <= COMPARED).drop("members", "center")
+    others = short.toDF(*[f"{c}_b" for c in short.columns])
+    different = (F.col("number") == F.col("number_b")) & (F.col("id") < F.col("id_b")) & (F.col("group") != F.col("group_b"))
+    first_in_common = F.col("number") == F.array_min(F.array_intersect("numbers", "numbers_b"))
+    pairs = short.join(others, different & can_be_similar("", "_b", similarity) & first_in_common)
+    pairs = pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+    long = lists.where(F.col("members") > COMPARED).select("id", "group", "n_shingles", "center").distinct()
+    return pairs.union(pairs_around_centers(long, sets, width, similarity)).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose sets of shingles are linked.
 
@@ -164,7 +234,8 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, similarity: float
     Documents with equal sets count as one.  In each list of documents that share a number, all
     are compared with one that holds little alone, so that copies meet the text that they were
     made from; this is repeated with other ones while it joins many groups.  Pairs that are still
-    in different groups and can be similar are then compared one by one, so no link is lost.
+    in different groups and can be similar are then compared one by one, so no link is lost; in
+    long lists, what sets documents apart from a central one tells which pairs these are.
     """
     documents = documents.select("doc_id", "text")
     found = saved(sketches(documents, width), "sketches")
@@ -201,11 +272,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, similarity: float
             groups = saved(components(links).toDF("id", "group"), "groups")
         turn += 1
     placed = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    others = placed.toDF(*[f"{c}_b" for c in placed.columns])
-    different = (F.col("number") == F.col("number_b")) & (F.col("id") < F.col("id_b")) & (F.col("group") != F.col("group_b"))
-    first_in_common = F.col("number") == F.array_min(F.array_intersect("numbers", "numbers_b"))
-    apart = placed.join(others, different & can_be_similar("", "_b", similarity) & first_in_common)
-    apart = apart.select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+    apart = saved(pairs_apart(placed, sets, width, similarity), "pairs")
     last = saved(confirmed(apart, sets, width, similarity, best_only=False), "links")
     if not last.isEmpty():
         groups = components(links.union(last)).toDF("id", "group")
