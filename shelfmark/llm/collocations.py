@@ -1,9 +1,9 @@
 """Find phrases whose words stand together far more often than apart, for each language.
 
 Phrases are mined shard by shard: a phrase that reaches the wanted count anywhere in all must reach
-its share of that count in at least one shard.  So the phrases that are frequent in some shard are
-all that have to be counted over the whole corpus.  Longer phrases are only looked at where the
-shorter ones in them are already known to be frequent.
+its share of that count in at least one shard.  So only the phrases that are frequent in some shard
+can be frequent in the whole corpus, where the counts of all shards decide.  Longer phrases are only
+looked at where the shorter ones in them are already known to be frequent.
 """
 
 from __future__ import annotations
@@ -89,18 +89,16 @@ class Words:
         return b" ".join(filter(None, words)).decode("utf-8")
 
 
-class PhraseTotals:
-    """Counts of phrases by their hashes; each phrase is written out only once."""
+class PhraseNames:
+    """Phrases written out, each once, and the number of words in each language."""
 
     def __init__(self) -> None:
         self.names: dict[int, tuple[str, str]] = {}
-        self.found: list[tuple[np.ndarray, np.ndarray]] = []
         self.totals: Counter[str] = Counter()
 
     def add(self, words: Words, size: int, phrases: np.ndarray, places: np.ndarray) -> None:
-        """Count the phrases of ``size`` words at ``places``."""
-        hashes, first, counts = np.unique(phrases[places], return_index=True, return_counts=True)
-        self.found.append((hashes, counts))
+        """Write out the phrases of ``size`` words at ``places``."""
+        hashes, first = np.unique(phrases[places].view(np.int64), return_index=True)
         for phrase, place in zip(hashes.tolist(), places[first].tolist()):
             if phrase not in self.names:
                 self.names[phrase] = words.langs[words.document[place]], words.phrase(place, size)
@@ -111,17 +109,10 @@ class PhraseTotals:
             self.totals[lang] += count
 
     def rows(self) -> pd.DataFrame:
-        """``lang``, ``phrase`` and ``count``; the empty phrase has the number of all words."""
-        langs, phrases, counts = list(self.totals), [""] * len(self.totals), [*self.totals.values()]
-        if self.found:
-            hashes, found = (np.concatenate(columns) for columns in zip(*self.found))
-            hashes, at = np.unique(hashes, return_inverse=True)
-            for lang, phrase in map(self.names.__getitem__, hashes.tolist()):
-                langs.append(lang)
-                phrases.append(phrase)
-            counts = np.concatenate([np.array(counts, dtype=np.int64), np.bincount(at, found).astype(np.int64)])
-        # Plain objects, as long columns of texts may otherwise come in several pieces that Spark can't take.
-        return pd.DataFrame({"lang": pd.Series(langs, dtype=object), "phrase": pd.Series(phrases, dtype=object), "count": counts})
+        """``hash``, ``lang``, ``phrase`` and ``words``; only the empty phrase has the number of all words."""
+        rows = [(phrase, *name, 0) for phrase, name in self.names.items()]
+        rows += [(0, lang, "", count) for lang, count in self.totals.items()]
+        return pd.DataFrame(rows, columns=["hash", "lang", "phrase", "words"])
 
 
 def in_table(table: np.ndarray, phrases: np.ndarray) -> np.ndarray:
@@ -172,16 +163,16 @@ def over_texts(documents: DataFrame, look: Callable[[Iterator[Words]], Iterator[
     return documents.select("lang", "text").mapInPandas(read, schema)
 
 
-def shard_candidates(documents: DataFrame, size: int, support: int, known: Broadcast) -> DataFrame:
-    """Hashes of the phrases of ``size`` words that are frequent in a shard, for each such shard.
+def frequent_phrases(documents: DataFrame, size: int, support: int, known: Broadcast) -> DataFrame:
+    """``phrase`` (a hash), ``count`` and ``task`` of the phrases of ``size`` words with ``support`` occurrences.
 
-    ``known`` is the shared table of the frequent phrases that are shorter.
+    ``known`` is the shared table of the frequent phrases that are shorter.  ``task`` is one of the
+    tasks that have seen the phrase, drawn by lot.
     """
 
     def counted(phrases: list[np.ndarray]) -> pd.DataFrame:
         found, counts = np.unique(np.concatenate(phrases), return_counts=True)
-        shard = TaskContext.get().partitionId() % SHARDS
-        return pd.DataFrame({"phrase": found.view(np.int64), "shard": shard, "count": counts})
+        return pd.DataFrame({"phrase": found.view(np.int64), "task": TaskContext.get().partitionId(), "count": counts})
 
     def mine(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
         waiting: list[np.ndarray] = []
@@ -199,38 +190,76 @@ def shard_candidates(documents: DataFrame, size: int, support: int, known: Broad
             yield counted(waiting)
 
     # Each task has put its own counts together already, so they are dealt out as they are.
-    counts = over_texts(documents, mine, "phrase long, shard int, count int").repartition("phrase")
+    counts = over_texts(documents, mine, "phrase long, task int, count int").repartition("phrase")
+    lot = F.shiftleft(F.hash("phrase", "task").cast("long"), 32) + F.col("task")
+    shards = counts.groupBy("phrase", (F.col("task") % SHARDS).alias("shard")).agg(F.sum("count").alias("count"), F.min(lot).alias("lot"))
     # Shards below their share of the support in every case cannot reach it together, whatever their sizes.
-    return counts.groupBy("phrase", "shard").agg(F.sum("count").alias("count")).where(F.col("count") >= -(-support // SHARDS))
+    totals = shards.groupBy("phrase").agg(F.sum("count").alias("count"), F.max("count").alias("most"), F.min("lot").alias("lot"))
+    totals = totals.where((F.col("most") >= -(-support // SHARDS)) & (F.col("count") >= support))
+    return totals.select("phrase", "count", F.col("lot").bitwiseAND(2**32 - 1).alias("task"))
 
 
-def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` over all documents, for every phrase with ``support`` occurrences.
+def marks_of_task(task: int | Column) -> int | Column:
+    """What moves the bits of the phrases that a task has to write out to places of their own in a table."""
+    return (task + 1) * 0x9E3779B % 2**TABLE_BITS
+
+
+def phrase_names(documents: DataFrame, table: np.ndarray, longest: int, owned: np.ndarray | None = None) -> DataFrame:
+    """Write out the phrases in ``table``: ``hash``, ``lang``, ``phrase`` and ``words`` (see ``PhraseNames.rows``).
 
-    Some rarer phrases are among them.  The row of the empty phrase counts all words of its language.
+    With ``owned``, a table of phrases moved by the marks of a task, each task leaves out the phrases of others.
     """
-    table = np.zeros(2**TABLE_BITS // 8, dtype=np.uint8)
-    for size in range(1, longest + 1):
-        known = shared_table(documents, table)
-        table |= candidate_table(shard_candidates(documents, size, support, known))
-        known.destroy()
     shared = shared_table(documents, table)
+    shared_owned = None if owned is None else shared_table(documents, owned)
 
-    def count(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
-        table, seen = received(shared), PhraseTotals()
+    def name(groups: Iterator[Words]) -> Iterator[pd.DataFrame]:
+        table, seen = received(shared), PhraseNames()
+        owned = None if shared_owned is None else received(shared_owned)
+        mark = np.uint64(marks_of_task(TaskContext.get().partitionId()) << (64 - TABLE_BITS))
         for words in groups:
             seen.add_totals(words)
             for size in range(1, longest + 1):
                 phrases, whole = words.phrases(size)
                 at = np.flatnonzero(whole)
-                seen.add(words, size, phrases, at[in_table(table, phrases[at])])
+                at = at[in_table(table, phrases[at])]
+                seen.add(words, size, phrases, at if owned is None else at[in_table(owned, phrases[at] ^ mark)])
             if len(seen.names) > NAMES_AT_ONCE:
                 yield seen.rows()
-                seen = PhraseTotals()
+                seen = PhraseNames()
         yield seen.rows()
 
-    counts = over_texts(documents, count, "lang string, phrase string, count long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    names = saved(over_texts(documents, name, "hash long, lang string, phrase string, words long"), "phrase-names")
+    for table_in_use in filter(None, (shared, shared_owned)):
+        table_in_use.destroy()
+    return names
+
+
+def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` over all documents, for every phrase with ``support`` occurrences.
+
+    The row of the empty phrase counts all words of its language.  Phrases are counted by their
+    hashes; then one task of those that have seen a phrase writes it out.
+    """
+    table, frequent = np.zeros(2**TABLE_BITS // 8, dtype=np.uint8), None
+    for size in range(1, longest + 1):
+        known = shared_table(documents, table)
+        found = saved(frequent_phrases(documents, size, support, known), "frequent-phrases")
+        known.destroy()
+        table |= candidate_table(found)
+        frequent = found if frequent is None else frequent.union(found)
+    marks = F.shiftleft(marks_of_task(F.col("task")), 64 - TABLE_BITS)
+    owned = candidate_table(frequent.select(F.col("phrase").bitwiseXOR(marks).alias("phrase")))
+    names = phrase_names(documents, table, longest, owned)
+    totals = names.where("phrase = ''").groupBy("lang", "phrase").agg(F.sum("words").alias("count"))
+    names = names.where("phrase != ''")
+    # If the documents were dealt out anew between the passes, a task may not have met its phrases again.
+    missing = saved(frequent.select(F.col("phrase").alias("hash")).join(names, "hash", "left_anti"), "unnamed-phrases")
+    if not missing.isEmpty():
+        others = phrase_names(documents, candidate_table(missing.withColumnRenamed("hash", "phrase")), longest)
+        names = names.union(others.where("phrase != ''"))
+    names = names.groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+    counts = frequent.select(F.col("phrase").alias("hash"), "count").join(names, "hash")
+    return counts.select("name.lang", "name.phrase", "count").union(totals)
 
 
 def exact(count: str) -> Column:
@@ -248,7 +277,7 @@ def collocations(documents: DataFrame, support: int = SUPPORT, longest: int = LO
     Null and empty texts have no phrases, a null ``lang`` counts as ``und``, repeated rows count
     each time, and other columns are ignored.
     """
-    counts = saved(phrase_counts(documents, support, longest), "phrase-counts").where((F.col("count") >= support) | (F.col("phrase") == ""))
+    counts = saved(phrase_counts(documents, support, longest), "phrase-counts")
     words = F.split("phrase", " ")
     candidates = counts.where(F.size(words) > 1).select("lang", "phrase", F.col("count").alias("a"), words.alias("words"))
 

@@ -99,6 +99,22 @@ def test_collocations_match_plain_counts(spark):
     assert collocations.collocations(documents.limit(0)).count() == 0
 
 
+def test_each_frequent_phrase_is_written_out_once(spark, monkeypatch):
+    documents = spark.createDataFrame([("en", "of the cat")] * 60, "lang string, text string").repartition(6)
+    written, saved = [], collocations.saved
+
+    def recorded(rows, purpose):
+        rows = saved(rows, purpose)
+        if purpose == "phrase-names":
+            written.append(rows.where("phrase != ''").count())
+        return rows
+
+    monkeypatch.setattr(collocations, "saved", recorded)
+    counts = {row["phrase"]: row["count"] for row in collocations.phrase_counts(documents).collect()}
+    assert counts == {"": 180} | dict.fromkeys(["of", "the", "cat", "of the", "the cat", "of the cat"], 60)
+    assert written == [6]
+
+
 def first_fit(pieces: list[int], size: int) -> int:
     """Sequences that plain first fit needs, longest pieces first."""
     rooms: list[int] = []
