@@ -148,6 +148,35 @@ def test_near_duplicates_match_brute_force(documents, texts):
     assert found[4]["n_shingles"] == found[7]["n_shingles"] == 0 and found[6]["n_shingles"] == 1
 
 
+def test_many_near_copies_need_few_comparisons(spark, monkeypatch):
+    # Made up: copies of one text with some words changed, many of them about as similar as the limit asks for.
+    rnd, base, changed = random.Random(8), prose(70, 150).split(), {}
+    for i in range(240):
+        # Every fourth copy starts from the copy before it, so that some links don't lead to the text itself.
+        words = list(changed[i - 1] if i % 4 == 3 else base)
+        for at in rnd.sample(range(len(words)), rnd.randint(1, 3) if i % 4 == 3 else rnd.randint(2, 8)):
+            words[at] = rnd.choice(base)
+        changed[i] = words
+    sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} for i, w in changed.items()}
+    group = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    compared, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, *others, **options):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others, **options)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in changed.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(documents, 3, 0.85).collect()}
+    assert found == group and 1 < len(set(group.values())) < 200
+    assert compared[-1] < 5 * len(changed)  # of 120 pairs a document
+
+
 def test_disguised_words_are_restored(spark):
     model = toxicity.character_model(spark.createDataFrame([("the idiot said stupid things to the idiot",), (None,)], "text string"))
     assert "idiot" in toxicity.plain_words("1d10t", model) and "idiot" in toxicity.pieces_of("an i d i o t said")

@@ -13,8 +13,8 @@ def shuffle_files(spark) -> int:
 
 def test_shuffled_rows_are_dropped_once_saved(spark):
     before, setting = shuffle_files(spark), spark.conf.get(DROP_SHUFFLES, None)
-    assert saved(spark.range(1000).selectExpr("id % 700 as k").groupBy("k").count(), "counts").count() == 700
-    end = time.time() + 20
-    while (left := shuffle_files(spark)) > before + 2 and time.time() < end:  # the count above shuffles its one row
+    rows, end = saved(spark.range(1000).selectExpr("id % 700 as k").groupBy("k").count(), "counts"), time.time() + 20
+    while (left := shuffle_files(spark)) > before and time.time() < end:
         time.sleep(0.5)
-    assert left <= before + 2 and spark.conf.get(DROP_SHUFFLES, None) == setting
+    assert left <= before and spark.conf.get(DROP_SHUFFLES, None) == setting
+    assert rows.count() == 700
