@@ -10,20 +10,21 @@ by string.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.tables import read_table, saved
+from shelfmark.tables import Steps, read_table
 
 #: Bytes in a string that must not repeat, and in the short strings whose hashes cut phrases.
 LENGTH = 200
 TRIGGER = 40
+#: Bytes of text that are hashed at once; a longer text is hashed alone or after a few short ones.
+TOGETHER = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 CHARACTERS = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -43,7 +44,7 @@ class Powers:
 
 @dataclass
 class Hashes:
-    """Hashes of all substrings of one text, each from two numbers."""
+    """Hashes of all substrings of some bytes, each from two numbers."""
 
     sums: np.ndarray
     powers: Powers
@@ -54,30 +55,49 @@ class Hashes:
         terms = CHARACTERS[np.frombuffer(data, dtype=np.uint8)] * powers.up[: len(data)]
         return cls(np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)]), powers)
 
-    def at(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def at(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """Hashes of the strings from ``starts`` to ``ends``, with all bits mixed."""
         h = (self.sums[ends] - self.sums[starts]) * self.powers.down[starts]
         h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         return h ^ (h >> np.uint64(29))
 
 
-def parse(hashes: Hashes, size: int, length: int, trigger: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of each phrase of a text, its number of strings, and the start of its trigger."""
-    strings = size - length + 1
-    if strings <= 0:
+def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, Hashes]]:
+    """Some rows at a time, the bounds of their texts when laid end to end, and the hashes of those bytes."""
+    powers = Powers()
+    for batch in batches:
+        first, bounds, texts = 0, [0], []
+        for last, text in enumerate(batch["text"], 1):
+            texts.append((text or "").encode("utf-8", "replace"))
+            bounds.append(bounds[-1] + len(texts[-1]))
+            if bounds[-1] >= TOGETHER or last == len(batch):
+                yield batch.iloc[first:last], np.array(bounds), Hashes.of(b"".join(texts), powers)
+                first, bounds, texts = last, [0], []
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def parse(hashes: Hashes, bounds: np.ndarray, length: int, trigger: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of each phrase, its number of strings, and the start of its trigger; none crosses the texts' bounds."""
+    counts = np.maximum(np.diff(bounds) - length + 1, 0)
+    if not counts.any():
         return (np.zeros(0, dtype=np.int64),) * 3
-    places = np.arange(size - trigger + 1)
-    lowest = hashes.at(places, places + trigger)
+    places = np.arange(bounds[-1] - trigger + 1)
+    lowest = hashes.at(slice(len(places)), slice(trigger, None))
     # The lowest hash in each string, leftmost first: ranges of doubled width, then two that overlap.
     width, wanted = 1, length - trigger + 1
     while width < wanted:
         step = min(width, wanted - width)
-        right = lowest[step:] < lowest[: len(lowest) - step]
-        places = np.where(right, places[step:], places[: len(places) - step])
-        lowest = np.where(right, lowest[step:], lowest[: len(lowest) - step])
+        places = np.where(lowest[step:] < lowest[:-step], places[step:], places[:-step])
+        lowest = np.minimum(lowest[step:], lowest[:-step])
         width += step
-    starts = np.concatenate([[0], np.flatnonzero(places[1:] != places[:-1]) + 1])
-    return starts, np.diff(np.append(starts, strings)), places[starts]
+    strings = ranges(bounds[:-1], counts)
+    places = places[strings]
+    first = np.concatenate([[0], np.flatnonzero(places[1:] != places[:-1]) + 1])
+    return strings[first], np.diff(np.append(first, len(strings))), places[first]
 
 
 def short(hashes: np.ndarray) -> np.ndarray:
@@ -95,17 +115,6 @@ def remaining(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
     return np.frombuffer(data, dtype=np.uint8)[~removed].tobytes(), spans
 
 
-def joined(make: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """The same function with its many small results put together."""
-
-    def fewer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        results = make(batches)
-        while some := list(islice(results, 500)):
-            yield pd.concat(some)
-
-    return fewer
-
-
 def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TRIGGER) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes of UTF-8) of spans whose every ``length`` bytes repeat.
 
@@ -117,28 +126,25 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     half = (length - trigger) // 2
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = (text or "").encode("utf-8", "replace")
-                hashes = Hashes.of(data, powers)
-                starts, strings, places = parse(hashes, len(data), length, trigger)
-                if len(starts):
-                    ends = places + trigger
-                    columns = {
-                        "start": starts,
-                        "strings": strings,
-                        "early": np.clip(places - half + 1 - starts, 0, strings),
-                        "trigger": short(hashes.at(places, ends)),
-                        "before": short(hashes.at(np.maximum(places - half, 0), ends)),
-                        "behind": short(hashes.at(places, np.minimum(places + length - half, len(data)))),
-                        "phrase": hashes.at(starts, starts + strings + length - 1).view(np.int64),
-                    }
-                    yield pd.DataFrame({"doc_id": doc_id} | columns)
-
-    parsed = saved(
+        for rows, bounds, hashes in hashed(batches):
+            starts, strings, places = parse(hashes, bounds, length, trigger)
+            row, ends = np.searchsorted(bounds, starts, "right") - 1, places + trigger
+            columns = {
+                "doc_id": rows["doc_id"].to_numpy()[row],
+                "start": starts - bounds[row],
+                "strings": strings,
+                "early": np.clip(places - half + 1 - starts, 0, strings),
+                "trigger": short(hashes.at(places, ends)),
+                "before": short(hashes.at(np.maximum(places - half, bounds[row]), ends)),
+                "behind": short(hashes.at(places, np.minimum(places + length - half, bounds[row + 1]))),
+                "phrase": hashes.at(starts, starts + strings + length - 1).view(np.int64),
+            }
+            yield pd.DataFrame(columns)
+
+    steps = Steps()
+    parsed = steps.save(
         documents.select("doc_id", "text").mapInPandas(
-            joined(phrases),
+            phrases,
             f"doc_id {kind}, start int, strings int, early int, trigger int, before int, behind int, phrase long",
         ),
         "phrases",
@@ -146,9 +152,11 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     dictionary = parsed.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "start", "strings", "early", "before", "behind")).alias("first")
     )
-    dictionary = saved(dictionary, "dictionary")
+    dictionary = steps.save(dictionary, "dictionary")
     whole = parsed.join(dictionary.where("places > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
     whole = whole.select("doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("end"))
+    whole = steps.save(whole, "whole")
+    steps.drop("phrases")
 
     # Phrases with more than one place repeat as they are; they matter here only beside others.
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases"), F.min("places").alias("fewest"))
@@ -157,34 +165,36 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     late = (F.col("start") + F.col("early"), F.col("strings") - F.col("early"), F.col("behind"))
     halves = F.stack(F.lit(2), F.col("start"), F.col("early"), F.col("before"), *late).alias("start", "strings", "around")
     halves = unclear.select("doc_id", "places", "trigger", halves).where("strings > 0")
-    halves = saved(halves, "halves")
+    halves = steps.save(halves, "halves")
+    steps.drop("dictionary")
     agreeing = halves.groupBy("trigger", "around").agg(F.count(F.lit(1)).alias("halves"), F.min("places").alias("fewest"))
     agreeing = agreeing.where("halves > 1 and fewest = 1")
     unclear = halves.join(agreeing, ["trigger", "around"], "left_semi")
     # A document's own phrases are no more than its bytes, so its list stays within bounds.
     unclear = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "places")).alias("phrases"))
+    unclear = unclear.select("doc_id", "phrases.start", "phrases.strings", "phrases.places")
 
     def strings_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
-        for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["phrases"]):
-                hashes = Hashes.of(text.encode("utf-8", "replace"), powers)
-                counts = np.array([p["strings"] for p in found])
-                starts = np.repeat([p["start"] for p in found], counts)
-                starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
-                known = np.repeat([p["places"] > 1 for p in found], counts)
-                string = hashes.at(starts, starts + length).view(np.int64)
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts, "known": known, "string": string})
-
-    strings = saved(
+        for rows, bounds, hashes in hashed(batches):
+            starts, counts, places = (np.concatenate(list(rows[c])).astype(np.int64) for c in ("start", "strings", "places"))
+            row = np.repeat(np.repeat(np.arange(len(rows)), rows["start"].map(len)), counts)
+            starts = ranges(starts, counts)
+            string = hashes.at(bounds[row] + starts, bounds[row] + starts + length).view(np.int64)
+            ids, known = rows["doc_id"].to_numpy()[row], np.repeat(places > 1, counts)
+            yield pd.DataFrame({"doc_id": ids, "start": starts, "known": known, "string": string})
+
+    strings = steps.save(
         documents.select("doc_id", "text")
         .join(unclear, "doc_id")
-        .mapInPandas(joined(strings_of), f"doc_id {kind}, start int, known boolean, string long"),
+        .mapInPandas(strings_of, f"doc_id {kind}, start int, known boolean, string long"),
         "strings",
     )
+    steps.drop("halves")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     single = strings.where("not known").join(twice, "string", "left_semi")
-    return whole.union(single.select("doc_id", "start", (F.col("start") + length).alias("end")))
+    single = steps.save(single.select("doc_id", "start", (F.col("start") + length).alias("end")), "single")
+    steps.drop("strings")
+    return whole.union(single)
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -25,6 +25,7 @@ from shelfmark.llm import (
     secrets,
     toxicity,
 )
+from shelfmark.tables import work_dir
 
 SCHEMA = "doc_id long, text string, source string, size long, spans string"
 
@@ -141,6 +142,15 @@ def test_repeated_strings_go(documents, texts):
         assert found[i]["n_spans"] == sum(j - 1 not in gone for j in gone)
 
 
+def test_repeats_leave_only_their_spans_stored(spark, documents):
+    base = work_dir(spark, "any").rpartition("/")[0].removeprefix("file:")
+    before = set(os.listdir(base)) if os.path.isdir(base) else set()
+    spans = repeats.repeated_spans(documents, 100)
+    stored = {os.path.join(base, name) for name in set(os.listdir(base)) - before}
+    assert stored == {os.path.dirname(f.removeprefix("file://")) for f in spans.inputFiles()}
+    assert spans.count() > 0
+
+
 def test_near_duplicates_match_brute_force(documents, texts):
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(documents, 3, 0.85).collect()}
     assert found[1]["component_id"] == found[2]["component_id"] == found[3]["component_id"] == 1
