@@ -46,8 +46,9 @@ def renormalize_store(
     applied, _, providers = _store(spark, root)
     everything = store.normalized_documents(applied, providers)
     stored = everything.filter(F.col("source").isin(sources)) if sources else everything
-    fresh = store.normalize_raw(stored.select(*KEY, "doc", "filetype", "provider_updated_at"), providers)
-    j = fresh.join(stored.select(*KEY, F.col("norm_hash").alias("old_hash"), F.col("title").alias("old_title")), KEY)
+    # The stored hash travels with its document, so the store is built once and not joined with itself.
+    stored = stored.select(*KEY, "doc", "filetype", "provider_updated_at", F.col("norm_hash").alias("old_hash"))
+    fresh = store.normalize_raw(stored, providers)
     ok = F.col("outcome") == "normalized"
     change = (
         F.when(~ok, F.lit("kept"))
@@ -56,7 +57,7 @@ def renormalize_store(
         .otherwise(F.lit("changed"))
     )
     renewed = {"title": "norm_title", "norm_hash": "norm_hash", "canonical_uri": "norm_uri", "norm_date": "norm_date"}
-    result = j.select(*KEY, "outcome", change.alias("change"), *[F.col(new).alias(f"new_{old}") for old, new in renewed.items()])
+    result = fresh.select(*KEY, "outcome", change.alias("change"), *[F.col(new).alias(f"new_{old}") for old, new in renewed.items()])
     if not dry_run:
         out = out or work_dir(spark, "renormalize")
         result = write_table(result, f"{out}/changes", spark)

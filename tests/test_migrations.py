@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shelfmark.plans import migrations, store
+from tests.tables import provider, write_tables
 
 KEY = ["source", "doc_id"]
 
@@ -31,6 +34,24 @@ def test_renormalizing_one_source_keeps_the_document_table(spark, sf0001, tmp_pa
     assert {"doc", "canonical_uri", "norm_date"} <= set(documents.columns)
 
 
+def test_renormalizing_reads_the_log_once(spark, tmp_path):
+    # Made-up records: some don't parse, lack a text or an id, come twice or from an unknown source.
+    good = '{"DOI": "10.1/%s", "title": ["%s"], "issued": {"date-parts": [[2023, 2]]}}'
+    sent = [
+        ("api", "a", good % ("a", "old")), ("api", "a", good % ("a", "new")), ("api", "a", None),
+        ("api", "b", good % ("b", "b")), ("api", "b", "{broken"), ("api", "c", "{broken"),
+        ("api", None, good % ("d", "d")), ("gone", "e", good % ("e", "e")),
+    ]
+    day = dt.datetime(2024, 1, 1)
+    log = [(seq, source, doc_id, "json", doc, None, day) for seq, (source, doc_id, doc) in enumerate(sent)]
+    root = write_tables(spark, tmp_path, deliveries=log + log[:2], providers=[provider("api", "json")])
+    changes = migrations.renormalize_store(spark, root)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan parquet [seq") == 1
+    assert sorted(map(tuple, changes.collect())) == [
+        ("api", "a", "normalized", "new", "unchanged"), ("api", "b", "rejected", None, "kept"), ("api", "c", "rejected", None, "kept"),
+    ]
+
+
 def test_renamed_documents_replace_the_old_keys_in_serving(spark, sf0001, tmp_path):
     listed = store.list_documents(spark, sf0001)
     old = listed.groupBy("source").count().orderBy(F.desc("count"), "source").first()["source"]
