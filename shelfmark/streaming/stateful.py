@@ -182,10 +182,10 @@ def store_from_changes(changes: DataFrame) -> DataFrame:
     ).select(*KEY, "d.*")
 
 
-def versions_from_changes(changes: DataFrame) -> DataFrame:
-    """The version history: every state row except each key's current one."""
+def versions_from_changes(changes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The version history: every state row except each key's current one, which the store in ``documents`` tells."""
     states = changes.filter(F.col("kind") == "state")
-    current = store_from_changes(changes).select(*KEY, F.col("n_versions").alias("_current"))
+    current = documents.select(*KEY, F.col("n_versions").alias("_current"))
     return states.join(current, KEY).filter(F.col("version_no") < F.col("_current")).select(
         *KEY, "version_no", "doc", "from_seq"
     )
@@ -310,10 +310,11 @@ def run_ingest(
     """
     ingest_arrivals(spark, source_dir, schema, providers, work, max_files)
     changes, snapshot = spark.read.schema(INGEST_OUTPUT).parquet(f"{work}/changes"), _new_snapshot(work)
-    write_table(versions_from_changes(changes), f"{snapshot}/versions", spark)
+    documents = write_table(store_from_changes(changes), f"{snapshot}/documents", spark)
+    write_table(versions_from_changes(changes, documents), f"{snapshot}/versions", spark)
     late = changes.filter("kind = 'late'").select(*KEY, F.col("from_seq").alias("seq"), "doc")
     write_table(late, f"{snapshot}/late", spark)
-    return write_table(store_from_changes(changes), f"{snapshot}/documents", spark)
+    return documents
 
 
 def run_changes(

@@ -55,6 +55,24 @@ def test_late_rows_are_kept_apart(spark):
     assert [(r.seq, r.doc) for r in late.collect()] == [(3, "3")]
 
 
+def test_versions_follow_from_the_stored_documents(spark):
+    incoming = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    work = incoming + "-state"
+    providers = spark.createDataFrame([("a",)], "short_name string")
+    sent = rows(range(1, 40), lambda s: None if s % 7 == 0 else f"k{s % 4}", lambda s: None if s % 5 == 0 else "AB"[(s // 3) % 2])
+    arrived = spark.createDataFrame(sent + sent[:9], SCHEMA)
+    arrived.coalesce(1).write.parquet(os.path.join(incoming, "arrival=0"))
+    documents = stateful.run_ingest(spark, incoming, arrived.schema, providers, work)
+    cols = ["source", "doc_id", "version_no", "doc", "from_seq"]
+    batch = store.superseded_versions(store.with_states(store.applied_deliveries(arrived, providers)))
+    written = spark.read.parquet(*glob.glob(f"{work}/snapshot-*/versions"))
+    assert sorted(written.select(*cols).collect()) == sorted(batch.select(*cols).collect()) != []
+    # The history only needs the stored version counts, so it doesn't look for the latest documents again.
+    changes = spark.read.schema(stateful.INGEST_OUTPUT).parquet(f"{work}/changes")
+    plan = stateful.versions_from_changes(changes, documents)._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" not in plan and plan.count("FileScan parquet") == 2
+
+
 def calls_for_arrivals(spark, monkeypatch, name, run):
     """What ``run`` returns for 3,000 deliveries of 2,000 keys, and how often it calls the function ``name``."""
     incoming = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
