harvest_all_sources: search only changed texts for earlier versions

Symptom: Writing the version history read the harvested records again and again.
Evidence: Each step of the history joins its rows with a summary of them, so all records were read and
shuffled several times, though a document whose text never changed has no earlier version. Over 0.03 GB,
965,143 rows were read and 420 MB shuffled.
Fix: Digests of the texts tell which documents changed; only their records are stored and go through these steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 718 s, shuffle 4.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.38 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 617 -> 206 MB; at 6 GB of input CPU 2990 -> 2049 s, shuffle 24.27 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 19.62 GB, longest task 60 -> 62 s, peak JVM execution memory of a task 516 -> 411 MB; with hot keys, at 1 GB of input CPU 967 -> 658 s, shuffle 4.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.38 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 617 -> 206 MB.

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import dates
 from shelfmark.functions.text import strip
-from shelfmark.operators import gates, history, normalize, serving
+from shelfmark.operators import gates, history, normalize, serving, store
 from shelfmark.operators.sinks import write_table
 from shelfmark.plans import oai, sources
 from shelfmark.sources import pages
-from shelfmark.tables import read_table, spread, work_dir
+from shelfmark.tables import read_table, saved, spread, work_dir
 
 KEY = ["source", "doc_id"]
 ARRIVAL = ["fetched_at", "page_id", "position"]
@@ -107,6 +107,13 @@ def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def changing_documents(records: DataFrame) -> DataFrame:
+    """All records of the documents whose raw text was not the same each time."""
+    digest = F.coalesce(store.state_hash(F.col("doc")), F.lit(""))
+    texts = records.groupBy(*KEY).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    return records.join(texts.where("low != high"), KEY, "left_semi")
+
+
 def earlier_states(records: DataFrame) -> DataFrame:
     """Each state of a document's halves that a later one replaced, from first to last.
 
@@ -114,6 +121,8 @@ def earlier_states(records: DataFrame) -> DataFrame:
     before it stays.
     """
     day = F.unix_date(F.to_date("fetched_at"))
+    # The steps below read their rows several times, and a text that never changed has no earlier state.
+    records = saved(changing_documents(records.select(*KEY, *ARRIVAL, "doc", "filetype", "record")), "changing-documents")
     records = records.withColumn("arrival", F.struct(*ARRIVAL))
     states = history.with_previous(records, KEY, "arrival", "doc", bucket=day)
     states = states.withColumn("is_start", history.starts_state("doc"))

@@ -62,3 +62,27 @@ def test_broken_pages_and_records_stop_nothing_else(spark, tmp_path):
     assert earlier == [(1, "old"), (2, "new")]
     assert len(table("serving")) == len(table("serving_legacy")) == 6
     assert {r["status"] for r in table("events")} >= {"created", "started", "completed", "skipped", "failed"}
+
+
+def test_only_changed_texts_are_searched_for_earlier_states(spark, monkeypatch):
+    def row(source, doc_id, day, doc, title):
+        return (source, doc_id, dt.datetime(2024, 2, day), day, 1, doc, "xml", title and (title,))
+
+    records = spark.createDataFrame(
+        [
+            row("a", "same", 1, "x", "x"), row("a", "same", 2, "x", "x"), row("a", "once", 1, "y", "y"), row(None, "nameless", 1, "p", "p"),
+            row("a", "new", 1, "p", "p"), row("a", "new", 1, "p", "p"), row("a", "new", 2, "q", None), row("a", "new", 3, "p", "p"),
+            row("a", "empty", 1, None, None), row("a", "empty", 2, "z", "z"), row(None, "nameless", 2, "q", "q"),
+        ],
+        "source string, doc_id string, fetched_at timestamp, page_id int, position int, doc string, filetype string, record struct<title: string>",
+    )
+    searched, with_previous = [], harvest.history.with_previous
+
+    def seen(rows, *args, **options):
+        searched.extend(r["doc_id"] for r in rows.select("doc_id").distinct().collect())
+        return with_previous(rows, *args, **options)
+
+    monkeypatch.setattr(harvest.history, "with_previous", seen)
+    found = [(r["doc_id"], r["version_no"], r["doc"], r["record"] and r["record"]["title"]) for r in harvest.earlier_states(records).collect()]
+    assert sorted(found) == [("empty", 1, None, None), ("new", 1, "p", "p"), ("new", 2, "q", "p")]
+    assert sorted(searched) == ["empty", "new"]
