harvest_all_sources: find unreadable pages in one pass per protocol

Symptom: Listing the pages that can't be taken apart took 7 s of task time, next to 17 s for parsing all records.
Evidence: The XML pages were read once for each of three formats, and every record of every page was cut out
only to see whether there was one. Over 0.03 GB the whole run read
639,451 rows and used 1107 JVM CPU seconds a GB.
Fix: One pass tries the pattern of each page's own format and stops at its first complete record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 718 s, shuffle 4.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.38 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 617 -> 206 MB; at 6 GB of input CPU 2990 -> 2049 s, shuffle 24.27 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 19.62 GB, longest task 60 -> 62 s, peak JVM execution memory of a task 516 -> 411 MB; with hot keys, at 1 GB of input CPU 967 -> 658 s, shuffle 4.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.38 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 617 -> 206 MB.

@@ -138,28 +138,27 @@ def split_oai_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(pages: DataFrame, row_pattern: str, kind: str) -> DataFrame:
+def page_rejects(pages: DataFrame, row_pattern: Column, kind: str) -> DataFrame:
     """Pages with no complete record element, each with a reason.
 
     A page that is empty, an error page, or truncated before its first
     complete record cannot be split; it yields no raw rows.
     """
     body = F.col("body")
-    n_rows = F.size(F.regexp_extract_all(body, F.lit(row_pattern), 0))
     reason = (
         F.when(strip(body) == "", F.lit("empty page"))
         .when(~strip(body).startswith("<"), F.lit("not xml"))
         .when(F.lower(body).contains("<html"), F.lit("html error page"))
         .otherwise(F.lit("truncated before any complete record"))
     )
-    return pages.filter(n_rows == 0).select(
+    return pages.filter(~F.rlike(body, row_pattern)).select(
         "page_id", "provider", F.lit(kind).alias("stage"), reason.alias("reason")
     )
 
 
 def oai_page_rejects(pages: DataFrame) -> DataFrame:
     """Reject rows for OAI pages that cannot be split."""
-    return page_rejects(pages, _OAI_RECORD, "split_oai_pages")
+    return page_rejects(pages, F.lit(_OAI_RECORD), "split_oai_pages")
 
 
 def oai_fields(records: DataFrame) -> DataFrame:
@@ -197,8 +196,6 @@ _RSS_ITEM = r"(?s)<item\b[^>]*>.*?</item>"
 _SOLR_DOC = r"(?s)<doc\b[^>]*>.*?</doc>"
 _RDF_RECORD = r"(?s)<record\b[^>]*>.*?</record>"
 
-ROW_PATTERNS = {"rss": _RSS_ITEM, "solr": _SOLR_DOC, "doe": _RDF_RECORD}
-
 RSS_SCHEMA = T.StructType(
     [
         T.StructField("title", T.StringType()),
@@ -236,6 +233,12 @@ DOE_SCHEMA = T.StructType(
 _ABSTRACT_ID = r"[?&]abstract_id=([^&#\s]+)"
 
 
+def _row_pattern() -> Column:
+    """The pattern of one record element in the page's ``file_format``."""
+    fmt = F.col("file_format")
+    return F.when(fmt == "rss", F.lit(_RSS_ITEM)).when(fmt == "solr", F.lit(_SOLR_DOC)).otherwise(F.lit(_RDF_RECORD))
+
+
 def split_xml_pages(pages: DataFrame) -> DataFrame:
     """One raw row per RSS item, Solr doc or RDF record, in document order.
 
@@ -243,14 +246,11 @@ def split_xml_pages(pages: DataFrame) -> DataFrame:
     parsed element is kept in ``x_rss``, ``x_solr`` or ``x_doe``.
     """
     fmt = F.col("file_format")
-    pattern = (
-        F.when(fmt == "rss", F.lit(_RSS_ITEM)).when(fmt == "solr", F.lit(_SOLR_DOC)).otherwise(F.lit(_RDF_RECORD))
-    )
     carried = [c for c in pages.columns if c != "body"]
     exploded = pages.select(
         *carried,
         F.regexp_extract(F.col("body"), r"(?s)<records\b[^>]*\bmorepages=\"([^\"]*)\"", 1).alias("morepages"),
-        F.posexplode(F.regexp_extract_all(F.col("body"), pattern, 0)).alias("pos", "doc"),
+        F.posexplode(F.regexp_extract_all(F.col("body"), _row_pattern(), 0)).alias("pos", "doc"),
     )
     fixed = repair_xml(F.col("doc"))
     parsed = exploded.select(
@@ -279,14 +279,7 @@ def split_xml_pages(pages: DataFrame) -> DataFrame:
 
 def xml_page_rejects(pages: DataFrame) -> DataFrame:
     """Reject rows for RSS, Solr and RDF pages that cannot be split."""
-    parts = [
-        page_rejects(pages.filter(F.col("file_format") == fmt), pattern, "split_xml_pages")
-        for fmt, pattern in ROW_PATTERNS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return page_rejects(pages.filter(F.col("file_format").isin("rss", "solr", "doe")), _row_pattern(), "split_xml_pages")
 
 
 # ---------------------------------------------------------------------------

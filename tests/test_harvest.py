@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from shelfmark.plans import harvest
+from shelfmark.sources import pages
 from tests.tables import provider, write_tables
 
 OAI = """<record><header><identifier> oai:{id} </identifier><datestamp>{date}</datestamp></header><metadata>
@@ -86,3 +87,13 @@ def test_only_changed_texts_are_searched_for_earlier_states(spark, monkeypatch):
     found = [(r["doc_id"], r["version_no"], r["doc"], r["record"] and r["record"]["title"]) for r in harvest.earlier_states(records).collect()]
     assert sorted(found) == [("empty", 1, None, None), ("new", 1, "p", "p"), ("new", 2, "q", "p")]
     assert sorted(searched) == ["empty", "new"]
+
+
+def test_unreadable_pages_of_all_formats_are_found_in_one_pass(spark):
+    item, doc, record = "<item>1</item>", "<doc>1</doc>", "<record>1</record>"
+    made_up = [("rss", item), ("rss", doc), ("solr", doc), ("solr", "<doc>"), ("doe", record), ("doe", " "), ("rss", "down"), ("doe", None), ("csv", ""), (None, "")]
+    rows = [(i, "p", kind, body) for i, (kind, body) in enumerate(made_up)]
+    rejects = pages.xml_page_rejects(spark.createDataFrame(rows, "page_id int, provider string, file_format string, body string"))
+    assert rejects._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    truncated = "truncated before any complete record"
+    assert sorted((r["page_id"], r["reason"]) for r in rejects.collect()) == [(1, truncated), (3, truncated), (5, "empty page"), (6, "not xml")]
